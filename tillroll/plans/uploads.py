@@ -68,3 +68,15 @@ def upload_and_report(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "upload_and_report")
     ingested = ingest_lines(spark, read_table(spark, base_dir, "purchase_uploads"), f"{folder}/upload")
     return run_sales_report(spark, ingested["rows"], f"{folder}/report")["cards"]
+
+
+def load_workbooks_to_table(spark: SparkSession, path: str, folder: str | None = None) -> dict:
+    """Decode every workbook under ``path``, write the typed rows and the
+    quarantined rows under ``folder`` and return them read back."""
+    from tillroll.sources.workbooks import load_purchase_workbooks
+
+    folder = folder or new_run_folder(spark, "load_purchase_workbooks")
+    loaded = load_purchase_workbooks(spark, path)
+    loaded["rows"].write.parquet(f"{folder}/rows")
+    loaded["quarantine"].write.parquet(f"{folder}/quarantine")
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in ("rows", "quarantine")}

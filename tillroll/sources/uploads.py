@@ -98,13 +98,18 @@ def _parse_timestamp(raw: Column) -> Column:
     return F.coalesce(iso, day_first).try_cast("timestamp_ntz")
 
 
-def type_purchase_fields(raw: DataFrame, prefix: str = "f_") -> DataFrame:
+UPLOAD_REQUIRED = ("cust_id", "ts", "quantity", "amount", "churn")
+
+
+def type_purchase_fields(raw: DataFrame, prefix: str = "f_", ts_parser=None,
+                         required=UPLOAD_REQUIRED) -> DataFrame:
     """Type raw text fields (``f_cust_id`` ... ``f_churn``, NULL = empty) and
     add ``reason``: NULL when every field fits, else the first that does not.
 
     Integers must be plain digits ('123.0' is not an integer); Age and Price
     may be empty; Returns is a number or empty; Date is
-    ``yyyy-MM-dd HH:mm:ss`` or ``dd/MM/yyyy HH:mm``.
+    ``yyyy-MM-dd HH:mm:ss`` or ``dd/MM/yyyy HH:mm`` unless ``ts_parser``
+    says otherwise. Fields named in ``required`` may not be empty.
     """
     def f(name):
         return F.col(prefix + name)
@@ -117,7 +122,7 @@ def type_purchase_fields(raw: DataFrame, prefix: str = "f_") -> DataFrame:
         "name": f("name"),
         "age": integer("age"),
         "gender": f("gender"),
-        "ts": _parse_timestamp(f("ts")),
+        "ts": (ts_parser or _parse_timestamp)(f("ts")),
         "category": f("category"),
         "price": integer("price"),
         "quantity": integer("quantity"),
@@ -125,7 +130,6 @@ def type_purchase_fields(raw: DataFrame, prefix: str = "f_") -> DataFrame:
         "returned": F.when(f("returned").rlike(_NUMBER), f("returned")).try_cast("double"),
         "churn": integer("churn"),
     }
-    required = {"cust_id", "ts", "quantity", "amount", "churn"}
     checks = [(name, typed[name].isNull() & (f(name).isNotNull() | F.lit(name in required)))
               for name in ("cust_id", "age", "ts", "price", "quantity", "amount", "returned", "churn")]
     reason = F.lit(None).cast("string")

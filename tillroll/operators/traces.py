@@ -1,14 +1,13 @@
 """Statistics over activity traces held as parallel arrays.
 
-Per-trace figures (elapsed times, bounding ranges) use higher-order array
-functions inside a single projection, so they need no shuffle. Pooled
-per-category statistics explode the arrays and aggregate with partial
-aggregation per category.
+Arrays are exploded into one row per reading and re-aggregated with
+code-generated aggregations; the partial step runs in the task that
+exploded the arrays, so shuffles carry one row per group and task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 COORDINATES = ("longitude", "latitude", "altitude")
@@ -44,31 +43,34 @@ def max_elapsed_by_category(traces: DataFrame, times: str = "date_time") -> Data
     )
 
 
-def _padded_range(values: Column) -> Column:
-    """Struct (lo, hi): [min - sd, max + sd] moved inward by 1/48 of its width."""
-    clean = F.filter(values, lambda x: x.isNotNull() & ~F.isnan(x))
-    n = F.size(clean)
-    mean = F.aggregate(clean, F.lit(0.0), lambda acc, x: acc + x) / n
-    ss = F.aggregate(clean, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
-    sd = F.sqrt(ss / (n - 1))
-    a = F.array_min(clean) - sd
-    b = F.array_max(clean) + sd
-    ok = values.isNotNull() & (n >= 2)
-    return F.struct(
+def trace_bounds(traces: DataFrame, coordinates=COORDINATES) -> DataFrame:
+    """One row per trace and coordinate: [min - sd, max + sd] of the
+    non-NULL, non-NaN readings, moved inward by 1/48 of its width; NULL for
+    a NULL array or fewer than two readings.
+
+    Arrays are exploded and re-aggregated per (trace, coordinate). The
+    aggregation is code-generated and its partial step runs in the task that
+    exploded the array, so only one row per trace and coordinate is shuffled.
+    """
+    rows = F.array(*[F.struct(F.lit(c).alias("coordinate"), F.col(c).alias("_v")) for c in coordinates])
+    readings = traces.select("id", F.inline(rows)).select(
+        "id", "coordinate", F.explode_outer("_v").alias("_x")
+    )
+    x = F.when(F.col("_x").isNotNull() & ~F.isnan("_x"), F.col("_x"))
+    stats = readings.groupBy("id", "coordinate").agg(
+        F.count(x).alias("_n"), F.min(x).alias("_mn"), F.max(x).alias("_mx"),
+        F.stddev_samp(x).alias("_sd"),
+    )
+    a = F.col("_mn") - F.col("_sd")
+    b = F.col("_mx") + F.col("_sd")
+    ok = F.col("_n") >= 2
+    return stats.select(
+        "id", "coordinate",
         F.when(ok, a + (b - a) / 48).alias("lo"),
         F.when(ok, b - (b - a) / 48).alias("hi"),
     )
 
 
-def trace_bounds(traces: DataFrame, coordinates=COORDINATES) -> DataFrame:
-    """One row per trace and coordinate with the padded range of its values."""
-    rows = F.array(*[
-        F.struct(F.lit(c).alias("coordinate"), _padded_range(F.col(c)).alias("_r"))
-        for c in coordinates
-    ])
-    return traces.select("id", F.inline(rows)).select("id", "coordinate", "_r.lo", "_r.hi")
-
-
 def _pooled(traces: DataFrame, column: str) -> DataFrame:
     return traces.select("category", F.explode(column).alias("v")).where(
         F.col("v").isNotNull() & ~F.isnan("v")

@@ -42,3 +42,36 @@ CASES = [
 def test_matches_sql(spark, folder, module, name, sql):
     base = data_dir(folder)
     assert_same_rows(getattr(module, name)(spark, base), base, sql)
+
+
+def test_approx_distinct_within_five_percent(spark):
+    from pyspark.sql import functions as F
+
+    from tillroll.operators.cleaning import clean_purchases
+
+    base = data_dir("sf0.01")
+    clean = clean_purchases(spark.read.parquet(f"{base}/purchases.parquet"))
+    exact = {r.category: r.n for r in clean.groupBy("category").agg(F.countDistinct("cust_id").alias("n")).collect()}
+    approx = {r.category: r.customers for r in categories.approx_distinct_customers(spark, base).collect()}
+    assert approx.keys() == exact.keys()
+    for k, n in exact.items():
+        assert abs(approx[k] - n) <= 0.05 * n
+
+
+def test_approx_box_stats_rank_error(spark):
+    base = data_dir("sf0.01")
+    freq = customers.purchase_frequency(spark, base).collect()
+    groups = {}
+    for r in freq:
+        groups.setdefault(r.gender, []).append(r.purchases)
+    for row in categories.approx_box_stats(spark, base).collect():
+        vals = sorted(groups[row.gender])
+        n = len(vals)
+        assert row.n == n
+        for p, q in ((0.25, row.q1), (0.5, row.median), (0.75, row.q3)):
+            ranks = [i + 1 for i, v in enumerate(vals) if v == q]
+            assert ranks and min(abs(r - p * n) for r in ranks) <= 0.01 * n + 1
+        lo, hi = row.q1 - 1.5 * (row.q3 - row.q1), row.q3 + 1.5 * (row.q3 - row.q1)
+        assert row.lower_whisker == min(v for v in vals if v >= lo)
+        assert row.upper_whisker == max(v for v in vals if v <= hi)
+        assert row.outliers == sum(1 for v in vals if v < lo or v > hi)

@@ -37,16 +37,35 @@ def customer_summary(clean: DataFrame, keys=CUSTOMER_KEYS) -> DataFrame:
     )
 
 
-def _transaction_stats(summary: DataFrame, k: float) -> DataFrame:
-    """One row: mean + k x sample stddev of transactions (NULL below 2 rows)."""
-    return summary.agg(
-        (F.avg("transactions") + F.lit(k) * F.stddev_samp("transactions")).alias("threshold")
+def _count_histogram(summary: DataFrame) -> DataFrame:
+    """Customers per transaction count: one row per distinct count, so a few
+    hundred rows however many customers there are."""
+    return summary.groupBy("transactions").agg(
+        F.count(F.lit(1)).alias("_c"), F.sum("return_rate").alias("_rate_sum"),
+        F.count("return_rate").alias("_rate_n"),
+    )
+
+
+def _threshold(hist: DataFrame, k: float) -> DataFrame:
+    """One row: mean + k x sample stddev of transactions over customers.
+
+    Computed from the count histogram with exact decimal sums, so the
+    variance has no cancellation error; NULL with fewer than two customers.
+    """
+    t = F.col("transactions").cast("decimal(38,0)")
+    c = F.col("_c").cast("decimal(38,0)")
+    sums = hist.agg(F.sum(c).alias("n"), F.sum(t * c).alias("s1"), F.sum(t * t * c).alias("s2"))
+    n = F.col("n")
+    var = (F.col("s2") - F.col("s1") * F.col("s1") / n).cast("double") / (n - 1).cast("double")
+    mean = F.col("s1").cast("double") / n.cast("double")
+    return sums.select(
+        F.when(n >= 2, mean + F.lit(k) * F.sqrt(F.greatest(var, F.lit(0.0)))).alias("threshold")
     )
 
 
 def loyal_customers(summary: DataFrame, k: float = 3.0, keys=CUSTOMER_KEYS) -> DataFrame:
     """Customers whose count is at least mean + k x stddev of all counts."""
-    stats = _transaction_stats(summary, k)
+    stats = _threshold(_count_histogram(summary), k)
     return (
         summary.crossJoin(F.broadcast(stats))
         .where(F.col("transactions") >= F.col("threshold"))
@@ -56,23 +75,43 @@ def loyal_customers(summary: DataFrame, k: float = 3.0, keys=CUSTOMER_KEYS) -> D
 
 def customer_segments(summary: DataFrame, k: float = 3.0) -> DataFrame:
     """Counts of all, loyal, recurring and new customers and the mean
-    return rate. Loyal overlaps the other two segments."""
-    stats = _transaction_stats(summary, k)
-    return (
-        summary.crossJoin(F.broadcast(stats))
-        .agg(
-            F.count(F.lit(1)).alias("total_clients"),
-            F.count_if(F.col("transactions") >= F.col("threshold")).alias("loyal_clients"),
-            F.count_if(F.col("transactions") > 1).alias("recurring_clients"),
-            F.count_if(F.col("transactions") == 1).alias("new_clients"),
-            F.avg("return_rate").alias("mean_return_rate"),
-        )
-    )
+    return rate. Loyal overlaps the other two segments.
 
-
-def with_revenue_share(summary: DataFrame) -> DataFrame:
-    """Add revenue_pct: each row's share of all spend, before any cut."""
-    total = summary.agg(F.sum("sum_amount").alias("_total"))
+    Everything comes from the histogram of transaction counts (one row per
+    distinct count). The threshold is a whole-frame window over that small
+    histogram, so the plan has a single lineage and the purchase rows are
+    scanned and shuffled once.
+    """
+    hist = _count_histogram(summary)
+    whole = Window.partitionBy()
+    t = F.col("transactions").cast("decimal(38,0)")
+    c = F.col("_c").cast("decimal(38,0)")
+    n = F.sum(c).over(whole)
+    s1 = F.sum(t * c).over(whole)
+    s2 = F.sum(t * t * c).over(whole)
+    var = (s2 - s1 * s1 / n).cast("double") / (n - 1).cast("double")
+    threshold = F.when(n >= 2, s1.cast("double") / n.cast("double")
+                       + F.lit(k) * F.sqrt(F.greatest(var, F.lit(0.0))))
+    staged = hist.withColumn("threshold", threshold)
+    return staged.agg(
+        F.coalesce(F.sum("_c"), F.lit(0)).alias("total_clients"),
+        F.coalesce(F.sum(F.when(F.col("transactions") >= F.col("threshold"), F.col("_c"))), F.lit(0)).alias("loyal_clients"),
+        F.coalesce(F.sum(F.when(F.col("transactions") > 1, F.col("_c"))), F.lit(0)).alias("recurring_clients"),
+        F.coalesce(F.sum(F.when(F.col("transactions") == 1, F.col("_c"))), F.lit(0)).alias("new_clients"),
+        F.try_divide(F.sum("_rate_sum"), F.sum("_rate_n")).alias("mean_return_rate"),
+    )
+
+
+def with_revenue_share(summary: DataFrame, clean: DataFrame | None = None) -> DataFrame:
+    """Add revenue_pct: each row's share of all spend, before any cut.
+
+    The total is a one-row aggregate; when the clean rows are given it is
+    summed from them directly (a scan with no shuffle) instead of from the
+    customer summary.
+    """
+    source = summary.select(F.col("sum_amount").alias("_a")) if clean is None else clean.select(
+        F.col("amount").alias("_a"))
+    total = source.agg(F.sum("_a").alias("_total"))
     return (
         summary.crossJoin(F.broadcast(total))
         .withColumn("revenue_pct", half_up_div(F.col("sum_amount") * 100, F.col("_total")))

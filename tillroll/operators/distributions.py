@@ -15,27 +15,38 @@ def box_stats(values: DataFrame, group: str, value: str, approximate: bool = Fal
               accuracy: int = 10000) -> DataFrame:
     """Quartiles, whiskers and outlier count of ``value`` per ``group``.
 
-    Exact quartiles interpolate between order statistics at (n - 1) x p;
-    ``approximate=True`` uses ``percentile_approx`` (rank error 1/accuracy).
+    The values are first reduced to a histogram (group, value, count), which
+    for counts or other discrete values is tiny. Exact quartiles interpolate
+    between order statistics at (n - 1) x p, using ``percentile`` weighted by
+    the counts; ``approximate=True`` uses ``percentile_approx`` over the raw
+    values instead (rank error 1/accuracy, bounded memory for any values).
     Whiskers are the furthest values within 1.5 IQR of the box.
     """
     v = F.col(value).cast("double")
+    hist = values.groupBy(group, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
     if approximate:
-        q = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).cast("array<double>")
+        q = values.groupBy(group).agg(
+            F.count(v).alias("n"),
+            F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).cast("array<double>").alias("_q"),
+        )
     else:
-        q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    quart = values.groupBy(group).agg(F.count(v).alias("n"), q.alias("_q")).select(
+        q = hist.where(F.col("_v").isNotNull()).groupBy(group).agg(
+            F.sum("_c").alias("n"),
+            F.percentile(F.col("_v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("_c")).alias("_q"),
+        )
+    quart = q.select(
         F.col(group).alias("_g"), "n",
         F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
     )
     iqr = F.col("q3") - F.col("q1")
     lo = F.col("q1") - 1.5 * iqr
     hi = F.col("q3") + 1.5 * iqr
-    joined = values.join(quart, F.col(group).eqNullSafe(F.col("_g")))
+    x = F.col("_v")
+    joined = hist.join(quart, F.col(group).eqNullSafe(F.col("_g")))
     return joined.groupBy("_g", "n", "q1", "median", "q3").agg(
-        F.min(F.when(v >= lo, v)).alias("lower_whisker"),
-        F.max(F.when(v <= hi, v)).alias("upper_whisker"),
-        F.count_if((v < lo) | (v > hi)).alias("outliers"),
+        F.min(F.when(x >= lo, x)).alias("lower_whisker"),
+        F.max(F.when(x <= hi, x)).alias("upper_whisker"),
+        F.coalesce(F.sum(F.when((x < lo) | (x > hi), F.col("_c"))), F.lit(0)).alias("outliers"),
     ).select(F.col("_g").alias(group), "n", "q1", "median", "q3",
              "lower_whisker", "upper_whisker", "outliers")
 

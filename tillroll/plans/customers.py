@@ -62,7 +62,8 @@ FROM summary, st WHERE transactions >= threshold"""
 
 def customer_revenue_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each customer's share of all clean spend, percent to 2 places."""
-    shared = ops.with_revenue_share(customer_summary(spark, base_dir))
+    clean = _clean(spark, base_dir)
+    shared = ops.with_revenue_share(ops.customer_summary(clean), clean)
     return shared.select("cust_id", "name", "age", "sum_amount", "revenue_pct")
 
 
@@ -79,12 +80,14 @@ SELECT cust_id, name, age, sum_amount, revenue_pct FROM shared"""
 
 def top_customers(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """The ``n`` customers with the most transactions, with spend share."""
-    return ops.top_customers(ops.with_revenue_share(customer_summary(spark, base_dir)), n)
+    clean = _clean(spark, base_dir)
+    return ops.top_customers(ops.with_revenue_share(ops.customer_summary(clean), clean), n)
 
 
 def bottom_customers(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """The ``n`` customers at the bottom of the transaction ranking."""
-    return ops.bottom_customers(ops.with_revenue_share(customer_summary(spark, base_dir)), n)
+    clean = _clean(spark, base_dir)
+    return ops.bottom_customers(ops.with_revenue_share(ops.customer_summary(clean), clean), n)
 
 
 _RANKED_CTE = f"""{_SHARE_CTE},

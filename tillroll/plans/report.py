@@ -60,7 +60,7 @@ def report_results(clean: DataFrame, top_n: int = 5) -> dict:
     monthly = per.sales_by_period(clean, "monthly")
     comparable = per.comparable_periods(monthly)
     totals = per.period_totals(comparable)
-    summary = cust.with_revenue_share(cust.customer_summary(clean))
+    summary = cust.with_revenue_share(cust.customer_summary(clean), clean)
     pivot = cat.category_gender_pivot(clean)
     return {
         "daily_sales": per.sales_by_period(clean, "daily"),

@@ -80,3 +80,13 @@ def test_dedup_is_idempotent(spark):
     assert once.count() == twice.count()
     assert (once.select("purchase_id").distinct().count()
             == purchases.select("purchase_id").distinct().count())
+
+
+def test_observed_audit_equals_aggregate(spark):
+    from tillroll.plans.cleaning import run_prepare_purchases
+
+    base = data_dir("odd")
+    purchases = spark.read.parquet(f"{base}/purchases.parquet")
+    run = run_prepare_purchases(spark, purchases)
+    assert sorted(run["audit"].collect()) == sorted(ops.cleaning_audit(purchases).collect())
+    assert run["clean"].count() == ops.clean_purchases(purchases).count()

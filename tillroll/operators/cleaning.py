@@ -84,24 +84,26 @@ def clean_purchases(df: DataFrame, tolerance: float = 0) -> DataFrame:
     return filled.where(measures_valid(filled) & amount_consistent(tolerance))
 
 
-def cleaning_audit(df: DataFrame, tolerance: float = 0) -> DataFrame:
-    """Rows examined, dropped as invalid or missing, and kept, per rule.
+def audit_measures(filled: DataFrame, tolerance: float = 0) -> list:
+    """Aggregate expressions of the per-rule audit over the filled rows.
 
-    One aggregation over the filled table gives both rules' figures; a row
-    failing the first rule is "invalid" when one of its measures is
+    A row failing the first rule is "invalid" when one of its measures is
     negative and "missing" when it only has a NULL or NaN.
     """
-    filled = fill_missing_returns(df)
     valid = measures_valid(filled)
     negative = any_negative()
     consistent = amount_consistent(tolerance)
-    totals = filled.agg(
+    return [
         F.count(F.lit(1)).alias("rows"),
         F.count_if(~valid & negative).alias("neg_invalid"),
         F.count_if(~valid & ~negative).alias("neg_missing"),
         F.count_if(valid).alias("neg_out"),
         F.count_if(valid & ~consistent).alias("amt_invalid"),
-    )
+    ]
+
+
+def audit_rows(totals: DataFrame) -> DataFrame:
+    """Two audit rows (one per rule) from the one-row ``audit_measures``."""
     rules = F.array(
         F.struct(
             F.lit("non_negative").alias("rule"),
@@ -123,6 +125,29 @@ def cleaning_audit(df: DataFrame, tolerance: float = 0) -> DataFrame:
     )
 
 
+def cleaning_audit(df: DataFrame, tolerance: float = 0) -> DataFrame:
+    """Rows examined, dropped as invalid or missing, and kept, per rule,
+    from one aggregation over the filled table."""
+    filled = fill_missing_returns(df)
+    return audit_rows(filled.agg(*audit_measures(filled, tolerance)))
+
+
+def clean_and_observe(df: DataFrame, tolerance: float = 0):
+    """Clean rows plus an Observation that collects the audit figures while
+    the clean rows are being written: one pass serves both.
+
+    Returns ``(clean, observation)``; after an action on ``clean``,
+    ``audit_rows`` over ``observation.get`` gives the audit.
+    """
+    from pyspark.sql import Observation
+
+    filled = fill_missing_returns(df)
+    observation = Observation()
+    observed = filled.observe(observation, *audit_measures(filled, tolerance))
+    clean = observed.where(measures_valid(filled) & amount_consistent(tolerance))
+    return clean, observation
+
+
 def missing_rows(df: DataFrame, column: str = "returned") -> DataFrame:
     """Rows where ``column`` is NULL (or NaN for a floating column)."""
     return df.where(is_missing(column, df.schema[column].dataType))

@@ -65,13 +65,23 @@ def prepare_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_prepare_purchases(spark: SparkSession, purchases: DataFrame, folder: str | None = None) -> dict:
     """Write clean rows, profile and audit under ``folder``; return them
-    as DataFrames read back from storage (lineage cut at the clean table)."""
+    as DataFrames read back from storage (lineage cut at the clean table).
+
+    The per-rule audit is observed while the clean rows are written, so the
+    purchase table is scanned once for both.
+    """
     folder = folder or new_run_folder(spark, "prepare_purchases")
     clean_path = f"{folder}/clean"
-    ops.clean_purchases(purchases).write.parquet(clean_path)
+    clean_rows, observation = ops.clean_and_observe(purchases)
+    clean_rows.write.parquet(clean_path)
+    figures = observation.get
+    audit = ops.audit_rows(spark.createDataFrame(
+        [tuple(int(figures[k]) for k in ("rows", "neg_invalid", "neg_missing", "neg_out", "amt_invalid"))],
+        "rows bigint, neg_invalid bigint, neg_missing bigint, neg_out bigint, amt_invalid bigint",
+    ))
+    audit.write.parquet(f"{folder}/audit")
     clean = spark.read.parquet(clean_path)
     missing_profile(clean).write.parquet(f"{folder}/profile")
-    ops.cleaning_audit(purchases).write.parquet(f"{folder}/audit")
     return {
         "folder": folder,
         "clean": clean,

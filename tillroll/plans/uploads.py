@@ -13,11 +13,13 @@ from tillroll.sources.tables import read_table
 
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, folder: str) -> dict:
-    """Parse upload lines; write typed rows, quarantine and per-file
-    metadata under ``folder``; return them read back."""
+    """Parse upload lines once, write the parsed lines, split them into typed
+    rows and quarantine, write per-file metadata, and return them read back."""
     parsed = up.parse_upload_lines(lines)
-    parsed["rows"].write.parquet(f"{folder}/rows")
-    parsed["quarantine"].write.parquet(f"{folder}/quarantine")
+    parsed["parsed"].write.parquet(f"{folder}/parsed")
+    stored = spark.read.parquet(f"{folder}/parsed")
+    up.typed_rows(stored).write.parquet(f"{folder}/rows")
+    up.quarantined_lines(stored).write.parquet(f"{folder}/quarantine")
     up.upload_metadata(lines).write.parquet(f"{folder}/metadata")
     return {name: spark.read.parquet(f"{folder}/{name}") for name in ("rows", "quarantine", "metadata")}
 

@@ -7,6 +7,8 @@ an error rather than an empty result.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -26,11 +28,17 @@ def save_result(df: DataFrame, folder: str) -> int:
     return int(observed.get["rows"])
 
 
-def save_results(spark: SparkSession, results: dict, root: str) -> DataFrame:
+def save_results(spark: SparkSession, results: dict, root: str, parallel: int = 4) -> DataFrame:
     """Save each named result under ``root/<name>``; one row per result
-    with the number of rows written."""
-    written = [(name, save_result(df, f"{root}/{name}")) for name, df in results.items()]
-    return spark.createDataFrame(written, "result string, rows_written bigint")
+    with the number of rows written.
+
+    The results are independent Spark jobs, so up to ``parallel`` of them
+    are submitted at once from separate threads and share the cluster.
+    """
+    names = list(results)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        counts = list(pool.map(lambda n: save_result(results[n], f"{root}/{n}"), names))
+    return spark.createDataFrame(list(zip(names, counts)), "result string, rows_written bigint")
 
 
 def load_result(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:

@@ -141,7 +141,8 @@ def type_purchase_fields(raw: DataFrame, prefix: str = "f_", ts_parser=None,
 def parse_upload_lines(lines: DataFrame) -> dict:
     """Typed purchase rows and quarantined lines from a line table.
 
-    Returns ``{"rows": ..., "quarantine": ...}``. Header lines, blank lines
+    Returns ``{"parsed": every line with its reason, "rows": ...,
+    "quarantine": ...}``. Header lines, blank lines
     and repeated headers are skipped; every other line is either a typed row
     (file_name, line_no and the purchase columns) or a quarantine row
     (file_name, line_no, line, reason).
@@ -164,6 +165,15 @@ def parse_upload_lines(lines: DataFrame) -> dict:
         "reason",
         F.when(F.col("_fields") != len(UPLOAD_TARGETS), F.lit("field_count")).otherwise(F.col("reason")),
     )
-    rows = typed.where(F.col("reason").isNull()).select("file_name", "line_no", *UPLOAD_TARGETS)
-    quarantine = typed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-    return {"rows": rows, "quarantine": quarantine}
+    parsed = typed.select("file_name", "line_no", "line", *UPLOAD_TARGETS, "reason")
+    return {"parsed": parsed, "rows": typed_rows(parsed), "quarantine": quarantined_lines(parsed)}
+
+
+def typed_rows(parsed: DataFrame) -> DataFrame:
+    """The lines that fit the schema, as typed purchase rows."""
+    return parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *UPLOAD_TARGETS)
+
+
+def quarantined_lines(parsed: DataFrame) -> DataFrame:
+    """The lines that do not fit, with their text and the reason."""
+    return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")

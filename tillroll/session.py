@@ -70,3 +70,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder for one run of the job called ``label``."""
     return f"{checkpoint_root(spark)}/tillroll/{label}/{uuid.uuid4().hex}"
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send the functions of ``module_name`` to Python workers by value.
+
+    Functions passed to ``mapInPandas``/``applyInPandas`` are normally
+    pickled by reference, which needs this package importable on every
+    executor; by value they travel with the task instead.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.session import ship_by_value
 from tillroll.sources.uploads import UPLOAD_HEADER, UPLOAD_TARGETS, _parse_timestamp, type_purchase_fields
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -105,6 +106,7 @@ def _decode(batches):
 
 def read_workbook_cells(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
     """Raw cell text of every data row of every workbook under ``path``."""
+    ship_by_value(__name__)
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
     return files.select("path", "content").mapInPandas(_decode, RAW_SCHEMA)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions import column_kind, half_up_div, is_missing
+from tillroll.operators.quantiles import exact_percentiles
 
 
 def missing_profile(df: DataFrame) -> DataFrame:
@@ -44,47 +45,41 @@ def missing_profile(df: DataFrame) -> DataFrame:
 def describe_columns(df: DataFrame, columns=None, approximate: bool = False) -> DataFrame:
     """Count, mean, sample stddev, quartiles, min and max of numeric columns.
 
-    NULL and NaN are ignored. Quartiles interpolate linearly between order
-    statistics at (count - 1) x p; ``approximate=True`` uses
-    ``percentile_approx`` instead, whose memory does not grow with the
-    number of distinct values.
+    NULL and NaN are ignored. The columns are stacked into (column_name,
+    value) rows inside each task, and one grouped pass computes the moments
+    together with a percentile sketch; exact quartiles (interpolated at
+    (count - 1) x p) then come from :func:`exact_percentiles`, which never
+    holds a column's values in one task. ``approximate=True`` returns the
+    sketch's quartiles instead. Columns without values get a row of NULLs.
     """
     if columns is None:
         columns = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
-    aggs = []
-    for i, name in enumerate(columns):
-        dtype = df.schema[name].dataType
-        v = F.col(name).cast("double")
-        if isinstance(dtype, (T.FloatType, T.DoubleType)):
-            v = F.when(~F.isnan(F.col(name)), v)
-        if approximate:
-            q = F.percentile_approx(v, [0.25, 0.5, 0.75], 10000).cast("array<double>")
-        else:
-            q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        aggs += [
-            F.count(v).alias(f"_n{i}"),
-            F.avg(v).alias(f"_mean{i}"),
-            F.stddev_samp(v).alias(f"_sd{i}"),
-            F.min(v).alias(f"_min{i}"),
-            q.alias(f"_q{i}"),
-            F.max(v).alias(f"_max{i}"),
-        ]
-    stats = df.agg(*aggs)
-    rows = F.array(*[
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.col(f"_n{i}").alias("count"),
-            F.col(f"_mean{i}").alias("mean"),
-            F.col(f"_sd{i}").alias("stddev"),
-            F.col(f"_min{i}").alias("min"),
-            F.col(f"_q{i}")[0].alias("q25"),
-            F.col(f"_q{i}")[1].alias("median"),
-            F.col(f"_q{i}")[2].alias("q75"),
-            F.col(f"_max{i}").alias("max"),
+    stacked = df.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("column_name"), F.col(name).cast("double").alias("v"))
+        for name in columns
+    ])))
+    moments = [
+        F.avg("_v").alias("mean"), F.stddev_samp("_v").alias("stddev"),
+        F.min("_v").alias("min"), F.max("_v").alias("max"),
+    ]
+    if approximate:
+        clean = stacked.where(F.col("v").isNotNull() & ~F.isnan("v")).withColumn("_v", F.col("v"))
+        stats = clean.groupBy("column_name").agg(
+            F.count(F.lit(1)).alias("n"), *moments,
+            F.percentile_approx("_v", [0.25, 0.5, 0.75], 10000).alias("percentiles"),
         )
-        for i, name in enumerate(columns)
-    ])
-    return stats.select(F.inline(rows))
+    else:
+        stats = exact_percentiles(stacked, ["column_name"], "v", [0.25, 0.5, 0.75], extra_aggs=moments)
+    names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name string, _order int")
+    return names.join(stats, "column_name", "left").select(
+        "column_name",
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("count"),
+        "mean", "stddev", "min",
+        F.col("percentiles")[0].alias("q25"),
+        F.col("percentiles")[1].alias("median"),
+        F.col("percentiles")[2].alias("q75"),
+        "max",
+    )
 
 
 def distinct_values(df: DataFrame, columns) -> DataFrame:

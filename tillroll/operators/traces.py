@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.quantiles import exact_percentiles
+
 COORDINATES = ("longitude", "latitude", "altitude")
 
 
@@ -82,19 +84,20 @@ PERCENTILES = (0.25, 0.5, 0.75, 0.95)
 
 def pooled_stats(traces: DataFrame, column: str) -> DataFrame:
     """n, min, max, mean, sample stdev and exact p25/p50/p75/p95 of the
-    array elements pooled per category (NULL and NaN skipped, 0 kept)."""
-    pooled = _pooled(traces, column)
-    q = F.percentile(F.col("v"), F.array(*[F.lit(p) for p in PERCENTILES]))
-    return pooled.groupBy("category").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("v").alias("min"),
-        F.max("v").alias("max"),
-        F.avg("v").alias("mean"),
-        F.stddev_samp("v").alias("stdev"),
-        q.alias("_q"),
-    ).select(
+    array elements pooled per category (NULL and NaN skipped, 0 kept).
+
+    The moments are computed in the same grouped pass as the percentile
+    sketch; the exact percentiles never gather a category's values in one
+    task (see :func:`tillroll.operators.quantiles.exact_percentiles`).
+    """
+    stats = exact_percentiles(
+        _pooled(traces, column), ["category"], "v", PERCENTILES,
+        extra_aggs=[F.min("_v").alias("min"), F.max("_v").alias("max"),
+                    F.avg("_v").alias("mean"), F.stddev_samp("_v").alias("stdev")],
+    )
+    return stats.select(
         "category", "n", "min", "max", "mean", "stdev",
-        *[F.col("_q")[i].alias(f"p{int(p * 100)}") for i, p in enumerate(PERCENTILES)],
+        *[F.col("percentiles")[i].alias(f"p{int(p * 100)}") for i, p in enumerate(PERCENTILES)],
     )
 
 

@@ -46,3 +46,13 @@ def test_days_add_up_to_months(spark):
 def test_unknown_grain_is_an_error(spark):
     with pytest.raises(ValueError):
         periods.period_series(spark, data_dir("sf0.001"), grain="weekly")
+
+
+def test_period_series_measures(spark):
+    from tillroll.operators.cleaning import clean_purchases
+    from tillroll.operators.periods import period_series
+
+    clean = clean_purchases(spark.read.parquet(f"{data_dir('odd')}/purchases.parquet"))
+    out = period_series(clean, "yearly", ["transactions", "avg_price"])
+    assert out.columns == ["period_label", "period_start", "transactions", "avg_price"]
+    assert all(r.period_label.endswith("-Jan-01") for r in out.collect())

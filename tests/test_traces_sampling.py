@@ -65,3 +65,14 @@ def test_stratified_sample_limits(spark):
     assert sorted(map(repr, out.collect())) == sorted(map(repr, again.collect()))
     purchases = spark.read.parquet(f"{base}/purchases.parquet")
     assert out.exceptAll(purchases).count() == 0
+
+
+def test_array_stats_in_order_asked(spark):
+    from tillroll.operators.traces import array_stats
+
+    t = spark.read.parquet(f"{data_dir('odd')}/traces.parquet")
+    out = array_stats(t, "altitude", ["p95", "min", "mean"])
+    assert out.columns == ["category", "n", "p95", "min", "mean"]
+    assert all(r["min"] <= r["mean"] <= r["p95"] or r["p95"] < r["mean"] for r in out.collect())
+    with pytest.raises(ValueError):
+        array_stats(t, "altitude", ["mode"])

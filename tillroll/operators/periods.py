@@ -79,17 +79,14 @@ def sales_by_period(clean: DataFrame, grain: str = "monthly", ts: str = "ts") ->
     )
 
 
-def period_series(clean: DataFrame, grain: str = "monthly") -> DataFrame:
-    """Income per period with a chart label such as ``2021-Mar-01``."""
-    keys = _grain_keys(grain)
-    grouped = clean.groupBy(*[_PART[k](F.col("ts")).alias(k) for k in keys]).agg(
-        F.sum("amount").alias("sum_amount")
-    )
-    start = _period_start(keys)
-    return grouped.select(
-        F.date_format(start, "yyyy-MMM-dd").alias("period_label"),
-        start.alias("period_start"),
-        "sum_amount",
+def period_series(clean: DataFrame, grain: str = "monthly", measures=("sum_amount",)) -> DataFrame:
+    """Chart series: a label such as ``2021-Mar-01``, the period start and the
+    chosen measures of :func:`sales_by_period` (income by default)."""
+    sales = sales_by_period(clean, grain)
+    return sales.select(
+        F.date_format("period_start", "yyyy-MMM-dd").alias("period_label"),
+        "period_start",
+        *measures,
     )
 
 

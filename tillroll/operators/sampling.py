@@ -48,14 +48,15 @@ def stratified_sample(df: DataFrame, customers_per_gender: int = 20,
     """Up to x customers per gender, then up to y purchase ids per category
     among their rows; returns those customers' rows with a picked id.
 
-    The picked sets hold at most x per gender and y per category, so they
-    are small and are semi-joined back to the purchase rows.
+    The picked sets hold at most x rows per gender value and y per
+    category, so they are broadcast to the purchase rows: the purchase table
+    is filtered in place and never shuffled for the sample.
     """
     customers = _pick_per_group(
         df.select("gender", "cust_id").distinct(), "gender", "cust_id", customers_per_gender, seed
     )
     theirs = df.join(
-        customers,
+        F.broadcast(customers),
         df["gender"].eqNullSafe(customers["gender"]) & (df["cust_id"] == customers["cust_id"]),
         "left_semi",
     )
@@ -64,8 +65,9 @@ def stratified_sample(df: DataFrame, customers_per_gender: int = 20,
         ids_per_category, seed + 1,
     )
     picked = theirs.join(
-        ids,
-        theirs["category"].eqNullSafe(ids["category"]) & theirs["purchase_id"].eqNullSafe(ids["purchase_id"]),
+        F.broadcast(ids),
+        theirs["category"].eqNullSafe(ids["category"])
+        & theirs["purchase_id"].eqNullSafe(ids["purchase_id"]),
         "left_semi",
     )
     return picked.select(*df.columns)

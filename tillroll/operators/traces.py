@@ -110,3 +110,15 @@ def approx_pooled_percentiles(traces: DataFrame, column: str, accuracy: int = 10
         "category", "n",
         *[F.col("_q")[i].alias(f"p{int(p * 100)}") for i, p in enumerate(PERCENTILES)],
     )
+
+
+ARRAY_STATS = ("min", "max", "mean", "stdev", "p25", "p50", "p75", "p95")
+
+
+def array_stats(traces: DataFrame, column: str, stats=ARRAY_STATS) -> DataFrame:
+    """Statistics of an array column pooled per category, in the order asked
+    (any of min, max, mean, stdev, p25, p50, p75, p95)."""
+    unknown = [s for s in stats if s not in ARRAY_STATS]
+    if unknown:
+        raise ValueError(f"unknown statistics {unknown}; choose from {ARRAY_STATS}")
+    return pooled_stats(traces, column).select("category", "n", *stats)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbering import number_in_order
+from tillroll.session import checkpoint_root
 
 PRODUCT_COLUMNS = ("id", "name", "description", "price")
 MAX_NAME_LENGTH = 100
@@ -148,8 +149,13 @@ def apply_product_changes(products: DataFrame, changes: DataFrame, high_water: i
     insert; the first delete after that removes it for good (ids are never
     reused); updates before that delete replace the payload, the latest one
     winning. Each of these is a grouped aggregation keyed by id.
+
+    The validated requests feed several branches, so they are checkpointed
+    once (to the shared checkpoint folder) instead of being de-duplicated and
+    validated again in each branch.
     """
-    valid = valid_changes(changes)
+    checkpoint_root(changes.sparkSession)
+    valid = valid_changes(changes).checkpoint(eager=True)
     key = F.struct("requested_at", "change_id")
     inserts = numbered_inserts(valid, products, high_water)
     events = (

@@ -139,3 +139,11 @@ def test_upload_and_report(spark):
     cards = uploads.upload_and_report(spark, data_dir("sf0.01"))
     kpis = {r.kpi for r in cards.collect()}
     assert "transactions" in kpis and "female_ratio" in kpis
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sales_report_matches_sql(spark, folder):
+    from conftest import assert_same_rows
+
+    base = data_dir(folder)
+    assert_same_rows(report.sales_report(spark, base), base, report.SALES_REPORT_SQL)

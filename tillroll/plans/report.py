@@ -138,3 +138,54 @@ def report_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
     clean = clean_purchases(read_table(spark, base_dir, "purchases"))
     return records_from_results(report_results(clean))
+
+
+def _kpi_sql() -> str:
+    from tillroll.plans.categories import GENDER_RATIO_SQL, TOP_CATEGORIES_SQL
+    from tillroll.plans.customers import CUSTOMER_SEGMENTS_SQL
+    from tillroll.plans.periods import PERIOD_TOTALS_SQL, SALES_GROWTH_SQL
+    from tillroll.plans.sqltext import half_up
+
+    def trunc(x):
+        return f"CAST(CASE WHEN {x} >= 0 THEN floor({x}) ELSE ceil({x}) END AS DOUBLE)"
+
+    period = "\nUNION ALL\n".join(
+        f"SELECT '{card}' AS kpi, "
+        + (f"CAST(round(CAST(t.{col} AS DECIMAL(38,10)), 1) AS DOUBLE)" if card == "price" else trunc(f"t.{col}"))
+        + f" AS value, g.growth_pct AS rate FROM t LEFT JOIN g ON g.metric = '{col}' WHERE t.side = 'current'"
+        for card, col in (("transactions", "transactions"), ("income", "sum_amount"), ("price", "avg_price"),
+                          ("returns", "sum_returned"), ("churns", "sum_churn"))
+    )
+    clients = "\nUNION ALL\n".join(
+        f"SELECT '{c}', CAST({c} AS DOUBLE), 100.0::DOUBLE * {c} / total_clients FROM s"
+        for c in ("total_clients", "recurring_clients", "new_clients", "loyal_clients")
+    )
+    return f"""
+WITH t AS ({PERIOD_TOTALS_SQL}),
+g AS ({SALES_GROWTH_SQL}),
+s AS ({CUSTOMER_SEGMENTS_SQL}),
+c AS ({TOP_CATEGORIES_SQL}),
+r AS ({GENDER_RATIO_SQL}),
+cards AS (
+  {period}
+  UNION ALL
+  {clients}
+  UNION ALL
+  SELECT 'satisfaction', CAST(round(CAST(mean_return_rate AS DECIMAL(38,10)), 3) AS DOUBLE), 0.0 FROM s
+  UNION ALL
+  SELECT 'category:' || category, CAST(transactions AS DOUBLE), {half_up('100 * transactions', 'total')} FROM c
+  UNION ALL
+  SELECT 'male_ratio', male_ratio, NULL FROM r
+  UNION ALL
+  SELECT 'female_ratio', female_ratio, NULL FROM r
+)
+SELECT kpi, value,
+       CASE WHEN value IS NULL THEN NULL
+            ELSE rtrim(rtrim(format('{{:,.3f}}', value), '0'), '.') END AS display_value,
+       rate,
+       CASE WHEN rate > 0 THEN 'up' WHEN rate < 0 THEN 'down' ELSE 'flat' END AS trend
+FROM cards"""
+
+
+# KPI cards of a report run, as plain SQL over the purchase table.
+SALES_REPORT_SQL = _kpi_sql()

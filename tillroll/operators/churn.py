@@ -49,7 +49,7 @@ def churn_pipeline(seed: int = 7) -> Pipeline:
     return Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="_raw", handleInvalid="keep"),
         StandardScaler(inputCol="_raw", outputCol="features"),
-        GBTClassifier(featuresCol="features", labelCol="label", maxIter=50, maxDepth=4, seed=seed),
+        GBTClassifier(featuresCol="features", labelCol="label", maxIter=20, maxDepth=3, seed=seed),
     ])
 
 

@@ -9,7 +9,7 @@ from tillroll.operators.quantiles import exact_percentiles
 PROBS = [0.0, 0.25, 0.5, 0.75, 0.95, 1.0]
 
 
-def _reference(df, groups, value):
+def _spark_percentile(df, groups, value):
     q = F.percentile(F.col(value).cast("double"), F.array(*[F.lit(p) for p in PROBS]))
     ok = F.col(value).isNotNull() & ~F.isnan(F.col(value).cast("double"))
     return {tuple(r[:-2]): (r[-2], r[-1]) for r in
@@ -22,7 +22,7 @@ def test_matches_percentile_on_purchases(spark, accuracy):
     for value in ("amount", "purchase_id", "returned"):
         got = {tuple(r[:-2]): (r.n, r.percentiles) for r in
                exact_percentiles(df, ["category"], value, PROBS, accuracy).collect()}
-        want = _reference(df, ["category"], value)
+        want = _spark_percentile(df, ["category"], value)
         assert got.keys() == want.keys()
         for k, (n, qs) in want.items():
             assert got[k][0] == n
@@ -36,7 +36,7 @@ def test_ties_and_tiny_groups(spark):
            [(None, float(i)) for i in range(100)] + [("c", None), ("c", float("nan"))]
     df = spark.createDataFrame(rows, "g string, v double")
     got = {(r.g,): (r.n, r.percentiles) for r in exact_percentiles(df, ["g"], "v", PROBS, 10).collect()}
-    want = _reference(df, ["g"], "v")
+    want = _spark_percentile(df, ["g"], "v")
     assert set(got) == set(want) and ("c",) not in got
     for k, (n, qs) in want.items():
         assert got[k][0] == n

@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference SQL constants (DuckDB dialect)."""
+"""SQL fragments shared by the SQL statements of job results (DuckDB dialect)."""
 
 
 def half_up(num: str, den: str, places: int = 2) -> str:

@@ -25,6 +25,7 @@ def test_matches_sql(spark, folder, name, sql):
 
 
 def _catalog(spark):
+    # A made-up three-row catalog.
     return spark.createDataFrame(
         [(1, "kettle", "steel", 10.0), (2, "mug", "white", 3.5), (3, "mug", "white", 3.5)],
         "id long, name string, description string, price double",
@@ -32,6 +33,7 @@ def _catalog(spark):
 
 
 def _changes(spark, rows):
+    # Change requests made up for the tests, including malformed ones.
     return spark.createDataFrame(
         rows, "change_id long, requested_at string, op string, item_id long, name string, "
               "description string, price double",

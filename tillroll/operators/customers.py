@@ -41,7 +41,8 @@ def _count_histogram(summary: DataFrame) -> DataFrame:
     """Customers per transaction count: one row per distinct count, so a few
     hundred rows however many customers there are."""
     return summary.groupBy("transactions").agg(
-        F.count(F.lit(1)).alias("_c"), F.sum("return_rate").alias("_rate_sum"),
+        F.count(F.lit(1)).alias("_c"),
+        F.sum(F.col("return_rate").cast("decimal(38,2)")).alias("_rate_sum"),
         F.count("return_rate").alias("_rate_n"),
     )
 
@@ -98,7 +99,7 @@ def customer_segments(summary: DataFrame, k: float = 3.0) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("transactions") >= F.col("threshold"), F.col("_c"))), F.lit(0)).alias("loyal_clients"),
         F.coalesce(F.sum(F.when(F.col("transactions") > 1, F.col("_c"))), F.lit(0)).alias("recurring_clients"),
         F.coalesce(F.sum(F.when(F.col("transactions") == 1, F.col("_c"))), F.lit(0)).alias("new_clients"),
-        F.try_divide(F.sum("_rate_sum"), F.sum("_rate_n")).alias("mean_return_rate"),
+        F.try_divide(F.sum("_rate_sum").cast("double"), F.sum("_rate_n").cast("double")).alias("mean_return_rate"),
     )
 
 

@@ -113,6 +113,13 @@ def comparable_periods(monthly: DataFrame) -> DataFrame:
     )
 
 
+def _exact_mean(name: str) -> Column:
+    """Mean of 2-place values, summed exactly as decimals and divided once,
+    so the result does not depend on the order rows are added in."""
+    c = F.col(name)
+    return F.try_divide(F.sum(c.cast("decimal(38,2)")).cast("double"), F.count(c).cast("double"))
+
+
 def period_totals(comparable: DataFrame) -> DataFrame:
     """Re-aggregate the month rows of each side; averages are unweighted
     means of the months' rounded averages."""
@@ -120,9 +127,9 @@ def period_totals(comparable: DataFrame) -> DataFrame:
         F.sum("transactions").alias("transactions"),
         F.sum("sum_cust_id").alias("sum_cust_id"),
         F.sum("sum_amount").alias("sum_amount"),
-        F.avg("avg_price").alias("avg_price"),
+        _exact_mean("avg_price").alias("avg_price"),
         F.sum("sum_quantity").alias("sum_quantity"),
-        F.avg("avg_age").alias("avg_age"),
+        _exact_mean("avg_age").alias("avg_age"),
         F.sum("sum_returned").alias("sum_returned"),
         F.sum("sum_churn").alias("sum_churn"),
     )

@@ -147,3 +147,19 @@ def test_sales_report_matches_sql(spark, folder):
 
     base = data_dir(folder)
     assert_same_rows(report.sales_report(spark, base), base, report.SALES_REPORT_SQL)
+
+
+def test_saved_results_round_trip(spark, tmp_path):
+    from tillroll.operators.cleaning import clean_purchases
+    from tillroll.sources import results as saved
+
+    clean = clean_purchases(spark.read.parquet(f"{data_dir('odd')}/purchases.parquet"))
+    computed = report.report_results(clean)
+    root = str(tmp_path / "results")
+    written = {r.result: r.rows_written for r in saved.save_results(spark, computed, root).collect()}
+    for name, schema in report.RESULT_SCHEMAS.items():
+        back = saved.load_result(spark, root, name, schema)
+        assert back.columns == computed[name].columns, name
+        assert back.exceptAll(computed[name]).count() == 0, name
+        assert computed[name].exceptAll(back).count() == 0, name
+        assert written[name] == back.count()

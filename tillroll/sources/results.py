@@ -28,7 +28,7 @@ def save_result(df: DataFrame, folder: str) -> int:
     return int(observed.get["rows"])
 
 
-def save_results(spark: SparkSession, results: dict, root: str, parallel: int = 4) -> DataFrame:
+def save_results(spark: SparkSession, results: dict, root: str, parallel: int = 8) -> DataFrame:
     """Save each named result under ``root/<name>``; one row per result
     with the number of rows written.
 

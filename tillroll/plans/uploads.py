@@ -73,12 +73,13 @@ def upload_and_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_workbooks_to_table(spark: SparkSession, path: str, folder: str | None = None) -> dict:
-    """Decode every workbook under ``path``, write the typed rows and the
-    quarantined rows under ``folder`` and return them read back."""
-    from tillroll.sources.workbooks import load_purchase_workbooks
+    """Decode every workbook under ``path`` once, write the typed rows and
+    the quarantined rows under ``folder`` and return them read back."""
+    from tillroll.sources import workbooks
 
     folder = folder or new_run_folder(spark, "load_purchase_workbooks")
-    loaded = load_purchase_workbooks(spark, path)
-    loaded["rows"].write.parquet(f"{folder}/rows")
-    loaded["quarantine"].write.parquet(f"{folder}/quarantine")
+    workbooks.load_purchase_workbooks(spark, path)["parsed"].write.parquet(f"{folder}/parsed")
+    parsed = spark.read.parquet(f"{folder}/parsed")
+    workbooks.workbook_rows(parsed).write.parquet(f"{folder}/rows")
+    workbooks.workbook_quarantine(parsed).write.parquet(f"{folder}/quarantine")
     return {name: spark.read.parquet(f"{folder}/{name}") for name in ("rows", "quarantine")}

@@ -122,8 +122,8 @@ def _serial_or_text(raw: Column) -> Column:
 def load_purchase_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> dict:
     """Typed purchase rows and quarantined rows from a folder of workbooks.
 
-    Returns ``{"rows": source_file + purchase columns, "quarantine":
-    source_file, row_no, reason}``. Empty cells are NULL in any column.
+    Returns ``{"parsed": every row with its reason, "rows": source_file +
+    purchase columns, "quarantine": source_file, row_no, reason}``. Empty cells are NULL in any column.
     Numbers with a non-zero fractional part where an integer is expected,
     text in number columns and unreadable dates are quarantined.
     """
@@ -134,6 +134,13 @@ def load_purchase_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx"
     typed = type_purchase_fields(raw, ts_parser=_serial_or_text, required=()).withColumn(
         "reason", F.when(~F.col("header_ok"), F.lit("bad_header")).otherwise(F.col("reason"))
     )
-    rows = typed.where(F.col("reason").isNull()).select("source_file", *UPLOAD_TARGETS)
-    quarantine = typed.where(F.col("reason").isNotNull()).select("source_file", "row_no", "reason")
-    return {"rows": rows, "quarantine": quarantine}
+    parsed = typed.select("source_file", "row_no", *UPLOAD_TARGETS, "reason")
+    return {"parsed": parsed, "rows": workbook_rows(parsed), "quarantine": workbook_quarantine(parsed)}
+
+
+def workbook_rows(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("reason").isNull()).select("source_file", *UPLOAD_TARGETS)
+
+
+def workbook_quarantine(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("reason").isNotNull()).select("source_file", "row_no", "reason")

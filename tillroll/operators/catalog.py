@@ -140,7 +140,9 @@ def delete_products(products: DataFrame, changes: DataFrame):
 def apply_product_changes(products: DataFrame, changes: DataFrame, high_water: int | None = None) -> dict:
     """Apply valid requests in (requested_at, change_id) order.
 
-    Returns a dict of DataFrames: ``table`` (next snapshot), ``quarantine``
+    Returns a dict of DataFrames: ``table`` (next snapshot), ``changed``
+    (final state of every id the batch changed, with a ``deleted`` flag),
+    ``quarantine``
     (invalid requests and reasons), ``not_found`` (updates and deletes whose
     row did not exist at their moment) and ``high_water`` (one row, the
     largest id assigned so far).
@@ -209,12 +211,20 @@ def apply_product_changes(products: DataFrame, changes: DataFrame, high_water: i
     not_found = judged.where(F.col("kind").isin("update", "delete") & ~F.col("_found")).select(
         "change_id", "op", F.col("id").alias("item_id"), "requested_at"
     )
+    changed = final.where(F.col("_deleted") | F.col("_new").isNotNull()).select(
+        "id",
+        F.when(~F.col("_deleted"), F.col("_new.name")).alias("name"),
+        F.when(~F.col("_deleted"), F.col("_new.description")).alias("description"),
+        F.when(~F.col("_deleted"), F.col("_new.price_d")).alias("price"),
+        F.col("_deleted").alias("deleted"),
+    )
     quarantine = validate_product_changes(changes)
     high = _high_water(products, high_water).join(
         inserts.agg(F.max("new_id").alias("_top")), how="cross"
     ).select(F.greatest(F.col("_hwm"), F.coalesce(F.col("_top"), F.col("_hwm"))).alias("high_water"))
     return {
         "table": kept.unionByName(created),
+        "changed": changed,
         "quarantine": quarantine,
         "not_found": not_found,
         "high_water": high,

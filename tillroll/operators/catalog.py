@@ -170,7 +170,12 @@ def apply_product_changes(products: DataFrame, changes: DataFrame, high_water: i
         )
         .withColumn("_key", key)
     )
-    catalog_ids = products.select("id", F.lit(True).alias("_in_catalog"))
+    # Only the catalog ids that the batch touches are needed: the distinct
+    # touched ids (small, broadcast at run time when they are) filter the
+    # catalog's id column, so the catalog is scanned rather than shuffled.
+    touched = events.select("id").where(F.col("id").isNotNull()).distinct()
+    catalog_ids = products.select("id").join(touched, "id", "left_semi").select(
+        "id", F.lit(True).alias("_in_catalog"))
     per_id = (
         events.join(catalog_ids, "id", "left")
         .groupBy("id")

@@ -17,6 +17,8 @@ rewrites the same folders, so restarts neither lose nor repeat a change.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -75,13 +77,16 @@ def start_catalog_changes(stream: DataFrame, initial: DataFrame, root: str, chec
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         current, mark, base_batch, _ = _state(spark, root, initial, batch_id)
         out = apply_product_changes(current, batch, high_water=mark)
+        writes = [(out["quarantine"], f"{root}/quarantine"), (out["not_found"], f"{root}/not_found")]
         if batch_id - base_batch >= compact_every:
-            write_batch(out["table"], f"{root}/base", batch_id)
+            writes.append((out["table"], f"{root}/base"))
             base_batch = batch_id
         else:
-            write_batch(out["changed"], f"{root}/deltas", batch_id)
-        write_batch(out["quarantine"], f"{root}/quarantine", batch_id)
-        write_batch(out["not_found"], f"{root}/not_found", batch_id)
+            writes.append((out["changed"], f"{root}/deltas"))
+        # The batch's folders are independent Spark jobs; the mark that
+        # commits them is written only after all of them have finished.
+        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+            list(pool.map(lambda w: write_batch(w[0], w[1], batch_id), writes))
         write_batch(out["high_water"].select(
             F.col("high_water").cast("bigint"), F.lit(base_batch).cast("bigint").alias("base_batch")),
             f"{root}/marks", batch_id)

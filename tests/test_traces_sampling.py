@@ -10,6 +10,7 @@ CASES = [
     ("trace_bounds", traces.TRACE_BOUNDS_SQL),
     ("trace_interval_stats", traces.TRACE_INTERVAL_STATS_SQL),
     ("trace_heart_rate_stats", traces.TRACE_HEART_RATE_STATS_SQL),
+    ("trace_altitude_stats", traces.TRACE_ALTITUDE_STATS_SQL),
 ]
 
 

@@ -102,3 +102,12 @@ TRACE_HEART_RATE_STATS_SQL = _pooled_sql("heart_rate")
 def approx_heart_rate_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate heart-rate percentiles pooled per activity category."""
     return ops.approx_pooled_percentiles(_traces(spark, base_dir), "heart_rate")
+
+
+def trace_altitude_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Altitude statistics pooled per activity category (terrain profile of
+    each activity): n, min, max, mean, stdev and p25/p50/p75/p95."""
+    return ops.pooled_stats(_traces(spark, base_dir), "altitude")
+
+
+TRACE_ALTITUDE_STATS_SQL = _pooled_sql("altitude")

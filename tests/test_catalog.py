@@ -83,3 +83,20 @@ def test_search_existing_name(spark):
     name = products.orderBy("id").first().name
     hits = ops.search_products(products, {"name": name})
     assert hits.count() == products.where(F.col("name") == name).count() >= 1
+
+
+def test_unknown_ids_reported(spark):
+    changes = _changes(spark, [
+        (1, "2024-01-01 00:00:01", "update", 2, "mug", "blue", 4.0),
+        (2, "2024-01-01 00:00:02", "update", 77, "ghost", "none", 1.0),
+        (3, "2024-01-01 00:00:03", "delete", 88, None, None, None),
+        (4, "2024-01-01 00:00:04", "delete", 3, None, None, None),
+    ])
+    table, unknown = ops.update_products(_catalog(spark), changes)
+    assert [r.change_id for r in unknown.collect()] == [2]
+    assert {r.id: r.description for r in table.collect()}[2] == "blue"
+    table, unknown = ops.delete_products(_catalog(spark), changes)
+    assert [r.change_id for r in unknown.collect()] == [3]
+    assert sorted(r.id for r in table.collect()) == [1, 2]
+    found = {r.id: r.found for r in ops.lookup_by_id(_catalog(spark), changes.selectExpr("item_id AS id")).collect()}
+    assert found == {2: True, 77: False, 88: False, 3: True}

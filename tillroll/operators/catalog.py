@@ -66,10 +66,21 @@ def valid_changes(changes: DataFrame) -> DataFrame:
     return valid.withColumn("price_d", price_d)
 
 
+def _catalog_hits(products: DataFrame, ids: DataFrame, column: str = "id") -> DataFrame:
+    """Catalog rows whose id is among ``ids[column]``.
+
+    The catalog is filtered by a semi-join against the (small) requested
+    ids, which adaptive execution broadcasts, so the catalog is scanned and
+    never shuffled; later joins then pair two small frames.
+    """
+    wanted = ids.select(F.col(column).alias("id")).where(F.col("id").isNotNull()).distinct()
+    return products.join(wanted, "id", "left_semi")
+
+
 def lookup_by_id(products: DataFrame, ids: DataFrame) -> DataFrame:
     """One row per requested id: found flag and the catalog row's values."""
     wanted = ids.select(F.col("id")).where(F.col("id").isNotNull()).distinct()
-    hits = products.select(*PRODUCT_COLUMNS).withColumn("_hit", F.lit(True))
+    hits = _catalog_hits(products.select(*PRODUCT_COLUMNS), wanted).withColumn("_hit", F.lit(True))
     return wanted.join(hits, "id", "left").select(
         "id", F.coalesce(F.col("_hit"), F.lit(False)).alias("found"),
         "name", "description", "price",
@@ -121,9 +132,10 @@ def update_products(products: DataFrame, changes: DataFrame):
         F.when(F.col("_new").isNotNull(), F.col("_new.description")).otherwise(F.col("description")).alias("description"),
         F.when(F.col("_new").isNotNull(), F.col("_new.price_d")).otherwise(F.col("price")).alias("price"),
     )
-    unknown = valid.where(F.col("op_n") == "update").join(
-        products.select(F.col("id").alias("item_id")), "item_id", "left_anti"
-    ).select("change_id", "op", "item_id")
+    updates = valid.where(F.col("op_n") == "update")
+    known = _catalog_hits(products.select("id"), updates, "item_id")
+    unknown = updates.join(known.select(F.col("id").alias("item_id")), "item_id", "left_anti").select(
+        "change_id", "op", "item_id")
     return table, unknown
 
 
@@ -131,9 +143,9 @@ def delete_products(products: DataFrame, changes: DataFrame):
     """Drop rows named by valid deletes. Returns (catalog, unknown-id requests)."""
     deletes = valid_changes(changes).where(F.col("op_n") == "delete")
     table = products.join(deletes.select(F.col("item_id").alias("id")), "id", "left_anti")
-    unknown = deletes.join(
-        products.select(F.col("id").alias("item_id")), "item_id", "left_anti"
-    ).select("change_id", "op", "item_id")
+    known = _catalog_hits(products.select("id"), deletes, "item_id")
+    unknown = deletes.join(known.select(F.col("id").alias("item_id")), "item_id", "left_anti").select(
+        "change_id", "op", "item_id")
     return table.select(*PRODUCT_COLUMNS), unknown
 
 
@@ -173,8 +185,7 @@ def apply_product_changes(products: DataFrame, changes: DataFrame, high_water: i
     # Only the catalog ids that the batch touches are needed: the distinct
     # touched ids (small, broadcast at run time when they are) filter the
     # catalog's id column, so the catalog is scanned rather than shuffled.
-    touched = events.select("id").where(F.col("id").isNotNull()).distinct()
-    catalog_ids = products.select("id").join(touched, "id", "left_semi").select(
+    catalog_ids = _catalog_hits(products.select("id"), events).select(
         "id", F.lit(True).alias("_in_catalog"))
     per_id = (
         events.join(catalog_ids, "id", "left")

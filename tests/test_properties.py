@@ -15,7 +15,8 @@ def _python_half_up(n, d, places):
 
 
 @settings(max_examples=25, deadline=None)
-@given(st.lists(st.tuples(st.integers(-10**15, 10**15), st.integers(1, 10**7)), min_size=1, max_size=40),
+@given(st.lists(st.tuples(st.integers(-10**15, 10**15),
+                          st.integers(-10**7, 10**7).filter(lambda d: d != 0)), min_size=1, max_size=40),
        st.integers(0, 3))
 def test_half_up_matches_decimal(spark, pairs, places):
     df = spark.createDataFrame(pairs, "n long, d long")

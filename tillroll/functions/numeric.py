@@ -33,13 +33,17 @@ def half_up_div_decimal(numerator, denominator, places: int = 2) -> Column:
     """``numerator / denominator`` rounded half away from zero, as a decimal.
 
     NULL when either side is NULL or the denominator is 0. The numerator may
-    carry up to six decimals; the denominator is a count or integer sum.
+    carry up to six decimals; the denominator is an integer (a count, an
+    integer sum, or a whole-number total of either sign).
     """
     n = F.col(numerator) if isinstance(numerator, str) else numerator
     d = F.col(denominator) if isinstance(denominator, str) else denominator
     unit = 10 ** _NUM_SCALE
-    n_int = (n.cast(f"decimal(38,{_NUM_SCALE})") * F.lit(unit)).cast("decimal(38,0)")
-    d_int = (d.cast("decimal(38,0)") * F.lit(unit)).cast("decimal(38,0)")
+    # The sign moves to the numerator so the division below always has a
+    # positive divisor.
+    d_sign = F.when(d < 0, F.lit(-1)).otherwise(F.lit(1))
+    n_int = (n.cast(f"decimal(38,{_NUM_SCALE})") * F.lit(unit) * d_sign).cast("decimal(38,0)")
+    d_int = (F.abs(d.cast("decimal(38,0)")) * F.lit(unit)).cast("decimal(38,0)")
     two_scale = F.lit(2 * 10 ** places).cast("decimal(38,0)")
     q = _floor_div(
         (two_scale * F.abs(n_int) + d_int).cast("decimal(38,0)"),

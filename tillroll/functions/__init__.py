@@ -5,10 +5,8 @@ from tillroll.functions.numeric import (
     half_up_div,
     half_up_div_decimal,
     percent_of,
-    round_half_up,
 )
 from tillroll.functions.predicates import (
     column_kind,
     is_missing,
-    null_safe_join_condition,
 )

@@ -59,16 +59,6 @@ def half_up_div(numerator, denominator, places: int = 2) -> Column:
     return half_up_div_decimal(numerator, denominator, places).cast("double")
 
 
-def round_half_up(value, places: int) -> Column:
-    """Round a decimal or double half away from zero.
-
-    Spark rounds a double through its shortest decimal text, so a value that
-    came out of a 2-place result (66.65) rounds as that decimal does.
-    """
-    v = F.col(value) if isinstance(value, str) else value
-    return F.round(v, places)
-
-
 def percent_of(part, whole) -> Column:
     """Unrounded ``100 * part / whole`` as a double; NULL when whole is 0."""
     p = F.col(part) if isinstance(part, str) else part

@@ -21,12 +21,6 @@ PURCHASE_FIELDS = [
 PURCHASES = T.StructType(PURCHASE_FIELDS)
 PURCHASE_COLUMNS = [f.name for f in PURCHASE_FIELDS]
 
-# Columns of a purchase as it comes from a spreadsheet or CSV upload.
-UPLOADED_PURCHASE_COLUMNS = [
-    "cust_id", "name", "age", "gender", "ts", "category",
-    "price", "quantity", "amount", "returned", "churn",
-]
-
 PRODUCTS = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("name", T.StringType()),

@@ -12,9 +12,3 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table lazily; column pruning and filters reach the scan."""
     return spark.read.parquet(table_path(base_dir, name))
-
-
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    """Write ``df`` as Parquet at ``path`` (a new folder by default)."""
-    df.write.mode(mode).parquet(path)
-    return path

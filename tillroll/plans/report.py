@@ -123,22 +123,29 @@ def sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_sales_report(spark, read_table(spark, base_dir, "purchases"))["cards"]
 
 
-def save_report_results(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Compute and save the eleven report results; rows written per result."""
+def _clean_once(spark: SparkSession, base_dir: str, folder: str) -> DataFrame:
+    """Clean the purchase table once into ``folder`` and read it back, so
+    the many results computed from it never re-scan the raw purchases."""
     from tillroll.operators.cleaning import clean_purchases
 
-    clean = clean_purchases(read_table(spark, base_dir, "purchases"))
-    root = f"{new_run_folder(spark, 'save_report_results')}/results"
-    return saved.save_results(spark, report_results(clean), root)
+    clean_purchases(read_table(spark, base_dir, "purchases")).write.parquet(f"{folder}/clean")
+    return spark.read.parquet(f"{folder}/clean")
 
 
-def report_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Report payload records (section, position, record_json)."""
-    from tillroll.operators.cleaning import clean_purchases
+def save_report_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compute and save the eleven report results; rows written per result."""
+    folder = new_run_folder(spark, "save_report_results")
+    clean = _clean_once(spark, base_dir, folder)
+    return saved.save_results(spark, report_results(clean), f"{folder}/results")
 
-    clean = clean_purchases(read_table(spark, base_dir, "purchases"))
-    return records_from_results(report_results(clean))
 
+def report_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Report payload records (section, position, record_json), written to
+    a run folder and returned read back."""
+    folder = new_run_folder(spark, "report_records")
+    clean = _clean_once(spark, base_dir, folder)
+    records_from_results(report_results(clean)).write.parquet(f"{folder}/records")
+    return spark.read.parquet(f"{folder}/records")
 
 def _kpi_sql() -> str:
     from tillroll.plans.categories import GENDER_RATIO_SQL, TOP_CATEGORIES_SQL

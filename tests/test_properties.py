@@ -57,3 +57,18 @@ def test_new_plus_recurring_is_total_and_top_plus_others(spark):
     reach = categories.category_reach_with_others(clean).agg(F.sum("customers")).first()[0]
     pairs = clean.select("category", "cust_id").distinct().count()
     assert reach == pairs
+
+
+def test_cohort_and_category_laws(spark):
+    clean = cleaning.clean_purchases(spark.read.parquet(f"{data_dir('odd')}/purchases.parquet"))
+    cohorts = customers.customer_yearly_cohorts(clean)
+    first_year = cohorts.where(F.col("cohort_year") == F.col("year")).select("cohort_year", "active_customers")
+    sizes = (clean.groupBy("cust_id").agg(F.min(F.year("ts")).alias("cohort_year"))
+             .groupBy("cohort_year").agg(F.count(F.lit(1)).alias("active_customers")))
+    _same(first_year, sizes)
+    by_cat = periods.sales_by_category_month(clean).groupBy("year", "month").agg(
+        F.sum("transactions").alias("transactions"), F.sum("sum_amount").alias("sum_amount"),
+        F.sum("sum_quantity").alias("sum_quantity"))
+    monthly = periods.sales_by_period(clean, "monthly").select(
+        "year", "month", "transactions", "sum_amount", "sum_quantity")
+    _same(by_cat, monthly)

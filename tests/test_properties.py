@@ -72,3 +72,20 @@ def test_cohort_and_category_laws(spark):
     monthly = periods.sales_by_period(clean, "monthly").select(
         "year", "month", "transactions", "sum_amount", "sum_quantity")
     _same(by_cat, monthly)
+
+
+def test_histogram_counts_add_up(spark):
+    base = data_dir("odd")
+    clean = cleaning.clean_purchases(spark.read.parquet(f"{base}/purchases.parquet"))
+    ages = distributions.range_histogram(clean, ["category"], "age", 10)
+    per_cat = ages.groupBy("category").agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("bins"))
+    want = clean.where(F.col("age").isNotNull()).groupBy("category").agg(F.count(F.lit(1)).alias("n"))
+    _same(per_cat.select("category", "n"), want)
+    assert per_cat.where(F.col("bins") != 10).count() == 0
+    traces = spark.read.parquet(f"{base}/traces.parquet")
+    hours = distributions.fixed_histogram(traces, ["category", "gender"], "purchase_start_time", 0, 23, 12)
+    got = hours.groupBy("category", "gender").agg(F.sum("count").alias("n"))
+    h = F.col("purchase_start_time")
+    want = traces.where(h.isNotNull()).groupBy("category", "gender").agg(
+        F.count_if(h.between(0, 23)).alias("n"))
+    _same(got, want)

@@ -77,3 +77,13 @@ def test_array_stats_in_order_asked(spark):
     assert all(r["min"] <= r["mean"] <= r["p95"] or r["p95"] < r["mean"] for r in out.collect())
     with pytest.raises(ValueError):
         array_stats(t, "altitude", ["mode"])
+
+
+def test_sample_written_as_csv(spark, tmp_path):
+    from tillroll.sources.csv_files import read_purchases_csv
+
+    folder = str(tmp_path / "sample")
+    sample = sampling.sample_purchases(spark, data_dir("odd"), n=50, seed=3, csv_folder=folder)
+    back = read_purchases_csv(spark, folder)
+    assert back.count() == 50
+    assert back.exceptAll(sample).count() == 0 and sample.exceptAll(back).count() == 0

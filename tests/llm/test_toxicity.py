@@ -31,8 +31,9 @@ def test_longer_texts_need_more():
 
 
 def test_stems_are_learned_from_labels(spark):
-    toxic = [(f"alpha beta{i} zorgling{i % 3} gamma" + (" Vexor" if i % 2 else ""), 1) for i in range(30)]
+    toxic = [(f"alpha beta{i} zorgling{i % 3} gamma" + (f" w{i} Vexor" if i % 2 else ""), 1) for i in range(30)]
     clean = [(f"alpha beta{i} gamma zone", 0) for i in range(60)] + [(None, 0), (None, 1), ("zorgling", None)]
+    toxic = [(f"{t} word{i} zorgling", x) for i, (t, x) in enumerate(toxic)] + [("gamma copied text of one zorgling", 1)] * 40
     sample = spark.createDataFrame(toxic + clean, "text string, toxic int")
     assert set(toxicity.learn_lexicon(sample)) == {"zorgling", "vexor"}
     assert toxicity.learn_lexicon(sample.where("toxic = 0")) == {}

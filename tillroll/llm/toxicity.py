@@ -85,6 +85,22 @@ def _count_stems(known: frozenset[str] | None):
     return count
 
 
+def _pair_stems(known: frozenset[str]):
+    """Each known stem with the words before it, once per partition."""
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[tuple[str, str]] = set()
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                words = folded(text).split()
+                for before, word in set(zip(["", *words], words)):
+                    seen.update((word[:n], before) for n in STEM_LENGTHS if n <= len(word) and word[:n] in known)
+        columns = [pa.array([x[i] for x in seen], pa.string()) for i in (0, 1)]
+        yield pa.RecordBatch.from_arrays(columns, ["stem", "before"])
+
+    return pair
+
+
 def _surprise(hits: int, total: int, others: int, all_others: int) -> float:
     """Log-likelihood ratio of a stem's share among toxic and clean documents."""
     share = (hits + others) / (total + all_others)
@@ -99,7 +115,9 @@ def learn_lexicon(
     ``labelled`` is a sample of bounded size; rows without a label are left
     out. A stem counts when at least ``min_docs`` toxic documents hold it,
     chance does not explain its share among them and no longer stem is as
-    common. The ``max_terms`` strongest are looked at, the strongest first;
+    common. Documents count only as often as the stem follows different words,
+    so copies of one toxic text do not turn its other words into terms. The
+    ``max_terms`` strongest are looked at, the strongest first;
     stems that begin or continue one already kept are left out. Without toxic
     documents the result is empty.
     """
@@ -118,13 +136,18 @@ def learn_lexicon(
     longer: Counter = Counter()
     for stem, n in hits.items():
         longer[stem[:-1]] = max(longer[stem[:-1]], n)
+    weights = {
+        stem: math.log((n + 0.5) / (toxic + 1)) - math.log((others.get(stem, 0) + 0.5) / (clean + 1))
+        for stem, n in hits.items() if longer[stem] < 0.9 * n
+    }
+    marked = frozenset(stem for stem, weight in weights.items() if weight >= 2)
+    pairs = sample.where("toxic = 1").select("text").mapInArrow(_pair_stems(marked), "stem string, before string")
+    settings = {r.stem: r["count"] for r in pairs.distinct().groupBy("stem").count().collect()} if marked else {}
     ranked = []
-    for stem, n in hits.items():
-        m = others.get(stem, 0)
-        weight = math.log((n + 0.5) / (toxic + 1)) - math.log((m + 0.5) / (clean + 1))
-        surprise = _surprise(n, toxic, m, clean)
-        if weight >= 2 and longer[stem] < 0.9 * n and surprise >= 2 * math.log(len(hits) + 1) + 6:
-            ranked.append((-surprise, stem, weight))
+    for stem in marked:
+        surprise = _surprise(min(hits[stem], settings[stem]), toxic, others.get(stem, 0), clean)
+        if surprise >= 2 * math.log(len(hits) + 1) + 6:
+            ranked.append((-surprise, stem, weights[stem]))
     lexicon: dict[str, float] = {}
     parts: set[str] = set()
     for _, stem, weight in sorted(ranked)[:max_terms]:

@@ -20,6 +20,7 @@ def test_differences_are_listed():
 
 @pytest.mark.parametrize("text", [
     None, "", "no notice", "A driving license is needed. Ask for permission.", "Licensed under the Apache License, Version 1.1.",
+    "This work is licensed under the GNU Lesser General Public License, version 2.",
     "the license of the poet " * 500,
 ])
 def test_other_texts(text):

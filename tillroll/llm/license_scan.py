@@ -37,6 +37,9 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
     ),
+    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.",),
+    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.",),
+    "AGPL-3.0": ("This work is licensed under the GNU Affero General Public License, version 3.",),
     "GPL-3.0-or-later": (
         "Licensed under the GNU General Public License, version 3 or later.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
@@ -53,6 +56,8 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     ),
     "CC-BY-4.0": ("This work is licensed under a Creative Commons Attribution 4.0 International License.",),
     "CC-BY-SA-4.0": ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",),
+    "CC-BY-NC-4.0": ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",),
+    "CC-BY-ND-4.0": ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",),
     "CC0-1.0": ("To the extent possible under law, the author has waived all copyright and related rights to this work.",),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
 }
@@ -61,6 +66,8 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
 CUE = re.compile(r"licen[sc]e|permission|copyright|public domain|redistribut|free software", re.I)
 SENTENCE_END = re.compile(r"(?<!\bv)[.!?:;](?=\s|$)|\n|$")
 TOKEN = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
+#: Words that tell licenses apart, besides their version numbers.
+DECISIVE = {"lesser", "affero", "sharealike", "noncommercial", "noderivatives", "later"}
 #: Cues this close belong to one block.
 CUE_GAP = 200
 FIELDS = ("start", "size", "license", "reduction", "differences")
@@ -119,17 +126,18 @@ def wording_differences(block: str, wording: str) -> tuple[float, list[str]]:
     return sum(steps[i][2] - steps[i][1] for i in equal) / len(ours), differences
 
 
-def find_notices(text: str | None, ranker: TemplateRanker, min_reduction: float = 0.3, min_agreement: float = 0.8, rivals: int = 3) -> list[tuple]:
+def find_notices(text: str | None, ranker: TemplateRanker, min_reduction: float = 0.3, min_agreement: float = 0.8, rivals: int = 4) -> list[tuple]:
     """Confirmed notices of one text as values of ``FIELDS``. Of the
     ``rivals`` best-ranked templates the one with the fewest differences wins;
-    a notice with another version number is not confirmed."""
+    a notice that differs in a version number or a decisive word is not
+    confirmed."""
     found = []
     for start, end in candidate_blocks(text or ""):
         block, best = text[start:end], None
         for reduction, name, wording in ranker.rank(block)[:rivals]:
             agreement, differences = wording_differences(block, wording)
-            versions = any(d[1:2].isdigit() for d in differences)
-            if reduction >= min_reduction and agreement >= min_agreement and not versions:
+            other = any(d[1:2].isdigit() or d[1:] in DECISIVE for d in differences)
+            if reduction >= min_reduction and agreement >= min_agreement and not other:
                 best = min(best or (len(differences) + 1,), (len(differences), -reduction, name, differences))
         if best:
             found.append((start, end - start, best[2], -best[1], best[3]))

@@ -54,10 +54,10 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
     ),
-    "CC-BY-4.0": ("This work is licensed under a Creative Commons Attribution 4.0 International License.",),
-    "CC-BY-SA-4.0": ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",),
-    "CC-BY-NC-4.0": ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",),
-    "CC-BY-ND-4.0": ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",),
+    "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License.",),
+    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",),
+    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",),
+    "CC-BY-ND-4.0": ("Licensed under CC BY-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",),
     "CC0-1.0": ("To the extent possible under law, the author has waived all copyright and related rights to this work.",),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
 }
@@ -67,7 +67,7 @@ CUE = re.compile(r"licen[sc]e|permission|copyright|public domain|redistribut|fre
 SENTENCE_END = re.compile(r"(?<!\bv)[.!?:;](?=\s|$)|\n|$")
 TOKEN = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 #: Words that tell licenses apart, besides their version numbers.
-DECISIVE = {"lesser", "affero", "sharealike", "noncommercial", "noderivatives", "later"}
+DECISIVE = {"lesser", "affero", "sharealike", "noncommercial", "noderivatives", "later", "sa", "nc", "nd"}
 #: Cues this close belong to one block.
 CUE_GAP = 200
 FIELDS = ("start", "size", "license", "reduction", "differences")
@@ -126,7 +126,7 @@ def wording_differences(block: str, wording: str) -> tuple[float, list[str]]:
     return sum(steps[i][2] - steps[i][1] for i in equal) / len(ours), differences
 
 
-def find_notices(text: str | None, ranker: TemplateRanker, min_reduction: float = 0.3, min_agreement: float = 0.8, rivals: int = 4) -> list[tuple]:
+def find_notices(text: str | None, ranker: TemplateRanker, min_reduction: float = 0.3, min_agreement: float = 0.8, rivals: int = 5) -> list[tuple]:
     """Confirmed notices of one text as values of ``FIELDS``. Of the
     ``rivals`` best-ranked templates the one with the fewest differences wins;
     a notice that differs in a version number or a decisive word is not

@@ -1,24 +1,12 @@
-"""Shared fixtures: a local Spark session and a DuckDB comparison helper.
-
-The folder holding sf0.001, sf0.01, sf0.1 and odd comes from the
-TEST_DATA_DIR environment variable.
-"""
+"""Shared fixture: a local Spark session."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-from rowcompare import assert_same_rows, oracle_rows
-
-__all__ = ["assert_same_rows", "oracle_rows", "data_dir"]
-
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
 
 @pytest.fixture(scope="session")
 def spark():

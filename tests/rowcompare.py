@@ -13,6 +13,11 @@ import duckdb
 TABLES = ("purchases", "purchase_uploads", "products", "product_changes", "traces")
 
 
+def data_dir(name: str) -> str:
+    """One of the table sets in the folder that TEST_DATA_DIR names."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def oracle_rows(base_dir: str, sql: str):
     con = duckdb.connect()
     for t in TABLES:

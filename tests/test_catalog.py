@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir
+from rowcompare import assert_same_rows, data_dir
 from tillroll.operators import catalog as ops
 from tillroll.plans import catalog
 

@@ -2,7 +2,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from rowcompare import data_dir
 from tillroll.operators import churn
 from tillroll.operators.cleaning import clean_purchases
 

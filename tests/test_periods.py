@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import assert_same_rows, data_dir
+from rowcompare import assert_same_rows, data_dir
 from tillroll.plans import periods
 
 CASES = [

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
+from rowcompare import data_dir
 from tillroll.plans import categories, cleaning, customers, periods, profiling, sampling, traces
 
 JOBS = [

@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from rowcompare import data_dir
 from tillroll.functions import half_up_div, half_up_div_decimal
 from tillroll.operators import categories, cleaning, customers, distributions, periods
 

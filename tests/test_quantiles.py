@@ -1,9 +1,8 @@
 import math
 
-import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from rowcompare import data_dir
 from tillroll.operators.quantiles import exact_percentiles
 
 PROBS = [0.0, 0.25, 0.5, 0.75, 0.95, 1.0]
@@ -12,16 +11,15 @@ PROBS = [0.0, 0.25, 0.5, 0.75, 0.95, 1.0]
 def _spark_percentile(df, groups, value):
     q = F.percentile(F.col(value).cast("double"), F.array(*[F.lit(p) for p in PROBS]))
     ok = F.col(value).isNotNull() & ~F.isnan(F.col(value).cast("double"))
-    return {tuple(r[:-2]): (r[-2], r[-1]) for r in
+    return {r[0]: (r[-2], r[-1]) for r in
             df.where(ok).groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), q.alias("q")).collect()}
 
 
-@pytest.mark.parametrize("accuracy", [20, 1000, 100_000])
-def test_matches_percentile_on_purchases(spark, accuracy):
+def test_matches_percentile_on_purchases(spark):
     df = spark.read.parquet(f"{data_dir('sf0.01')}/purchases.parquet")
     for value in ("amount", "purchase_id", "returned"):
-        got = {tuple(r[:-2]): (r.n, r.percentiles) for r in
-               exact_percentiles(df, ["category"], value, PROBS, accuracy).collect()}
+        got = {r[0]: (r.n, r.percentiles) for r in
+               exact_percentiles(df, ["category"], value, PROBS).collect()}
         want = _spark_percentile(df, ["category"], value)
         assert got.keys() == want.keys()
         for k, (n, qs) in want.items():
@@ -35,9 +33,15 @@ def test_ties_and_tiny_groups(spark):
     rows = [("a", float(i % 3)) for i in range(500)] + [("b", 7.0)] + \
            [(None, float(i)) for i in range(100)] + [("c", None), ("c", float("nan"))]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {(r.g,): (r.n, r.percentiles) for r in exact_percentiles(df, ["g"], "v", PROBS, 10).collect()}
+    got = {r.g: (r.n, r.percentiles) for r in exact_percentiles(df, ["g"], "v", PROBS).collect()}
     want = _spark_percentile(df, ["g"], "v")
-    assert set(got) == set(want) and ("c",) not in got
+    assert set(got) == set(want) and "c" not in got
     for k, (n, qs) in want.items():
         assert got[k][0] == n
         assert all(math.isclose(a, b, abs_tol=1e-12) for a, b in zip(got[k][1], qs))
+
+
+def test_values_are_scanned_once(spark):
+    df = spark.read.parquet(f"{data_dir('sf0.001')}/purchases.parquet")
+    plan = exact_percentiles(df, ["category"], "amount", PROBS)._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan and "purchases" not in plan  # later steps read the sorted counts

@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import data_dir
+from rowcompare import data_dir
 from tillroll import schemas
 from tillroll.sources import uploads
 

@@ -1,7 +1,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from rowcompare import data_dir
 from tillroll.operators.catalog import apply_product_changes
 from tillroll.operators.cleaning import clean_purchases
 from tillroll.operators.periods import sales_by_period

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir
+from rowcompare import assert_same_rows, data_dir
 from tillroll.plans import report, uploads
 from tillroll.sources import uploads as up
 
@@ -143,7 +143,7 @@ def test_upload_and_report(spark):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_sales_report_matches_sql(spark, folder):
-    from conftest import assert_same_rows
+    from rowcompare import assert_same_rows
 
     base = data_dir(folder)
     assert_same_rows(report.sales_report(spark, base), base, report.SALES_REPORT_SQL)

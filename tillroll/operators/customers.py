@@ -115,7 +115,7 @@ def with_revenue_share(summary: DataFrame, clean: DataFrame | None = None) -> Da
     total = source.agg(F.sum("_a").alias("_total"))
     return (
         summary.crossJoin(F.broadcast(total))
-        .withColumn("revenue_pct", half_up_div(F.col("sum_amount") * 100, F.col("_total")))
+        .withColumn("revenue_pct", half_up_div(F.col("sum_amount").cast("decimal(38,0)") * 100, F.col("_total")))
         .drop("_total")
     )
 
@@ -235,3 +235,14 @@ def customer_yearly_cohorts(clean: DataFrame) -> DataFrame:
         F.sum("transactions").alias("transactions"),
         F.sum("sum_amount").alias("sum_amount"),
     )
+
+
+def category_breadth(clean: DataFrame) -> DataFrame:
+    """Distinct non-NULL categories of each customer, and on every row how many
+    customers have more than one and their percentage of all customers."""
+    breadth = clean.groupBy("cust_id").agg(F.count_distinct("category").alias("categories"))
+    totals = breadth.agg(
+        F.count_if(F.col("categories") > 1).alias("multi_category_customers"),
+        F.try_divide(F.lit(100.0) * F.count_if(F.col("categories") > 1), F.count(F.lit(1))).alias("multi_category_pct"),
+    )
+    return breadth.crossJoin(F.broadcast(totals))

@@ -134,3 +134,12 @@ def fixed_histogram(values: DataFrame, groups, value: str, lo: float, hi: float,
         *[grid[g] for g in groups], grid["bin"], "bin_start", "bin_end",
         F.coalesce(binned["count"], F.lit(0)).cast("bigint").alias("count"),
     )
+
+
+def purchases_by_hour(clean: DataFrame) -> DataFrame:
+    """Clean rows per category and hour of the day, all 24 hours for each
+    category. The rows are counted first; the empty hours are added to the
+    counts, one row per category."""
+    hours = F.array(*[F.count_if(F.hour("ts") == h) for h in range(24)])
+    return clean.groupBy("category").agg(hours.alias("_hours")) \
+        .select("category", F.posexplode("_hours").alias("hour", "purchases"))

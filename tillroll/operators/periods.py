@@ -7,10 +7,11 @@ size of the purchase table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import half_up_div
+from tillroll.session import checkpoint_root
 
 GRAINS = {
     "daily": ("year", "month", "day"),
@@ -94,21 +95,20 @@ def comparable_periods(monthly: DataFrame) -> DataFrame:
     """Months of the latest year and the same month range one year earlier.
 
     ``monthly`` is the output of :func:`sales_by_period` at monthly grain
-    (one row per month, so tiny). The latest year and its first and last
-    month form a one-row frame that is broadcast to the month rows.
+    (one row per month, so tiny); the latest year and its first and last
+    month are found with windows over these rows.
     """
-    latest = monthly.agg(F.max("year").alias("_y"))
-    bounds = (
-        monthly.join(F.broadcast(latest), F.col("year") == F.col("_y"))
-        .groupBy("_y")
-        .agg(F.min("month").alias("_m1"), F.max("month").alias("_m2"))
+    months = Window.partitionBy(F.lit(0))
+    latest = F.when(F.col("year") == F.col("_y"), F.col("month"))
+    bounded = (
+        monthly.withColumn("_y", F.max("year").over(months))
+        .withColumn("_m1", F.min(latest).over(months)).withColumn("_m2", F.max(latest).over(months))
     )
     current = F.col("year") == F.col("_y")
     past = (F.col("year") == F.col("_y") - 1) & F.col("month").between(F.col("_m1"), F.col("_m2"))
     columns = [c for c in monthly.columns if c != "avg_quantity"]
     return (
-        monthly.crossJoin(F.broadcast(bounds))
-        .where(current | past)
+        bounded.where(current | past)
         .select(F.when(current, "current").otherwise("past").alias("side"), *columns)
     )
 
@@ -150,24 +150,18 @@ def growth_pct(current: Column, past: Column, exact: bool) -> Column:
 
 def sales_growth(totals: DataFrame) -> DataFrame:
     """One row per metric: current and past totals and their growth."""
-    current = totals.where(F.col("side") == "current")
-    past = totals.where(F.col("side") == "past")
-    cur_vals = current.select(
-        F.col("year"),
-        F.inline(F.array(*[
-            F.struct(F.lit(m).alias("metric"), F.col(m).cast("decimal(38,6)").alias("cur_exact"),
-                     F.col(m).cast("double").alias("current_value"))
-            for m in GROWTH_METRICS
-        ])),
-    )
-    past_vals = past.select(
-        F.inline(F.array(*[
-            F.struct(F.lit(m).alias("metric"), F.col(m).cast("decimal(38,6)").alias("past_exact"),
-                     F.col(m).cast("double").alias("past_value"))
-            for m in GROWTH_METRICS
-        ]))
-    )
-    joined = cur_vals.join(past_vals, "metric", "left")
+    of = lambda side, column: F.max(F.when(F.col("side") == side, F.col(column)))
+    sides = totals.agg(of("current", "year").alias("year"), *[
+        of(side, m).alias(f"{side}_{m}") for side in ("current", "past") for m in GROWTH_METRICS
+    ]).where(F.col("year").isNotNull())
+    joined = sides.select("year", F.inline(F.array(*[
+        F.struct(
+            F.lit(m).alias("metric"),
+            *[F.col(f"{side}_{m}").cast("decimal(38,6)").alias(f"{short}_exact") for side, short in (("current", "cur"), ("past", "past"))],
+            *[F.col(f"{side}_{m}").cast("double").alias(f"{side}_value") for side in ("current", "past")],
+        )
+        for m in GROWTH_METRICS
+    ])))
     exact = F.col("metric").isin(*_EXACT_METRICS)
     return joined.select(
         "year",
@@ -196,12 +190,13 @@ def category_growth(clean: DataFrame) -> DataFrame:
     """Income growth per category over the comparable current/past periods.
 
     The clean rows are first reduced to one row per (category, year, month),
-    so the bounds (latest year, its first and last month) and the two sums
-    per category are computed from that small table in a single scan.
+    which are checkpointed: the bounds (latest year, its first and last month)
+    and the two sums per category come from that small table.
     """
+    checkpoint_root(clean.sparkSession)
     cat_month = clean.groupBy(
         "category", F.year("ts").alias("year"), F.month("ts").alias("month")
-    ).agg(F.sum("amount").alias("amount"))
+    ).agg(F.sum("amount").alias("amount")).checkpoint()
     latest = cat_month.agg(F.max("year").alias("_y"))
     bounds = (
         cat_month.join(F.broadcast(latest), F.col("year") == F.col("_y"))
@@ -223,5 +218,5 @@ def category_growth(clean: DataFrame) -> DataFrame:
         "category",
         "current_amount",
         "past_amount",
-        growth_pct(F.col("current_amount"), F.col("past_amount"), True).alias("growth_pct"),
+        growth_pct(F.col("current_amount").cast("decimal(38,0)"), F.col("past_amount").cast("decimal(38,0)"), True).alias("growth_pct"),
     )

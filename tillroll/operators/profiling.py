@@ -46,11 +46,10 @@ def describe_columns(df: DataFrame, columns=None, approximate: bool = False) ->
     """Count, mean, sample stddev, quartiles, min and max of numeric columns.
 
     NULL and NaN are ignored. The columns are stacked into (column_name,
-    value) rows inside each task, and one grouped pass computes the moments
-    together with a percentile sketch; exact quartiles (interpolated at
-    (count - 1) x p) then come from :func:`exact_percentiles`, which never
-    holds a column's values in one task. ``approximate=True`` returns the
-    sketch's quartiles instead. Columns without values get a row of NULLs.
+    value) rows inside each task; moments and exact quartiles (interpolated at
+    (count - 1) x p) come from :func:`exact_percentiles`, which never holds a
+    column's values in one task. ``approximate=True`` takes the quartiles from
+    a sketch instead. Columns without values get a row of NULLs.
     """
     if columns is None:
         columns = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
@@ -58,18 +57,15 @@ def describe_columns(df: DataFrame, columns=None, approximate: bool = False) ->
         F.struct(F.lit(name).alias("column_name"), F.col(name).cast("double").alias("v"))
         for name in columns
     ])))
-    moments = [
-        F.avg("_v").alias("mean"), F.stddev_samp("_v").alias("stddev"),
-        F.min("_v").alias("min"), F.max("_v").alias("max"),
-    ]
     if approximate:
         clean = stacked.where(F.col("v").isNotNull() & ~F.isnan("v")).withColumn("_v", F.col("v"))
         stats = clean.groupBy("column_name").agg(
-            F.count(F.lit(1)).alias("n"), *moments,
+            F.count(F.lit(1)).alias("n"), F.avg("_v").alias("mean"), F.stddev_samp("_v").alias("stddev"),
+            F.min("_v").alias("min"), F.max("_v").alias("max"),
             F.percentile_approx("_v", [0.25, 0.5, 0.75], 10000).alias("percentiles"),
         )
     else:
-        stats = exact_percentiles(stacked, ["column_name"], "v", [0.25, 0.5, 0.75], extra_aggs=moments)
+        stats = exact_percentiles(stacked, ["column_name"], "v", [0.25, 0.5, 0.75])
     names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name string, _order int")
     return names.join(stats, "column_name", "left").select(
         "column_name",

@@ -1,112 +1,71 @@
-"""Exact percentiles without holding a group's values in one task.
+"""Exact percentiles and moments without holding a group's values in one task.
 
-Spark's ``percentile`` keeps every distinct value of a group in one
-aggregation buffer, which does not fit when a group holds billions of
-distinct values. Here each wanted order statistic is first bracketed with
-``percentile_approx`` (a mergeable sketch whose rank error is at most
-n / accuracy), then one more pass counts, per group and percentile, the
-values below the bracket and the histogram of values inside it. Only the
-narrow bracket (about 6 n / accuracy rows) is sorted to read off the exact
-order statistics, which are interpolated at (n - 1) x p as ``percentile``
-does. Groups smaller than four times the accuracy are sorted whole. If a
-bracket ever failed to contain its order statistic the job stops
-with an error instead of returning a wrong value.
+The values are counted per group first. The counts are range-partitioned and
+sorted by group and value, so a large group spreads over many partitions. A
+value's rank is the sum of the group's counts in earlier partitions plus the
+running count inside its own partition; the wanted ranks are then picked and
+interpolated. Groups of every size take this path.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import checkpoint_root
 
-def exact_percentiles(values: DataFrame, groups, value: str, probs, accuracy: int = 10_000,
-                      extra_aggs=()) -> DataFrame:
-    """Per group: ``n`` (non-NULL, non-NaN values), ``percentiles`` (array of
-    doubles in ``probs`` order) and any ``extra_aggs`` computed in the same
-    first pass over ``values`` (they may refer to the cleaned value as
-    ``_v``). Each bracket holds about 6 n / ``accuracy`` values, sorted in
-    one task per group and percentile; raise ``accuracy`` for groups of many
-    billions of values, at the price of a larger sketch.
+
+def exact_percentiles(values: DataFrame, groups, value: str, probs) -> DataFrame:
+    """Per group: ``n`` (non-NULL, non-NaN values), ``min``, ``max``, ``mean``,
+    ``stddev`` (of a sample) and ``percentiles`` (array of doubles in ``probs``
+    order, interpolated at position (n - 1) x p).
+
+    ``values`` is scanned once. The sorted counts are checkpointed, so every
+    later step, and a retried task, sees the same partitions.
     """
-    groups = list(groups)
-    probs = [float(p) for p in probs]
-    m = len(probs)
-    eps = 1.0 / accuracy
-    v = F.col(value).cast("double")
-    rows = values.withColumn("_v", v)
-    rows = rows.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    probes = [max(0.0, p - 3 * eps) for p in probs] + [min(1.0, p + 3 * eps) for p in probs]
-    sketch = rows.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("_v", probes, accuracy).alias("_b"),
-        *extra_aggs,
+    groups, probs = list(groups), [float(p) for p in probs]
+    spark = values.sparkSession
+    checkpoint_root(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    clean = values.withColumn("_v", F.col(value).cast("double")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    counts = (
+        clean.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
+        .repartitionByRange(parts, *groups, "_v").withColumn("_part", F.spark_partition_id()).checkpoint()
     )
-    # Groups under 4 x accuracy values are bracketed whole: they are small,
-    # and the sketch's slack of a couple of ranks would not fit a margin
-    # that is relative to n.
-    small = F.col("n") < 4 * accuracy
-    bounds = sketch.select(
-        *[F.col(g).alias(f"_g_{g}") for g in groups],
-        F.when(small, F.array(*([F.lit(float("-inf"))] * m + [F.lit(float("inf"))] * m)))
-        .otherwise(F.col("_b")).alias("_b"),
+    # One row per group and partition: where the partition's ranks begin.
+    sizes = counts.groupBy(*groups, "_part").agg(
+        F.sum("_c").alias("_size"), F.sum(F.col("_v") * F.col("_c")).alias("_sum"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
     )
-    cond = reduce(lambda a, b: a & b, [rows[g].eqNullSafe(bounds[f"_g_{g}"]) for g in groups])
-    joined = rows.join(bounds, cond)
-    # One row per (value, percentile) at or below the bracket's top: values
-    # below the bottom collapse to a NULL key (a count), the rest form the
-    # bracket's histogram. Partial aggregation runs before the shuffle.
-    tagged = joined.select(
-        *[F.col(f"_g_{g}").alias(g) for g in groups],
-        F.inline(F.array(*[
-            F.struct(
-                F.lit(i).alias("_i"),
-                F.when(F.col("_v") >= F.col("_b")[i], F.col("_v")).alias("_x"),
-                (F.col("_v") <= F.col("_b")[m + i]).alias("_keep"),
-            )
-            for i in range(m)
-        ])),
-    ).where(F.col("_keep"))
-    hist = tagged.groupBy(*groups, "_i", "_x").agg(F.count(F.lit(1)).alias("_c"))
-    below = hist.where(F.col("_x").isNull()).select(*groups, "_i", F.col("_c").alias("_below"))
-    band = hist.where(F.col("_x").isNotNull())
-    key = groups + ["_i"]
-    band = band.join(below, [band[k].eqNullSafe(below[k]) for k in key], "left").select(
-        *[band[k] for k in key], "_x", "_c", F.coalesce(F.col("_below"), F.lit(0)).alias("_below"))
-    cum = F.sum("_c").over(Window.partitionBy(*key).orderBy("_x").rowsBetween(Window.unboundedPreceding, 0))
-    band = band.withColumn("_cum", F.col("_below") + cum)
-    meta = sketch.select(*[F.col(g).alias(f"_m_{g}") for g in groups], "n")
-    probs_col = F.array(*[F.lit(p) for p in probs])
-    picked = band.join(meta, reduce(lambda a, b: a & b, [band[g].eqNullSafe(meta[f"_m_{g}"]) for g in groups]))
-    pos = (F.col("n") - 1) * F.element_at(probs_col, F.col("_i") + 1)
-    k0, k1 = F.floor(pos), F.ceil(pos)
-    stats = picked.groupBy(*groups, "_i", "n").agg(
-        F.min(F.when(F.col("_cum") >= k0 + 1, F.col("_x"))).alias("_lo"),
-        F.min(F.when(F.col("_cum") >= k1 + 1, F.col("_x"))).alias("_hi"),
-        F.first(pos).alias("_pos"),
-        F.min("_below").alias("_below"),
-        F.max("_cum").alias("_top"),
+    whole = Window.partitionBy(*groups)
+    earlier = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    places = sizes.select(
+        *[F.col(g).alias(f"_g_{g}") for g in groups], F.col("_part").alias("_g_part"),
+        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"), F.sum("_size").over(whole).alias("n"),
+        F.min("_min").over(whole).alias("min"), F.max("_max").over(whole).alias("max"),
+        (F.sum("_sum").over(whole) / F.sum("_size").over(whole)).alias("mean"),
     )
-    covered = (F.col("_below") <= F.floor("_pos")) & (F.col("_top") >= F.ceil("_pos") + 1)
-    checked = stats.withColumn(
-        "_value",
-        F.when(~covered, F.raise_error(F.format_string(
-            "percentile bracket missed its order statistic: n=%d p=%s below=%d top=%d",
-            F.col("n"), F.element_at(probs_col, F.col("_i") + 1).cast("string"),
-            F.col("_below"), F.col("_top"))))
-        .when(F.floor("_pos") == F.ceil("_pos"), F.col("_lo"))
-        .otherwise((F.ceil("_pos") - F.col("_pos")) * F.col("_lo")
-                   + (F.col("_pos") - F.floor("_pos")) * F.col("_hi")),
-    )
-    per_group = checked.groupBy(*groups).agg(
-        F.sort_array(F.collect_list(F.struct("_i", "_value"))).alias("_vals")
-    ).select(*[F.col(g).alias(f"_p_{g}") for g in groups],
-             F.transform("_vals", lambda s: s["_value"]).alias("percentiles"))
-    out = sketch.join(
-        per_group,
-        reduce(lambda a, b: a & b, [sketch[g].eqNullSafe(per_group[f"_p_{g}"]) for g in groups]),
-        "left",
+    running = F.sum("_c").over(Window.partitionBy(*groups, "_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0))
+    same = reduce(Column.__and__, [F.col(g).eqNullSafe(F.col(f"_g_{g}")) for g in groups], F.col("_part") == F.col("_g_part"))
+    ranked = counts.withColumn("_running", running).join(places, same).withColumn("_upto", F.col("_before") + F.col("_running"))
+
+    def at(rank: Column) -> Column:
+        """The value that holds the 0-based ``rank``."""
+        return F.max(F.when((F.col("_upto") > rank) & (F.col("_upto") - F.col("_c") <= rank), F.col("_v")))
+
+    picked = ranked.groupBy(*groups, "n", "min", "max", "mean").agg(
+        F.sum(F.col("_c") * F.pow(F.col("_v") - F.col("mean"), 2)).alias("_squares"),
+        *[at(edge((F.col("n") - 1) * F.lit(p))).alias(f"_{name}{i}") for i, p in enumerate(probs) for name, edge in (("low", F.floor), ("high", F.ceil))],
     )
-    return out.drop("_b", *[f"_p_{g}" for g in groups])
 
+    def between(i: int, p: float) -> Column:
+        position = (F.col("n") - 1) * F.lit(p)
+        low, high = F.col(f"_low{i}"), F.col(f"_high{i}")
+        mixed = (F.ceil(position) - position) * low + (position - F.floor(position)) * high
+        return F.when(low == high, low).otherwise(mixed)
+
+    return picked.select(
+        *groups, "n", "min", "max", "mean", F.when(F.col("n") > 1, F.sqrt(F.col("_squares") / (F.col("n") - 1))).alias("stddev"),
+        F.array(*[between(i, p) for i, p in enumerate(probs)]).alias("percentiles"),
+    )

@@ -78,12 +78,14 @@ def kpi_cards(totals: DataFrame, growth: DataFrame, segments: DataFrame,
 
 
 def _as_strings(df: DataFrame) -> Column:
-    """A JSON object of the row's values as strings, doubles to 1 place."""
+    """A JSON object of the row's values as strings, doubles to 1 place and
+    never in scientific notation (except beyond 36 digits)."""
     fields = []
     for f in df.schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            c = F.round(c, 1)
+            plain = F.round(c, 1).cast("decimal(38,1)").cast("string")
+            c = F.when(F.abs(c) < 1e36, plain).otherwise(c.cast("string"))
         fields.append(c.cast("string").alias(f.name))
     return F.to_json(F.struct(*fields))
 

@@ -49,14 +49,14 @@ def stratified_sample(df: DataFrame, customers_per_gender: int = 20,
     among their rows; returns those customers' rows with a picked id.
 
     The picked sets hold at most x rows per gender value and y per
-    category, so they are broadcast to the purchase rows: the purchase table
-    is filtered in place and never shuffled for the sample.
+    category. Adaptive execution broadcasts them when their measured size
+    allows it; the purchase table is then filtered in place.
     """
     customers = _pick_per_group(
         df.select("gender", "cust_id").distinct(), "gender", "cust_id", customers_per_gender, seed
     )
     theirs = df.join(
-        F.broadcast(customers),
+        customers,
         df["gender"].eqNullSafe(customers["gender"]) & (df["cust_id"] == customers["cust_id"]),
         "left_semi",
     )
@@ -65,7 +65,7 @@ def stratified_sample(df: DataFrame, customers_per_gender: int = 20,
         ids_per_category, seed + 1,
     )
     picked = theirs.join(
-        F.broadcast(ids),
+        ids,
         theirs["category"].eqNullSafe(ids["category"])
         & theirs["purchase_id"].eqNullSafe(ids["purchase_id"]),
         "left_semi",

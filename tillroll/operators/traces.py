@@ -86,17 +86,11 @@ def pooled_stats(traces: DataFrame, column: str) -> DataFrame:
     """n, min, max, mean, sample stdev and exact p25/p50/p75/p95 of the
     array elements pooled per category (NULL and NaN skipped, 0 kept).
 
-    The moments are computed in the same grouped pass as the percentile
-    sketch; the exact percentiles never gather a category's values in one
-    task (see :func:`tillroll.operators.quantiles.exact_percentiles`).
+    A category's values are never gathered in one task (see :func:`tillroll.operators.quantiles.exact_percentiles`).
     """
-    stats = exact_percentiles(
-        _pooled(traces, column), ["category"], "v", PERCENTILES,
-        extra_aggs=[F.min("_v").alias("min"), F.max("_v").alias("max"),
-                    F.avg("_v").alias("mean"), F.stddev_samp("_v").alias("stdev")],
-    )
+    stats = exact_percentiles(_pooled(traces, column), ["category"], "v", PERCENTILES)
     return stats.select(
-        "category", "n", "min", "max", "mean", "stdev",
+        "category", "n", "min", "max", "mean", F.col("stddev").alias("stdev"),
         *[F.col("percentiles")[i].alias(f"p{int(p * 100)}") for i, p in enumerate(PERCENTILES)],
     )
 
@@ -122,3 +116,21 @@ def array_stats(traces: DataFrame, column: str, stats=ARRAY_STATS) -> DataFrame:
     if unknown:
         raise ValueError(f"unknown statistics {unknown}; choose from {ARRAY_STATS}")
     return pooled_stats(traces, column).select("category", "n", *stats)
+
+
+POSITION_STATS = ("min", "p25", "mean", "p50", "p75", "p95", "max", "stdev")
+
+
+def position_stats(traces: DataFrame, stats=POSITION_STATS) -> DataFrame:
+    """Statistics of all longitudes and latitudes per activity category, in the
+    order asked. NULL and NaN readings are skipped; both arrays are read in one
+    scan."""
+    unknown = [s for s in stats if s not in POSITION_STATS]
+    if unknown:
+        raise ValueError(f"unknown statistics {unknown}; choose from {POSITION_STATS}")
+    readings = traces.select("category", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("coordinate"), F.col(c).alias("values")) for c in ("longitude", "latitude")
+    ]))).select("category", "coordinate", F.explode("values").alias("v"))
+    found = exact_percentiles(readings, ["category", "coordinate"], "v", PERCENTILES).withColumnRenamed("stddev", "stdev")
+    places = {f"p{int(p * 100)}": F.col("percentiles")[i] for i, p in enumerate(PERCENTILES)}
+    return found.select("category", "coordinate", "n", *[places.get(s, F.col(s)).alias(s) for s in stats])

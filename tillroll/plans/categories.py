@@ -220,3 +220,17 @@ SELECT g.category, g.gender, g.bin, g.bin * (23 / 12.0) AS bin_start,
        (g.bin + 1) * (23 / 12.0) AS bin_end, coalesce(c.n, 0) AS count
 FROM g LEFT JOIN c ON g.category IS NOT DISTINCT FROM c.category
   AND g.gender IS NOT DISTINCT FROM c.gender AND g.bin = c.bin"""
+
+
+def purchase_distribution_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchases in each hour of the day, per product category."""
+    return dist.purchases_by_hour(_clean(spark, base_dir))
+
+
+PURCHASE_DISTRIBUTION_BY_HOUR_SQL = f"""
+WITH {CLEAN_CTE},
+k AS (SELECT DISTINCT category FROM clean)
+SELECT k.category, CAST(h AS INTEGER) AS hour, count(c.ts) AS purchases
+FROM k CROSS JOIN range(24) r(h)
+LEFT JOIN clean c ON c.category IS NOT DISTINCT FROM k.category AND hour(c.ts) = h
+GROUP BY ALL"""

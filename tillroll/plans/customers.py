@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import customers as ops
 from tillroll.operators.cleaning import clean_purchases
 from tillroll.plans.sqltext import CLEAN_CTE, half_up
+from tillroll.session import checkpoint_root
 from tillroll.sources.tables import read_table
 
 
@@ -85,9 +86,11 @@ def top_customers(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
 
 
 def bottom_customers(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
-    """The ``n`` customers at the bottom of the transaction ranking."""
-    clean = _clean(spark, base_dir)
-    return ops.bottom_customers(ops.with_revenue_share(ops.customer_summary(clean), clean), n)
+    """The ``n`` customers at the bottom of the transaction ranking. The summary
+    is checkpointed, so spend and ranking totals do not scan the purchases again."""
+    checkpoint_root(spark)
+    summary = ops.customer_summary(_clean(spark, base_dir)).checkpoint()
+    return ops.bottom_customers(ops.with_revenue_share(summary), n)
 
 
 _RANKED_CTE = f"""{_SHARE_CTE},
@@ -194,3 +197,16 @@ first AS (SELECT cust_id, CAST(min(year(ts)) AS INT) AS cohort_year FROM clean G
 SELECT cohort_year, CAST(year(ts) AS INT) AS year, count(DISTINCT clean.cust_id) AS active_customers,
        count(*) AS transactions, CAST(sum(amount) AS BIGINT) AS sum_amount
 FROM clean JOIN first USING (cust_id) GROUP BY ALL"""
+
+
+def customer_category_breadth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many product categories each customer buys in."""
+    return ops.category_breadth(_clean(spark, base_dir))
+
+
+CUSTOMER_CATEGORY_BREADTH_SQL = f"""
+WITH {CLEAN_CTE},
+b AS (SELECT cust_id, count(DISTINCT category) AS categories FROM clean GROUP BY cust_id)
+SELECT cust_id, categories, count(*) FILTER (categories > 1) OVER () AS multi_category_customers,
+       100.0::DOUBLE * count(*) FILTER (categories > 1) OVER () / count(*) OVER () AS multi_category_pct
+FROM b"""

@@ -13,24 +13,28 @@ from tillroll.sources.tables import read_table
 
 def store_product_table(spark: SparkSession, base_dir: str, name: str | None = None) -> DataFrame:
     """Create a catalog table named ``name`` (a fresh name by default),
-    insert every product row and return the rows read back from it. The
-    table stays until :func:`tillroll.sources.catalog_tables.drop_table`."""
+    insert every product row and return the rows read back from it. A table
+    that exists already is returned as it is, so a repeated run inserts
+    nothing twice. The table stays until :func:`tillroll.sources.catalog_tables.drop_table`."""
     name = name or f"products_{uuid.uuid4().hex[:12]}"
-    tables.create_table(spark, name)
-    tables.insert_rows(read_table(spark, base_dir, "products").select(*PRODUCT_COLUMNS), name)
+    if not tables.table_exists(spark, name):
+        tables.create_table(spark, name)
+        tables.insert_rows(read_table(spark, base_dir, "products").select(*PRODUCT_COLUMNS), name)
     return spark.table(name)
 
 
 STORE_PRODUCT_TABLE_SQL = "SELECT * FROM products"
 
-# Sales per category and gender for the requested categories, the kind of
-# question analysts type in: filters, an IN list, grouping and ordering.
+# Demand and offer by price band: purchases and catalog products whose price
+# falls into the same band of ``width`` currency units.
 DEFAULT_QUERY = """
-SELECT category, gender, COUNT(*) AS purchases, SUM(amount) AS sum_amount
-FROM purchases
-WHERE quantity >= 0 AND category IN (SELECT category FROM purchases GROUP BY category HAVING COUNT(*) > :min_rows)
-GROUP BY category, gender
-ORDER BY purchases DESC, category, gender
+SELECT COALESCE(s.band, c.band) * :width AS price_from, COALESCE(s.purchases, 0) AS purchases,
+       s.sum_amount, COALESCE(c.products, 0) AS products
+FROM (SELECT CAST(FLOOR(price / CAST(:width AS DECIMAL(10,2))) AS BIGINT) AS band, COUNT(*) AS purchases, SUM(amount) AS sum_amount
+      FROM purchases WHERE price IS NOT NULL GROUP BY 1) s
+FULL JOIN (SELECT CAST(FLOOR(price / CAST(:width AS DECIMAL(10,2))) AS BIGINT) AS band, COUNT(*) AS products
+           FROM products WHERE price IS NOT NULL GROUP BY 1) c ON s.band = c.band
+ORDER BY price_from
 """
 
 
@@ -41,12 +45,14 @@ def run_sql_query(spark: SparkSession, base_dir: str, query: str = DEFAULT_QUERY
     for name in ("purchases", "products"):
         read_table(spark, base_dir, name).createOrReplaceTempView(name)
     if args is None and query is DEFAULT_QUERY:
-        args = {"min_rows": 10}
+        args = {"width": 100}
     return spark.sql(query, args=args)
 
 
 RUN_SQL_QUERY_SQL = """
-SELECT category, gender, COUNT(*) AS purchases, SUM(amount) AS sum_amount
-FROM purchases
-WHERE quantity >= 0 AND category IN (SELECT category FROM purchases GROUP BY category HAVING COUNT(*) > 10)
-GROUP BY category, gender"""
+WITH s AS (SELECT price // 100 - CASE WHEN price < 0 AND price % 100 <> 0 THEN 1 ELSE 0 END AS band,
+                  COUNT(*) AS purchases, SUM(amount) AS sum_amount
+           FROM purchases WHERE price IS NOT NULL GROUP BY 1),
+     c AS (SELECT CAST(FLOOR(price / 100) AS BIGINT) AS band, COUNT(*) AS products FROM products WHERE price IS NOT NULL GROUP BY 1)
+SELECT COALESCE(s.band, c.band) * 100 AS price_from, COALESCE(purchases, 0) AS purchases, sum_amount, COALESCE(products, 0) AS products
+FROM s FULL JOIN c ON s.band = c.band"""

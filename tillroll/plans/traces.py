@@ -111,3 +111,17 @@ def trace_altitude_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 TRACE_ALTITUDE_STATS_SQL = _pooled_sql("altitude")
+
+
+def trace_position_stats(spark: SparkSession, base_dir: str, stats=ops.POSITION_STATS) -> DataFrame:
+    """Longitude and latitude statistics pooled per activity category."""
+    return ops.position_stats(_traces(spark, base_dir), stats)
+
+
+TRACE_POSITION_STATS_SQL = """
+WITH v AS (SELECT category, 'longitude' AS coordinate, unnest(longitude) AS x FROM traces
+           UNION ALL SELECT category, 'latitude', unnest(latitude) FROM traces)
+SELECT category, coordinate, count(*) AS n, min(x) AS min, quantile_cont(x, 0.25) AS p25, avg(x) AS mean,
+       quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, quantile_cont(x, 0.95) AS p95, max(x) AS max,
+       stddev_samp(x) AS stdev
+FROM v WHERE x IS NOT NULL AND NOT isnan(x) GROUP BY ALL"""

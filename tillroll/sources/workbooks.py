@@ -10,6 +10,7 @@ booleans, sparse rows and cells.
 
 from __future__ import annotations
 
+import decimal
 import io
 import posixpath
 import re
@@ -41,7 +42,14 @@ def _column_index(ref: str) -> int:
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+    """Text of a string item: its own and that of its runs, no reading guides."""
+    return "".join(t.text or "" for t in node.findall(f"{_MAIN}t") + node.findall(f"{_MAIN}r/{_MAIN}t"))
+
+
+def _day_shift(z: zipfile.ZipFile) -> int:
+    """Days between 1900-based serials and those of the workbook (1904 or 1900)."""
+    properties = ET.fromstring(z.read("xl/workbook.xml")).find(f"{_MAIN}workbookPr")
+    return 1462 if properties is not None and properties.get("date1904") in ("1", "true") else 0
 
 
 def _first_sheet_path(z: zipfile.ZipFile) -> str:
@@ -56,9 +64,10 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
     raise ValueError("workbook has no first sheet")
 
 
-def _sheet_rows(content: bytes):
-    """(row number, {column index: cell text or None}) for every sheet row."""
-    z = zipfile.ZipFile(io.BytesIO(content))
+def _sheet_rows(z: zipfile.ZipFile):
+    """(row number, {column index: cell text or None}) for every sheet row. A
+    row without a number follows the one before it."""
+    row_no = 0
     shared = []
     if "xl/sharedStrings.xml" in z.namelist():
         shared = [_text(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iter(f"{_MAIN}si")]
@@ -78,7 +87,8 @@ def _sheet_rows(content: bytes):
                 else:
                     value = v.text if v is not None else None
                 cells[idx] = value
-            yield int(row.get("r")), cells
+            row_no = int(row.get("r") or row_no + 1)
+            yield row_no, cells
             row.clear()
 
 
@@ -86,25 +96,37 @@ def _decode(batches):
     for files in batches:
         for path, content in zip(files["path"], files["content"]):
             name = path.rsplit("/", 1)[-1]
+            try:
+                yield from _decode_file(name, bytes(content))
+            except (zipfile.BadZipFile, ET.ParseError, KeyError, ValueError, IndexError):
+                # One row without a header verdict stands for the damaged file.
+                yield pd.DataFrame([[name, None] + [None] * (len(_RAW_COLUMNS) - 2)], columns=_RAW_COLUMNS)
+
+
+def _decode_file(name: str, content: bytes):
+    z = zipfile.ZipFile(io.BytesIO(content))
+    shift, date = _day_shift(z), UPLOAD_HEADER.index("Date")
+    out = []
+    header_pos = None
+    for row_no, cells in _sheet_rows(z):
+        if header_pos is None:
+            names = {(v or "").strip(): i for i, v in cells.items()}
+            header_pos = [names.get(h) for h in UPLOAD_HEADER]
+            header_ok = all(p is not None for p in header_pos)
+            continue
+        values = [cells.get(p) if p is not None else None for p in header_pos]
+        values = [None if v == "" else v for v in values]
+        if shift and values[date] and re.fullmatch(r"[0-9]+([.][0-9]+)?", values[date]):
+            values[date] = str(decimal.Decimal(values[date]) + shift)
+        out.append([name, row_no] + values + [header_ok])
+        if len(out) >= _BATCH_ROWS:
+            yield pd.DataFrame(out, columns=_RAW_COLUMNS)
             out = []
-            header_pos = None
-            for row_no, cells in _sheet_rows(bytes(content)):
-                if header_pos is None:
-                    names = {(v or "").strip(): i for i, v in cells.items()}
-                    header_pos = [names.get(h) for h in UPLOAD_HEADER]
-                    header_ok = all(p is not None for p in header_pos)
-                    continue
-                values = [cells.get(p) if p is not None else None for p in header_pos]
-                values = [None if v == "" else v for v in values]
-                out.append([name, row_no] + values + [header_ok])
-                if len(out) >= _BATCH_ROWS:
-                    yield pd.DataFrame(out, columns=_RAW_COLUMNS)
-                    out = []
-            if out:
-                yield pd.DataFrame(out, columns=_RAW_COLUMNS)
-
-
-def read_workbook_cells(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
+    if out:
+        yield pd.DataFrame(out, columns=_RAW_COLUMNS)
+
+
+def read_workbook_cells(spark: SparkSession, path: str, glob: str = "*.{xlsx,xltx}") -> DataFrame:
     """Raw cell text of every data row of every workbook under ``path``."""
     ship_by_value(__name__)
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
@@ -119,7 +141,7 @@ def _serial_or_text(raw: Column) -> Column:
     return F.when(raw.rlike(r"^[0-9]+([.][0-9]+)?$"), serial).otherwise(_parse_timestamp(raw))
 
 
-def load_purchase_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> dict:
+def load_purchase_workbooks(spark: SparkSession, path: str, glob: str = "*.{xlsx,xltx}") -> dict:
     """Typed purchase rows and quarantined rows from a folder of workbooks.
 
     Returns ``{"parsed": every row with its reason, "rows": source_file +
@@ -132,7 +154,8 @@ def load_purchase_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx"
                 for c in ("cust_id", "age", "price", "quantity", "amount", "churn")}
     raw = raw.withColumns({f"f_{c}": e for c, e in integral.items()})
     typed = type_purchase_fields(raw, ts_parser=_serial_or_text, required=()).withColumn(
-        "reason", F.when(~F.col("header_ok"), F.lit("bad_header")).otherwise(F.col("reason"))
+        "reason", F.when(F.col("header_ok").isNull(), F.lit("damaged_file"))
+        .when(~F.col("header_ok"), F.lit("bad_header")).otherwise(F.col("reason"))
     )
     parsed = typed.select("source_file", "row_no", *UPLOAD_TARGETS, "reason")
     return {"parsed": parsed, "rows": workbook_rows(parsed), "quarantine": workbook_quarantine(parsed)}

@@ -20,5 +20,8 @@ def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame | Non
         df = reader.parquet(root)
         df.schema
         return df
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        # A folder without a single finished file counts as not written yet.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

@@ -24,7 +24,7 @@ from tillroll.sources.tables import read_table
 
 MAGIC = b"REPAIR01"
 HEADER = "<8s6q"
-SHARD_TOKENS = 2_000_000
+SHARD_TOKENS = 1_000_000
 #: Stands for a NULL document id in the files.
 NO_ID = -(1 << 63)
 
@@ -55,14 +55,18 @@ def replace_pairs(
         chosen = np.sort(kinds[np.argsort(-counts, kind="stable")[:per_round]])
         if not len(chosen):
             break
-        rule = np.searchsorted(chosen, pairs)
-        rule[rule == len(chosen)] = 0
-        marked = chosen[rule] == pairs
-        at = np.flatnonzero(marked)
+        # A small table of hashes rules out most pairs before the exact search.
+        short = lambda x: x * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)
+        listed = np.zeros(1 << 18, bool)
+        listed[short(chosen)] = True
+        at = np.flatnonzero(listed[short(pairs)])
+        rule = np.minimum(np.searchsorted(chosen, pairs[at]), len(chosen) - 1)
+        exact = chosen[rule] == pairs[at]
+        at, rule = at[exact], rule[exact]
         run_start = np.concatenate([[True], np.diff(at) > 1])
         offset = at - at[run_start][np.cumsum(run_start) - 1]
-        at = at[offset % 2 == 0]
-        symbols[at] = np.uint64(first + sum(map(len, rules))) + rule[at].astype(np.uint64)
+        at, rule = at[offset % 2 == 0], rule[offset % 2 == 0]
+        symbols[at] = np.uint64(first + sum(map(len, rules))) + rule.astype(np.uint64)
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
         ends = np.concatenate([[0], np.cumsum(keep)])[ends]

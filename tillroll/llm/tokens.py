@@ -21,7 +21,8 @@ UNUSUAL = re.compile("[^\t\n\r -~À-ÖØ-öø-įı-ſ]")
 #: Byte-level vocabularies write printable bytes as themselves and the others as the letters from U+0100 on.
 _printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _printable)}
-MAX_CACHED = 1_500_000
+#: Words and pieces kept by one process, about 200 bytes each.
+MAX_WORDS, MAX_PIECES = 300_000, 1_000_000
 BATCH_BYTES = 1 << 21
 
 
@@ -54,6 +55,8 @@ class WordEncoder:
 
     def _word(self, word: str) -> bytes:
         found = PIECE.findall(word)
+        if len(self.pieces) > MAX_PIECES:
+            self.pieces.clear()
         for piece in found:
             if piece not in self.pieces:
                 self.pieces[piece] = self._piece(piece)
@@ -65,14 +68,13 @@ class WordEncoder:
         joined = b"\n".join(buffers)
         starts, ends, hashes = word_hashes(np.frombuffer(joined, np.uint8))
         distinct, first, place = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.words) + len(distinct) > MAX_CACHED:
-            self.words.clear()
-            self.pieces.clear()
         ids = [self.words.get(h) for h in distinct.tolist()]
         for i, known in enumerate(ids):
             if known is None:
                 at = first[i]
-                ids[i] = self.words[int(distinct[i])] = self._word(joined[starts[at]:ends[at]].decode())
+                ids[i] = self._word(joined[starts[at]:ends[at]].decode())
+                if len(self.words) < MAX_WORDS:
+                    self.words[int(distinct[i])] = ids[i]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         begin = (np.cumsum(sizes) - sizes)[place]
         sizes = sizes[place]

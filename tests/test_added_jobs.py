@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from rowcompare import assert_same_rows, data_dir
 
+from tillroll.plans.uploads import report_from_folder
 from tillroll.operators import customers as customer_ops
 from tillroll.operators import report, traces as trace_ops
 from tillroll.plans import categories, customers, periods, traces
@@ -88,3 +89,19 @@ def test_workbooks_as_spreadsheet_programs_write_them(spark, tmp_path):
     rows = {r.source_file: r for r in found["rows"].withColumn("day", F.to_date("ts")).collect()}
     assert {k: (r.name, str(r.day)) for k, r in rows.items()} == {"a.xlsx": ("東京", "2014-12-27"), "b.xltx": ("東京", "2018-12-28")}
     assert [(r.source_file, r.reason) for r in found["quarantine"].collect()] == [("c.xlsx", "damaged_file")]
+
+
+def test_report_from_a_folder_of_uploads(spark, tmp_path):
+    # Made-up uploads: two good rows, a bad line, a damaged workbook and a file of another type.
+    header = "Cust_ID,Name,Age,Gender,Date,Category,Price,Quantity,Purch_Amt,Returns,Churn"
+    (tmp_path / "a.csv").write_text(f"{header}\n1,Ann,30,Female,2023-05-01 10:00:00,Books,5,2,10,0,0\nx,y\n")
+    (tmp_path / "b.xltx").write_bytes(_workbook(0))
+    (tmp_path / "c.xlsx").write_bytes(b"not a workbook")
+    (tmp_path / "d.pdf").write_bytes(b"%PDF")
+    found = report_from_folder(spark, str(tmp_path))
+    cards = {r.kpi: r.value for r in found["cards"].collect()}
+    assert (cards["total_clients"], cards["transactions"], cards["income"]) == (2, 1, 10)
+    assert [tuple(r) for r in found["rejected"].collect()] == [("d.pdf", "unsupported_type")]
+    assert [(r.file_name, r.line_no, r.reason) for r in found["lines"].collect()] == [("a.csv", 3, "field_count")]
+    assert [(r.source_file, r.reason) for r in found["rows"].collect()] == [("c.xlsx", "damaged_file")]
+    assert {(r.file_name, r.num_rows, r.num_columns) for r in found["metadata"].collect()} == {("a.csv", 2, 11), ("b.xltx", 1, 11)}

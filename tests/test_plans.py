@@ -3,7 +3,8 @@
 import pytest
 
 from rowcompare import data_dir
-from tillroll.plans import categories, cleaning, customers, periods, profiling, sampling, traces
+from tillroll.operators.cleaning import clean_purchases
+from tillroll.plans import categories, cleaning, customers, periods, profiling, report, sampling, traces
 
 JOBS = [
     (periods, "monthly_sales"), (periods, "daily_sales"), (periods, "sales_growth"),
@@ -38,3 +39,11 @@ def test_top_customers_is_a_top_k(spark):
     plan = _plan(customers.top_customers(spark, data_dir("sf0.001")))
     assert "TakeOrderedAndProject" in plan
     assert "Exchange rangepartitioning" not in plan
+
+
+def test_report_results_scan_only_the_reduced_tables(spark, tmp_path):
+    clean = clean_purchases(spark.read.parquet(f"{data_dir('sf0.001')}/purchases.parquet"))
+    inputs = report.report_inputs(clean)
+    assert sum(_plan(df).count("Location:") for df in inputs.values()) == 3
+    for name, df in report.report_results(report.stored_inputs(inputs, str(tmp_path / "inputs"))).items():
+        assert "purchases.parquet" not in _plan(df), name

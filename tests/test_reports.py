@@ -17,6 +17,7 @@ CASES = [
     (customers, "qualified_share", customers.QUALIFIED_SHARE_SQL),
     (customers, "single_purchase_flag", customers.SINGLE_PURCHASE_FLAG_SQL),
     (customers, "customer_yearly_cohorts", customers.CUSTOMER_YEARLY_COHORTS_SQL),
+    (customers, "build_customer_table", customers.BUILD_CUSTOMER_TABLE_SQL),
     (categories, "top_categories", categories.TOP_CATEGORIES_SQL),
     (categories, "category_gender_counts", categories.CATEGORY_GENDER_COUNTS_SQL),
     (categories, "category_gender_pivot", categories.CATEGORY_GENDER_PIVOT_SQL),

@@ -154,7 +154,7 @@ def test_saved_results_round_trip(spark, tmp_path):
     from tillroll.sources import results as saved
 
     clean = clean_purchases(spark.read.parquet(f"{data_dir('odd')}/purchases.parquet"))
-    computed = report.report_results(clean)
+    computed = report.report_results(report.report_inputs(clean))
     root = str(tmp_path / "results")
     written = {r.result: r.rows_written for r in saved.save_results(spark, computed, root).collect()}
     for name, schema in report.RESULT_SCHEMAS.items():

@@ -19,7 +19,11 @@ def _rank_order(measure: str):
 
 def top_categories(clean: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` categories with the most rows, with total and unrounded share."""
-    counts = clean.groupBy("category").agg(F.count(F.lit(1)).alias("transactions"))
+    return rank_categories(clean.groupBy("category").agg(F.count(F.lit(1)).alias("transactions")), n)
+
+
+def rank_categories(counts: DataFrame, n: int = 5) -> DataFrame:
+    """:func:`top_categories` from one row of ``transactions`` per category."""
     total = counts.agg(F.coalesce(F.sum("transactions"), F.lit(0)).cast("bigint").alias("total"))
     order = _rank_order("transactions")
     top = counts.orderBy(*order).limit(n)
@@ -52,10 +56,20 @@ def category_gender_pivot(clean: DataFrame) -> DataFrame:
     A conditional aggregation gives the pivot in one pass with declared
     columns, so other gender spellings are left out and absent ones are 0.
     """
-    counts = clean.groupBy("category").agg(
+    return _gender_pivot(clean.groupBy("category").agg(
         F.count_if(F.col("gender") == "Female").alias("female"),
         F.count_if(F.col("gender") == "Male").alias("male"),
-    ).withColumn("total", F.col("female") + F.col("male"))
+    ))
+
+
+def pivot_gender_counts(counts: DataFrame) -> DataFrame:
+    """:func:`category_gender_pivot` from the rows of :func:`category_gender_counts`."""
+    of = lambda gender: F.sum(F.when(F.col("gender") == gender, F.col("purchases")).otherwise(0))
+    return _gender_pivot(counts.groupBy("category").agg(of("Female").alias("female"), of("Male").alias("male")))
+
+
+def _gender_pivot(counts: DataFrame) -> DataFrame:
+    counts = counts.withColumn("total", F.col("female") + F.col("male"))
     grand = counts.agg(F.sum("total").alias("_grand"))
     return _pivot_shares(counts.crossJoin(F.broadcast(grand)), "_grand")
 

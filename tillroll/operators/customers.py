@@ -246,3 +246,33 @@ def category_breadth(clean: DataFrame) -> DataFrame:
         F.try_divide(F.lit(100.0) * F.count_if(F.col("categories") > 1), F.count(F.lit(1))).alias("multi_category_pct"),
     )
     return breadth.crossJoin(F.broadcast(totals))
+
+
+def customer_table(purchases: DataFrame) -> DataFrame:
+    """One row per customer with conflicting names, ages and genders settled.
+
+    The most frequent trimmed name wins (the smallest on a tie), the more
+    frequent gender, and the age of the latest purchase that has one. Rows are
+    reduced per stored name, then per trimmed name, then per customer, so each
+    step merges a busy customer's rows before they are shuffled.
+    """
+    gender = F.lower(F.trim("gender"))
+    aged = F.when(F.col("age").isNotNull(), F.struct("ts", "age"))
+    stored = purchases.groupBy("cust_id", "name").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+        F.max(aged).alias("aged"), F.count_if(F.col("churn") == 1).alias("churns"),
+        F.count_if(gender == "female").alias("female"), F.count_if(gender == "male").alias("male"),
+    )
+    merged = [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.max("aged").alias("aged"),
+              *[F.sum(c).alias(c) for c in ("churns", "female", "male")]]
+    trimmed = stored.groupBy("cust_id", F.nullif(F.trim("name"), F.lit("")).alias("name")).agg(
+        F.sum("rows").alias("rows"), F.count(stored["name"]).alias("name_spellings"), *merged)
+    best_name = F.min(F.when(F.col("name").isNotNull(), F.struct((-F.col("rows")).alias("rank"), "name")))
+    settled = trimmed.groupBy("cust_id").agg(
+        best_name.alias("best"), F.sum("name_spellings").alias("name_spellings"), *merged)
+    return settled.select(
+        "cust_id", F.col("best.name").alias("name"),
+        F.when(F.col("female") > F.col("male"), "Female").when(F.col("male") > F.col("female"), "Male").otherwise("unknown").alias("gender"),
+        F.col("aged.age").alias("age"), (F.col("churns") > 0).cast("int").alias("churned"),
+        "first_ts", "last_ts", "name_spellings",
+    )

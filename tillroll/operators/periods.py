@@ -42,15 +42,9 @@ def _period_start(keys) -> Column:
     return F.make_date(F.col("year"), month, day)
 
 
-def sales_by_period(clean: DataFrame, grain: str = "monthly", ts: str = "ts") -> DataFrame:
-    """Nine sales measures per calendar period of clean purchase rows.
-
-    Counts and sums are exact (``sum_cust_id`` as decimal(38,0) so it cannot
-    overflow); averages are rounded half-up to 2 places from those sums.
-    Periods without rows have no row.
-    """
-    keys = _grain_keys(grain)
-    grouped = clean.groupBy(*[_PART[k](F.col(ts)).alias(k) for k in keys]).agg(
+def _sums(clean: DataFrame, keys, ts: str) -> DataFrame:
+    """Exact counts and sums of clean purchase rows per calendar period."""
+    return clean.groupBy(*[_PART[k](F.col(ts)).alias(k) for k in keys]).agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum(F.col("cust_id").cast("decimal(38,0)")).alias("sum_cust_id"),
         F.sum("amount").alias("sum_amount"),
@@ -64,7 +58,10 @@ def sales_by_period(clean: DataFrame, grain: str = "monthly", ts: str = "ts") ->
         F.sum("returned").alias("sum_returned"),
         F.sum("churn").alias("sum_churn"),
     )
-    return grouped.select(
+
+
+def _measures(sums: DataFrame, keys) -> DataFrame:
+    return sums.select(
         *keys,
         _period_start(keys).alias("period_start"),
         "transactions",
@@ -80,6 +77,29 @@ def sales_by_period(clean: DataFrame, grain: str = "monthly", ts: str = "ts") ->
     )
 
 
+def sales_by_period(clean: DataFrame, grain: str = "monthly", ts: str = "ts") -> DataFrame:
+    """Nine sales measures per calendar period of clean purchase rows.
+
+    Counts and sums are exact (``sum_cust_id`` as decimal(38,0) so it cannot
+    overflow); averages are rounded half-up to 2 places from those sums.
+    Periods without rows have no row.
+    """
+    keys = _grain_keys(grain)
+    return _measures(_sums(clean, keys, ts), keys)
+
+
+def daily_sums(clean: DataFrame, ts: str = "ts") -> DataFrame:
+    """Counts and sums per day, from which :func:`roll_up` makes every grain."""
+    return _sums(clean, GRAINS["daily"], ts)
+
+
+def roll_up(daily: DataFrame, grain: str = "monthly") -> DataFrame:
+    """:func:`sales_by_period` from the rows of :func:`daily_sums`."""
+    keys = _grain_keys(grain)
+    totals = [F.sum(c).alias(c) for c in daily.columns if c not in _PART]
+    return _measures(daily.groupBy(*keys).agg(*totals), keys)
+
+
 def period_series(clean: DataFrame, grain: str = "monthly", measures=("sum_amount",)) -> DataFrame:
     """Chart series: a label such as ``2021-Mar-01``, the period start and the
     chosen measures of :func:`sales_by_period` (income by default)."""

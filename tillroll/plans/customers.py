@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import customers as ops
 from tillroll.operators.cleaning import clean_purchases
 from tillroll.plans.sqltext import CLEAN_CTE, half_up
-from tillroll.session import checkpoint_root
+from tillroll.session import checkpoint_root, new_run_folder
 from tillroll.sources.tables import read_table
 
 
@@ -210,3 +210,33 @@ b AS (SELECT cust_id, count(DISTINCT category) AS categories FROM clean GROUP BY
 SELECT cust_id, categories, count(*) FILTER (categories > 1) OVER () AS multi_category_customers,
        100.0::DOUBLE * count(*) FILTER (categories > 1) OVER () / count(*) OVER () AS multi_category_pct
 FROM b"""
+
+
+def build_customer_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the table of customers that the flat purchases lack and return
+    it read back."""
+    folder = f"{new_run_folder(spark, 'customer_table')}/customers"
+    ops.customer_table(read_table(spark, base_dir, "purchases")).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+BUILD_CUSTOMER_TABLE_SQL = """
+WITH names AS (
+  SELECT cust_id, trim(name, ' ') AS name, count(*) AS n FROM purchases WHERE trim(name, ' ') <> '' GROUP BY ALL
+),
+best AS (
+  SELECT cust_id, name FROM names QUALIFY row_number() OVER (PARTITION BY cust_id ORDER BY n DESC, name) = 1
+),
+facts AS (
+  SELECT cust_id,
+         count(*) FILTER (WHERE lower(trim(gender, ' ')) = 'female') AS f,
+         count(*) FILTER (WHERE lower(trim(gender, ' ')) = 'male') AS m,
+         (list(age ORDER BY ts DESC NULLS LAST, age DESC) FILTER (WHERE age IS NOT NULL))[1] AS age,
+         CAST(count(*) FILTER (WHERE churn = 1) > 0 AS INT) AS churned,
+         min(ts) AS first_ts, max(ts) AS last_ts, count(DISTINCT name) AS name_spellings
+  FROM purchases GROUP BY cust_id
+)
+SELECT facts.cust_id, best.name,
+       CASE WHEN f > m THEN 'Female' WHEN m > f THEN 'Male' ELSE 'unknown' END AS gender,
+       age, churned, first_ts, last_ts, name_spellings
+FROM facts LEFT JOIN best ON facts.cust_id IS NOT DISTINCT FROM best.cust_id"""

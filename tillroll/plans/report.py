@@ -4,6 +4,8 @@ replay from the folders returns exactly the same cards."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tillroll.operators import categories as cat
 from tillroll.operators import customers as cust
 from tillroll.operators import periods as per
 from tillroll.operators import report as rep
+from tillroll.operators.cleaning import clean_purchases
 from tillroll.plans.cleaning import run_prepare_purchases
 from tillroll.session import new_run_folder
 from tillroll.sources import results as saved
@@ -55,23 +58,44 @@ REPORT_RESULTS = tuple(RESULT_SCHEMAS)
 RECORDS_SCHEMA = "section string, position bigint, record_json string"
 
 
-def report_results(clean: DataFrame, top_n: int = 5) -> dict:
-    """Every named report result as a lazy DataFrame over the clean rows."""
-    monthly = per.sales_by_period(clean, "monthly")
-    comparable = per.comparable_periods(monthly)
-    totals = per.period_totals(comparable)
-    summary = cust.with_revenue_share(cust.customer_summary(clean), clean)
-    pivot = cat.category_gender_pivot(clean)
+def report_inputs(clean: DataFrame) -> dict:
+    """The three reduced tables that every report result is made from: sums
+    per day, one row per customer, and rows per category and gender."""
+    return {
+        "daily_sums": per.daily_sums(clean),
+        "customers": cust.customer_summary(clean),
+        "category_genders": cat.category_gender_counts(clean),
+    }
+
+
+def stored_inputs(inputs: dict, folder: str) -> dict:
+    """Write each table under ``folder`` and return them read back, so the
+    purchase rows are scanned once for each and not for each result."""
+    def store(name: str) -> DataFrame:
+        inputs[name].write.parquet(f"{folder}/{name}")
+        return inputs[name].sparkSession.read.parquet(f"{folder}/{name}")
+
+    with ThreadPoolExecutor(max_workers=len(inputs)) as pool:
+        return dict(zip(inputs, pool.map(store, inputs)))
+
+
+def report_results(inputs: dict, top_n: int = 5) -> dict:
+    """Every named report result as a lazy DataFrame over ``report_inputs``."""
+    daily, customers, genders = inputs["daily_sums"], inputs["customers"], inputs["category_genders"]
+    monthly = per.roll_up(daily, "monthly")
+    totals = per.period_totals(per.comparable_periods(monthly))
+    shares = cust.with_revenue_share(customers)
+    pivot = cat.pivot_gender_counts(genders)
     return {
-        "daily_sales": per.sales_by_period(clean, "daily"),
+        "daily_sales": per.roll_up(daily, "daily"),
         "monthly_sales": monthly,
-        "yearly_sales": per.sales_by_period(clean, "yearly"),
+        "yearly_sales": per.roll_up(daily, "yearly"),
         "period_totals": totals,
         "sales_growth": per.sales_growth(totals),
-        "customer_segments": cust.customer_segments(cust.customer_summary(clean)),
-        "top_categories": cat.top_categories(clean, top_n),
-        "top_customers": cust.top_customers(summary, top_n),
-        "bottom_customers": cust.bottom_customers(summary, top_n),
+        "customer_segments": cust.customer_segments(customers),
+        "top_categories": cat.rank_categories(genders.groupBy("category").agg(F.sum("purchases").alias("transactions")), top_n),
+        "top_customers": cust.top_customers(shares, top_n),
+        "bottom_customers": cust.bottom_customers(shares, top_n),
         "category_gender_pivot": pivot,
         "gender_ratio": cat.gender_ratio(pivot),
     }
@@ -105,12 +129,12 @@ def run_sales_report(spark: SparkSession, purchases: DataFrame, folder: str | No
                      top_n: int = 5) -> dict:
     """Clean, save every result and the report records, return the cards.
 
-    The clean rows are written once (and read back) so all results share
-    one materialised input; each result goes to ``<folder>/results/<name>``.
+    The clean rows are written once and reduced to three small stored tables,
+    which all results share; each result goes to ``<folder>/results/<name>``.
     """
     folder = folder or new_run_folder(spark, "sales_report")
     prepared = run_prepare_purchases(spark, purchases, f"{folder}/prepare")
-    results = report_results(prepared["clean"], top_n)
+    results = report_results(stored_inputs(report_inputs(prepared["clean"]), f"{folder}/inputs"), top_n)
     root = f"{folder}/results"
     written = saved.save_results(spark, results, root)
     saved.save_result(records_from_results(load_report_results(spark, root)), f"{folder}/records")
@@ -123,30 +147,24 @@ def sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_sales_report(spark, read_table(spark, base_dir, "purchases"))["cards"]
 
 
-def _clean_once(spark: SparkSession, base_dir: str, folder: str) -> DataFrame:
-    """Clean the purchase table once into ``folder`` and read it back, so
-    the many results computed from it never re-scan the raw purchases."""
-    from tillroll.operators.cleaning import clean_purchases
-
-    clean_purchases(read_table(spark, base_dir, "purchases")).write.parquet(f"{folder}/clean")
-    return spark.read.parquet(f"{folder}/clean")
-
-
 def save_report_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Compute and save the eleven report results; rows written per result."""
     folder = new_run_folder(spark, "save_report_results")
-    clean = _clean_once(spark, base_dir, folder)
-    return saved.save_results(spark, report_results(clean), f"{folder}/results")
+    inputs = report_inputs(clean_purchases(read_table(spark, base_dir, "purchases")))
+    return saved.save_results(spark, report_results(stored_inputs(inputs, f"{folder}/inputs")), f"{folder}/results")
 
 
 def report_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report payload records (section, position, record_json), written to
     a run folder and returned read back."""
     folder = new_run_folder(spark, "report_records")
-    clean = _clean_once(spark, base_dir, folder)
-    records_from_results(report_results(clean)).write.parquet(f"{folder}/records")
+    inputs = report_inputs(clean_purchases(read_table(spark, base_dir, "purchases")))
+    # No record needs the counts by category and gender, so they stay a plan.
+    used = {name: inputs[name] for name in ("daily_sums", "customers")}
+    records_from_results(report_results(inputs | stored_inputs(used, f"{folder}/inputs"))).write.parquet(f"{folder}/records")
     return spark.read.parquet(f"{folder}/records")
 
+
 def _kpi_sql() -> str:
     from tillroll.plans.categories import GENDER_RATIO_SQL, TOP_CATEGORIES_SQL
     from tillroll.plans.customers import CUSTOMER_SEGMENTS_SQL

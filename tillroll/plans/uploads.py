@@ -4,6 +4,7 @@ purchases as CSV, and run the full report on uploaded files."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.plans.report import run_sales_report
 from tillroll.session import new_run_folder
@@ -83,3 +84,34 @@ def load_workbooks_to_table(spark: SparkSession, path: str, folder: str | None =
     workbooks.workbook_rows(parsed).write.parquet(f"{folder}/rows")
     workbooks.workbook_quarantine(parsed).write.parquet(f"{folder}/quarantine")
     return {name: spark.read.parquet(f"{folder}/{name}") for name in ("rows", "quarantine")}
+
+
+def workbook_metadata(books: dict) -> DataFrame:
+    """Data rows per workbook and the columns read from it."""
+    names = F.array(*[F.lit(name) for name in up.UPLOAD_HEADER])
+    rows = books["rows"].select("source_file").union(books["quarantine"].where("row_no is not null").select("source_file"))
+    return rows.groupBy(F.col("source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("num_rows")) \
+        .select("file_name", "num_rows", F.size(names).alias("num_columns"), names.alias("column_names"))
+
+
+def report_from_folder(spark: SparkSession, path: str, folder: str | None = None) -> dict:
+    """Sales report over every uploaded CSV file and workbook under ``path``.
+
+    The extension decides how a file is read; files of other types are
+    rejected. Returns the KPI ``cards``, the ``rejected`` files, quarantined
+    CSV ``lines`` and workbook ``rows`` (damaged files included), each with a
+    reason, and ``metadata`` per file. Everything is stored under ``folder``,
+    the report's named results in ``<folder>/report/results``.
+    """
+    folder = folder or new_run_folder(spark, "report_from_folder")
+    up.rejected_files(spark, path).write.parquet(f"{folder}/rejected")
+    texts = ingest_lines(spark, up.read_upload_files(spark, path), f"{folder}/csv")
+    books = load_workbooks_to_table(spark, path, f"{folder}/workbooks")
+    uploaded = texts["rows"].select(*up.UPLOAD_TARGETS).unionByName(books["rows"].select(*up.UPLOAD_TARGETS))
+    return {
+        "cards": run_sales_report(spark, uploaded, f"{folder}/report")["cards"],
+        "rejected": spark.read.parquet(f"{folder}/rejected"),
+        "lines": texts["quarantine"],
+        "rows": books["quarantine"],
+        "metadata": texts["metadata"].unionByName(workbook_metadata(books)),
+    }

@@ -50,6 +50,14 @@ def read_upload_files(spark: SparkSession, path: str, glob: str = "*.csv") -> Da
     )
 
 
+def rejected_files(spark: SparkSession, path: str) -> DataFrame:
+    """Files under ``path`` that are neither CSV files nor workbooks, with the
+    reason. Only names are read, no content."""
+    name = F.element_at(F.split(F.col("path"), "/"), -1)
+    return spark.read.format("binaryFile").load(path).where(~name.rlike(r"\.(csv|xlsx|xltx)$")) \
+        .select(name.alias("file_name"), F.lit("unsupported_type").alias("reason"))
+
+
 def _line_text(lines: DataFrame) -> DataFrame:
     """Add ``text``: the line without a trailing carriage return, and for
     line 1 without a leading byte-order mark."""

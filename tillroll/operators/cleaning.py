@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -137,10 +137,8 @@ def clean_and_observe(df: DataFrame, tolerance: float = 0):
     the clean rows are being written: one pass serves both.
 
     Returns ``(clean, observation)``; after an action on ``clean``,
-    ``audit_rows`` over ``observation.get`` gives the audit.
+    ``observed_audit`` gives the audit.
     """
-    from pyspark.sql import Observation
-
     filled = fill_missing_returns(df)
     observation = Observation()
     observed = filled.observe(observation, *audit_measures(filled, tolerance))
@@ -148,6 +146,14 @@ def clean_and_observe(df: DataFrame, tolerance: float = 0):
     return clean, observation
 
 
+def observed_audit(spark: SparkSession, observation: Observation) -> DataFrame:
+    """The rows of ``cleaning_audit`` from what was observed during a write."""
+    names = ("rows", "neg_invalid", "neg_missing", "neg_out", "amt_invalid")
+    figures = observation.get
+    return audit_rows(spark.createDataFrame(
+        [tuple(int(figures[name]) for name in names)], ", ".join(f"{name} bigint" for name in names)))
+
+
 def missing_rows(df: DataFrame, column: str = "returned") -> DataFrame:
     """Rows where ``column`` is NULL (or NaN for a floating column)."""
     return df.where(is_missing(column, df.schema[column].dataType))

@@ -74,12 +74,7 @@ def run_prepare_purchases(spark: SparkSession, purchases: DataFrame, folder: str
     clean_path = f"{folder}/clean"
     clean_rows, observation = ops.clean_and_observe(purchases)
     clean_rows.write.parquet(clean_path)
-    figures = observation.get
-    audit = ops.audit_rows(spark.createDataFrame(
-        [tuple(int(figures[k]) for k in ("rows", "neg_invalid", "neg_missing", "neg_out", "amt_invalid"))],
-        "rows bigint, neg_invalid bigint, neg_missing bigint, neg_out bigint, amt_invalid bigint",
-    ))
-    audit.write.parquet(f"{folder}/audit")
+    ops.observed_audit(spark, observation).write.parquet(f"{folder}/audit")
     clean = spark.read.parquet(clean_path)
     missing_profile(clean).write.parquet(f"{folder}/profile")
     return {

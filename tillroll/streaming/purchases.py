@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.operators.cleaning import clean_purchases, cleaning_audit
+from tillroll.operators.cleaning import clean_and_observe, clean_purchases, observed_audit
 from tillroll.operators.periods import GRAINS, sales_by_period
 from tillroll.schemas import PURCHASES
 from tillroll.streaming.sinks import read_batches, write_batch
@@ -36,11 +36,13 @@ def _run(query_builder, available_now: bool) -> StreamingQuery:
 def start_clean_purchases(stream: DataFrame, target: str, audit: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     """Append the clean rows of each micro-batch to ``target`` and the
-    batch's per-rule drop counts to ``audit``."""
+    batch's per-rule drop counts to ``audit``. The counts are taken while the
+    rows are written, so each batch is read once."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(clean_purchases(batch), target, batch_id)
-        write_batch(cleaning_audit(batch), audit, batch_id)
+        clean, observation = clean_and_observe(batch)
+        write_batch(clean, target, batch_id)
+        write_batch(observed_audit(batch.sparkSession, observation), audit, batch_id)
 
     builder = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return _run(builder, available_now)

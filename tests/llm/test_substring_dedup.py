@@ -55,6 +55,29 @@ def test_repeated_passages_are_cut_from_later_documents(spark):
             assert r.text == (texts | clean | odd)[r.doc_id]
 
 
+def test_runs_reach_every_chunk():
+    for _ in range(200):
+        ends, size = [], 0
+        for _ in range(rng.randint(0, 9)):
+            size += rng.randint(24, 130)
+            ends.append(size)
+        runs = dedup.passage_runs(ends, 100)
+        assert all(b - a >= 100 for a, b in runs)
+        assert size < 100 and not runs or all(any(a < end <= b for a, b in runs) for end in ends)
+
+
+def test_passage_whose_sentences_stand_elsewhere_too(spark):
+    sentences = [prose(10) + ". " for _ in range(8)]
+    passage = "".join(sentences)
+    texts = {i: prose(30) + " " + sentence + prose(30) for i, sentence in enumerate(sentences)}
+    texts |= {i: f"{prose(40)} {passage}{prose(40)}" for i in (20, 30)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found, = dedup.repeated_passages(dedup.repeated_chunks(docs)).collect()
+    assert (found.id, found.first_id) == (30, 20) and found.repeated_bytes > 0.8 * len(passage.encode())
+    kept = {r.doc_id: r.text for r in dedup.remove_repeats(docs).collect()}
+    assert len(kept.pop(30)) < len(texts.pop(30)) - 0.8 * len(passage) and kept == texts
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert dedup.remove_repeats(empty).count() == 0

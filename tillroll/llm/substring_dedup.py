@@ -2,9 +2,9 @@
 
 A gear rolling hash over the last 16 bytes decides at which word ends a text
 is cut, so equal passages fall into equal chunks wherever they stand and
-whatever was inserted before them. Chunks are compared by digest. Where
-enough of them follow each other in the same order as in an earlier
-document, the passage counts as a repeat of that document's.
+whatever was inserted before them. Runs of neighbouring chunks that are long
+enough to count as a passage are compared by digest, so a passage is found
+whichever other documents hold its single sentences.
 """
 
 from __future__ import annotations
@@ -58,59 +58,101 @@ def cut_points(text: bytes) -> list[int]:
     return ends
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, 500):
-            part = batch.slice(at, 500)
-            rows, starts, sizes, digests = [], [], [], []
-            for row, text in enumerate(part.column(1).to_pylist()):
-                start = 0
-                for end in cut_points(text):
-                    rows.append(row)
-                    starts.append(start)
-                    sizes.append(end - start)
-                    digests.append(xxhash.xxh3_64_intdigest(text[start:end]))
-                    start = end
-            yield pa.RecordBatch.from_arrays([
-                part.column(0).take(pa.array(rows, pa.int64())), pa.array(starts, pa.int32()), pa.array(sizes, pa.int32()),
-                pa.array(np.array(digests, np.uint64).view(np.int64)),
-            ], ["id", "start", "size", "digest"])
+def passage_runs(ends: list[int], min_bytes: int) -> list[tuple[int, int]]:
+    """Start and end of the shortest runs of whole chunks that span
+    ``min_bytes``: one from each chunk on and one up to each chunk. Together
+    they reach every chunk of any longer run, its first and last ones too."""
+    borders, runs = [0, *ends], set()
+    first, last = 0, 0
+    for start in borders:
+        while last < len(borders) and borders[last] - start < min_bytes:
+            last += 1
+        if last == len(borders):
+            break
+        runs.add((start, borders[last]))
+    for end in ends:
+        while end - borders[first + 1] >= min_bytes:
+            first += 1
+        if end - borders[first] >= min_bytes:
+            runs.add((borders[first], end))
+    return sorted(runs)
 
 
 def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 100) -> DataFrame:
-    """Chunks of passages that stand in an earlier document too.
+    """Runs of chunks that stand in an earlier document too.
 
     Returns ``id``, ``start`` and ``size`` in UTF-8 bytes, and ``first_id`` and
     ``first_start``: the place in the document with the smallest id that holds
-    the chunk. Only chunks that agree with the same earlier document at the same
-    distance over ``min_bytes`` in all are returned. Chunks lose up to a few
-    words at each end of a passage, so ``min_bytes`` lies well under the length
-    of the passages wanted. Repeats within one document, NULL and empty texts
-    and rows without an id are left alone; rows that share an id count as one
-    document.
+    the whole run. Runs are as short as ``min_bytes`` allows and overlap; a
+    longer passage has many. Chunks lose up to a few words at each end of a
+    passage, so ``min_bytes`` lies well under the length of the passages wanted.
+    Repeats within one document, NULL and empty texts and rows without an id are
+    left alone; rows that share an id count as one document.
     """
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                rows, starts, sizes, hashes = [], [], [], []
+                for row, text in enumerate(part.column(1).to_pylist()):
+                    for start, end in passage_runs(cut_points(text), min_bytes):
+                        rows.append(row)
+                        starts.append(start)
+                        sizes.append(end - start)
+                        hashes.append(xxhash.xxh3_64_intdigest(text[start:end]))
+                yield pa.RecordBatch.from_arrays([
+                    part.column(0).take(pa.array(rows, pa.int64())), pa.array(starts, pa.int32()), pa.array(sizes, pa.int32()),
+                    pa.array(np.array(hashes, np.uint64).view(np.int64)),
+                ], ["id", "start", "size", "digest"])
+
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()) \
         .select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    chunks = written(texts.mapInArrow(_chunks, f"id {kind}, start int, size int, digest long"), "chunks")
-    shared = chunks.groupBy("digest").agg(
-        F.min(F.struct("id", "start")).alias("first"), F.max("id").alias("last_id"),
-    ).where("first.id <> last_id").select("digest", F.col("first.id").alias("first_id"), F.col("first.start").alias("first_start"))
-    again = written(chunks.join(shared, "digest").where("id <> first_id").drop("digest"), "repeated_chunks")
-    shift = (F.col("start") - F.col("first_start")).alias("shift")
-    long_enough = again.groupBy("id", "first_id", shift).agg(F.sum("size").alias("total")) \
-        .where(F.col("total") >= min_bytes).drop("total")
-    return again.withColumn("shift", shift).join(long_enough, ["id", "first_id", "shift"]) \
-        .select("id", "start", "size", "first_id", "first_start")
-
-
-def repeated_passages(chunks: DataFrame) -> DataFrame:
-    """One row per passage: the chunks that agree with one earlier document at
-    one distance, from the first to the last, and their bytes in all."""
-    return chunks.groupBy("id", "first_id", (F.col("start") - F.col("first_start")).alias("shift")).agg(
-        F.min("start").alias("start"), F.max(F.col("start") + F.col("size")).alias("end"),
-        F.sum("size").alias("repeated_bytes"), F.min("first_start").alias("first_start"),
-    ).drop("shift")
+    runs = written(texts.mapInArrow(digests, f"id {kind}, start int, size int, digest long"), "runs")
+    # Ids alone tell which runs repeat; places are only compared for those.
+    shared = written(runs.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+                     .where("first_id <> last_id").select("digest", "first_id"), "shared_runs")
+    again = written(join_measured(runs, shared, "digest"), "repeated_runs")
+    firsts = again.where("id = first_id").groupBy("digest").agg(F.min("start").alias("first_start"))
+    return again.where("id <> first_id").join(firsts, "digest").select("id", "start", "size", "first_id", "first_start")
+
+
+def main_passages(runs: list[dict], min_bytes: int) -> list[dict]:
+    """Joins one document's runs that agree with the same earlier document at one
+    distance. The longest passages go first; later ones are left out when they
+    add less than ``min_bytes``, as pieces at the ends of a longer one do."""
+    joined: list[dict] = []
+    for run in sorted(runs, key=lambda r: (r["first_id"], r["start"] - r["first_start"], r["start"])):
+        last, end = joined[-1] if joined else None, run["start"] + run["size"]
+        if last and last["first_id"] == run["first_id"] and run["start"] <= last["end"] \
+                and run["start"] - run["first_start"] == last["start"] - last["first_start"]:
+            last["end"] = max(last["end"], end)
+        else:
+            joined.append({"first_id": run["first_id"], "start": run["start"], "end": end, "first_start": run["first_start"]})
+    told, kept = np.zeros(max((p["end"] for p in joined), default=0), bool), []
+    for passage in sorted(joined, key=lambda p: (p["start"] - p["end"], p["first_id"], p["start"], p["first_start"])):
+        place = told[passage["start"]:passage["end"]]
+        if len(place) - np.count_nonzero(place) >= min_bytes:
+            place[:] = True
+            kept.append(passage)
+    return kept
+
+
+def repeated_passages(chunks: DataFrame, min_bytes: int = 100) -> DataFrame:
+    """One row per passage: a stretch that agrees with one earlier document at
+    one distance throughout, and its bytes."""
+    kind = chunks.schema["first_id"].dataType.simpleString()
+
+    @F.pandas_udf(f"array<struct<first_id:{kind},start:int,end:int,first_start:int>>")
+    def passages(runs: pd.Series) -> pd.Series:
+        return pd.Series([main_passages(list(r), min_bytes) for r in runs], dtype=object)
+
+    runs = F.collect_list(F.struct("first_id", "start", "size", "first_start"))
+    return chunks.groupBy("id").agg(runs.alias("runs")).select("id", F.explode(passages("runs")).alias("passage")).select(
+        "id", "passage.first_id", "passage.start", "passage.end",
+        (F.col("passage.end") - F.col("passage.start")).cast("long").alias("repeated_bytes"), "passage.first_start",
+    )
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 100) -> DataFrame:
@@ -130,7 +172,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             data, at, parts = text.encode(), 0, []
             for place in places:
                 parts.append(data[at:place["start"]])
-                at = place["start"] + place["size"]
+                at = max(at, place["start"] + place["size"])
             kept.append(b"".join([*parts, data[at:]]).decode())
         return pd.Series(kept, dtype=object)
 

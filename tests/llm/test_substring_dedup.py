@@ -55,6 +55,15 @@ def test_repeated_passages_are_cut_from_later_documents(spark):
             assert r.text == (texts | clean | odd)[r.doc_id]
 
 
+def test_chunks_resist_insertions_in_unspaced_text():
+    signs = random.Random(5)
+    text = "".join(chr(signs.randint(0x4E00, 0x9FA5)) for _ in range(600)).encode()
+    moved = "新".encode() + text
+    chunks = [{t[a:b] for a, b in zip([0, *dedup.cut_points(t)], dedup.cut_points(t))} for t in (text, moved)]
+    assert len(chunks[0] & chunks[1]) > 0.8 * len(chunks[0]) > 15
+    assert all(c.decode() for c in chunks[0] | chunks[1])
+
+
 def test_runs_reach_every_chunk():
     for _ in range(200):
         ends, size = [], 0

@@ -25,6 +25,8 @@ from tillroll.sources.tables import read_table
 #: One random 16-bit number for each byte value, the same in every run.
 GEAR = np.array([random.Random(f"gear {b}").getrandbits(16) for b in range(256)], np.uint16)
 MIN_CHUNK, MAX_CHUNK = 24, 256
+#: Text with no white space for this many bytes is cut between characters.
+UNBROKEN = 64
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -40,13 +42,21 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def cut_points(text: bytes) -> list[int]:
-    """Ends of the text's chunks. A chunk ends after white space where the top
-    bit of the gear hash is clear, at ``MIN_CHUNK`` bytes or more; text without
-    such a place is cut between characters after ``MAX_CHUNK`` bytes."""
+    """Ends of the text's chunks, each of ``MIN_CHUNK`` bytes or more. A chunk
+    ends after white space where the top bit of the gear hash is clear. Where
+    white space is ``UNBROKEN`` bytes away, as in Chinese or Thai, it ends
+    between characters where the top three bits are clear. Text without such a
+    place, as one repeated character, is cut after ``MAX_CHUNK`` bytes."""
     data = np.frombuffer(text, np.uint8)
-    space = (data == 32) | ((data >= 9) & (data <= 13))
+    hashes = gear_hashes(data)
+    space = np.flatnonzero((data == 32) | ((data >= 9) & (data <= 13))) + 1
+    places = [space[hashes[space - 1] < 1 << 15]]
+    borders = np.concatenate([[0], space, [len(text)]])
+    for gap in np.flatnonzero(np.diff(borders) > UNBROKEN):
+        begin, end = borders[gap] + UNBROKEN, borders[gap + 1]
+        places.append(np.flatnonzero((hashes[begin - 1:end - 1] < 1 << 13) & (data[begin:end] & 0xC0 != 0x80)) + begin)
     ends, last = [], 0
-    for end in (np.flatnonzero(space & (gear_hashes(data) < 1 << 15)) + 1).tolist() + [len(text)]:
+    for end in np.sort(np.concatenate(places)).tolist() + [len(text)]:
         while end - last > MAX_CHUNK:
             last += MAX_CHUNK
             while text[last] & 0xC0 == 0x80:

@@ -34,6 +34,22 @@ def test_leaks_with_other_parameters(spark):
     assert found[11, 1].slots > 5 and found[11, 1].consistency == 1
 
 
+def test_best_alignment_counts(spark):
+    series, river = "which number comes next 1 1 2 1 1 3 1 1 4", ITEMS[1][1].split()
+    question = "a train with 12 wagons passes 7 stations and loses 3 wagons at 2 of them"
+    similar = " ".join(f"a train with {a} wagons passes {b} stations and loses {a} wagons at {b} of them" for a, b in ((5, 6), (8, 9), (4, 1)))
+    scattered = f" {filler(200)} ".join(" ".join(river[i:i + 6]) for i in range(0, 11, 2))
+    texts = {
+        1: series, 2: f"{filler(40)} {series} {filler(40)}", 3: f"{similar} {filler(60)} {question} {filler(60)} {similar}",
+        4: scattered, 5: " ".join([*river[:8], "very", "slowly", *river[8:]]),
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    bench = spark.createDataFrame([(1, series), (2, " ".join(river)), (3, question)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r for r in leaks.find_leaks(docs, bench).collect()}
+    assert set(found) == {(1, 1), (2, 1), (3, 3), (5, 2)}
+    assert all(found[pair].coverage == found[pair].consistency == 1 for pair in ((1, 1), (2, 1), (3, 3)))
+
+
 def test_plan_has_no_python(spark):
     docs, bench = (spark.createDataFrame([(1, ITEMS[1][1])], f"{c} long, text string") for c in ("doc_id", "item_id"))
     plan = leaks.find_leaks(docs, bench)._jdf.queryExecution().executedPlan().toString()

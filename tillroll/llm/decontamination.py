@@ -3,8 +3,8 @@
 Text is reduced to a template: numbers, names and units become typed
 placeholders, other words are lower-cased. Windows of template words are
 joined by hash with those of the benchmark. Where enough of an item's windows
-appear in a document, the values behind the placeholders are compared: a
-question with other parameters uses one new value for each old one
+appear in one place of a document, the values behind the placeholders are
+compared: a question with other parameters uses one new value for each old one
 throughout, which chance matches do not.
 
 Everything is built from DataFrame functions.
@@ -53,10 +53,13 @@ def find_leaks(
 ) -> DataFrame:
     """Pairs of documents and the benchmark items that they contain.
 
-    Returns ``id_col``, ``item_col``, ``coverage`` (share of the item's windows
-    found in the document), ``slots`` (distinct placeholder values of the item
-    that were compared) and ``consistency`` (share of them that stand for one
-    value in the document; 1 without slots). An item shorter than the window
+    The shift of a window is its distance between document and item. Windows of
+    one shift, and those whose shifts differ by less than the item's length, as
+    after words put in between, are an alignment. Each pair is judged by its best
+    one that passes both limits. Returns ``id_col``, ``item_col``, ``coverage``
+    (share of the item's windows found), ``slots`` (distinct placeholder values
+    of the item that were compared) and ``consistency`` (share of them that stand
+    for one value in the document; 1 without slots). An item shorter than the window
     only matches a document with the same whole template. Rows without an id
     or without a word match nothing; repeated rows and items give one pair.
     """
@@ -72,9 +75,16 @@ def find_leaks(
         .select("id", F.posexplode(_windows(F.col("template"), window)).alias("at", "window"))
     hits = written(join_measured(held, asked, "window").drop("window"), "benchmark_hits")
 
+    # Stretches of shifts overlap by half, so that one of them holds any
+    # alignment; each shift also counts alone.
+    shift = F.col("at") - F.col("item_at")
+    stretch = F.floor(shift / F.greatest("item_words", F.lit(window)))
+    kinds = F.array(*[F.struct(F.lit(wide).alias("wide"), place.cast("long").alias("place")) for wide, place in (
+        (False, shift), (True, stretch), (True, stretch - 1))])
+    aligned = hits.select("id", "item", "item_words", "item_at", "at", shift.alias("shift"), F.explode(kinds).alias("alignment"))
     total = F.greatest(F.first("item_words") - window + 1, F.lit(1))
-    covered = hits.groupBy("id", "item", "item_at").agg(F.first("item_words").alias("item_words")) \
-        .groupBy("id", "item").agg((F.count(F.lit(1)) / total).alias("coverage")).where(F.col("coverage") >= min_coverage)
+    covered = aligned.groupBy("id", "item", "alignment", "item_at").agg(F.first("item_words").alias("item_words")) \
+        .groupBy("id", "item", "alignment").agg((F.count(F.lit(1)) / total).alias("coverage")).where(F.col("coverage") >= min_coverage)
     covered = written(covered, "benchmark_candidates")
 
     # The words behind the placeholders, for the candidate documents alone.
@@ -83,21 +93,33 @@ def find_leaks(
     doc_words = join_measured(texts, suspects, "id").select("id", words(F.col("text")).alias("doc_words"))
     item_words = items.select("item", "item_template", words(F.col("item_text")).alias("item_words"))
     part = lambda name, at: F.slice(name, F.col(at) + 1, F.lit(window))
-    slots = (
-        hits.drop("item_words").join(covered, ["id", "item"]).join(item_words, "item")
-        .where(F.exists(part("item_template", "item_at"), lambda w: w.isin(NUMBER, NAME, UNIT)))
-        .join(doc_words, "id")
-        .select("id", "item", (F.col("at") - F.col("item_at")).alias("shift"), F.explode(F.arrays_zip(
+    candidates = aligned.drop("item_words").join(covered.drop("coverage"), ["id", "item", "alignment"])
+    compared = written(
+        candidates.select("id", "item", "item_at", "at", "shift").distinct().join(item_words, "item").join(doc_words, "id")
+        .select("id", "item", "item_at", "shift", F.filter(F.arrays_zip(
             part("item_template", "item_at").alias("kind"), part("item_words", "item_at").alias("asked"), part("doc_words", "at").alias("found"),
-        )).alias("slot"))
-        .where(F.col("slot.kind").isin(NUMBER, NAME, UNIT))
-        .groupBy("id", "item", "shift", "slot.asked").agg((F.min("slot.found") == F.max("slot.found")).alias("same"))
-        .groupBy("id", "item").agg(F.count(F.lit(1)).alias("slots"), F.avg(F.col("same").cast("int")).alias("consistency"))
+        ), lambda slot: slot["kind"].isin(NUMBER, NAME, UNIT)).alias("slots")), "benchmark_slots")
+
+    # Text that repeats itself matches at several shifts. Each of the item's
+    # windows counts at the shift that fits most of the item.
+    same = (F.min("slot.found") == F.max("slot.found")).cast("int")
+    fits = compared.groupBy("id", "item", "shift").agg(F.count_distinct("item_at").alias("windows")).join(
+        compared.select("id", "item", "shift", F.explode("slots").alias("slot")).groupBy("id", "item", "shift", "slot.asked")
+        .agg(same.alias("same")).groupBy("id", "item", "shift").agg(F.avg("same").alias("same")), ["id", "item", "shift"], "left",
+    ).select("id", "item", "shift", (F.col("windows") * F.coalesce("same", F.lit(1.0))).alias("fit"))
+    chosen = candidates.select("id", "item", "alignment", "item_at", "shift").join(fits, ["id", "item", "shift"]) \
+        .groupBy("id", "item", "alignment", "item_at").agg(F.max_by("shift", F.struct("fit", "shift")).alias("shift"))
+    slots = (
+        chosen.join(compared, ["id", "item", "item_at", "shift"])
+        .select("id", "item", "alignment", "shift", F.explode("slots").alias("slot"))
+        .groupBy("id", "item", "alignment", "shift", "slot.asked").agg(same.alias("same"))
+        .groupBy("id", "item", "alignment").agg(F.count_distinct("asked").alias("slots"), F.avg("same").alias("consistency"))
     )
-    return covered.join(slots, ["id", "item"], "left").select(
-        F.col("id").alias(id_col), F.col("item").alias(item_col), "coverage",
-        F.coalesce("slots", F.lit(0)).alias("slots"), F.coalesce("consistency", F.lit(1.0)).alias("consistency"),
-    ).where(F.col("consistency") >= min_consistency)
+    best = F.max(F.struct("coverage", "consistency", "slots")).alias("best")
+    return covered.join(slots, ["id", "item", "alignment"], "left") \
+        .select("id", "item", "coverage", F.coalesce("slots", F.lit(0)).alias("slots"), F.coalesce("consistency", F.lit(1.0)).alias("consistency")) \
+        .where(F.col("consistency") >= min_consistency).groupBy("id", "item").agg(best) \
+        .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "best.coverage", "best.slots", "best.consistency")
 
 
 def leaked_benchmark_items(spark: SparkSession, base_dir: str) -> DataFrame:

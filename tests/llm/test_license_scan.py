@@ -1,3 +1,5 @@
+import textwrap
+
 import pytest
 
 from tillroll.llm import license_scan as scan
@@ -12,6 +14,22 @@ def test_each_template_finds_itself(name, wording):
     assert (found, differences) == (name, []) and wording.rstrip(".") in text[start:start + size] and reduction > 0.3
 
 
+MIT_TEXT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+    'files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, '
+    "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the "
+    "Software is furnished to do so, subject to the following conditions:"
+)
+
+
+@pytest.mark.parametrize("name,text", [("MIT", MIT_TEXT), ("GPL-3.0-or-later", scan.TEMPLATES["GPL-3.0-or-later"][1])])
+@pytest.mark.parametrize("sign", ["", "# ", " * "])
+def test_wrapped_notices(name, text, sign):
+    wrapped = textwrap.fill(text, 80, initial_indent=sign, subsequent_indent=sign)
+    (_, _, found, _, differences), = scan.find_notices(f"Title\n\n{wrapped}\n\nOther words.", RANKER)
+    assert (found, differences) == (name, [])
+
+
 def test_differences_are_listed():
     text = "licensed  under the\tterms of the Apache License, version 2.0."
     (_, _, name, _, differences), = scan.find_notices(text, RANKER)

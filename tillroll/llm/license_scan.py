@@ -64,7 +64,8 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
 
 #: Words that every notice above has at least one of.
 CUE = re.compile(r"licen[sc]e|permission|copyright|public domain|redistribut|free software", re.I)
-SENTENCE_END = re.compile(r"(?<!\bv)[.!?:;](?=\s|$)|\n|$")
+#: Sentences may go on over single line breaks, with or without comment signs.
+SENTENCE_END = re.compile(r"(?<!\bv)[.!?](?=\s|$)|\n[^\w\n]*\n|$")
 TOKEN = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 #: Words that tell licenses apart, besides their version numbers.
 DECISIVE = {"lesser", "affero", "sharealike", "noncommercial", "noderivatives", "later", "sa", "nc", "nd"}
@@ -77,15 +78,17 @@ NOTICES = "array<struct<start:int,size:int,license:string,reduction:double,diffe
 def candidate_blocks(text: str) -> Iterator[tuple[int, int]]:
     """Start and end of each run of sentences around neighbouring cues."""
     cues = [(m.start(), m.end()) for m in CUE.finditer(text)]
-    at = 0
+    at = before = 0
     while at < len(cues):
         first, last = cues[at]
         while at + 1 < len(cues) and cues[at + 1][0] - last <= CUE_GAP:
             at += 1
             last = cues[at][1]
-        start = max(text.rfind(mark, 0, first) + len(mark) if mark in text[:first] else 0 for mark in ("\n", ". ", "! ", "? "))
-        yield start, SENTENCE_END.search(text, last).end()
-        at += 1
+        start = max((m.end() for m in SENTENCE_END.finditer(text, before, first) if m.end() < first), default=before)
+        before = SENTENCE_END.search(text, last).end()
+        yield start, before
+        while at < len(cues) and cues[at][0] < before:
+            at += 1
 
 
 class TemplateRanker:

@@ -30,6 +30,23 @@ def test_wrapped_notices(name, text, sign):
     assert (found, differences) == (name, [])
 
 
+@pytest.mark.parametrize("between", [" ", "\n", " Some more words on the license of other parts. "])
+def test_every_notice_of_a_block(between):
+    notices = {
+        "MIT": "Licensed under the MIT License.", "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+        "GPL-3.0-or-later": scan.TEMPLATES["GPL-3.0-or-later"][1], "CC-BY-4.0": "Licensed under CC BY 4.0.",
+    }
+    text = between.join(notices.values())
+    found = scan.find_notices(text, RANKER)
+    assert [n[2] for n in found] == list(notices) and all(n[4] == [] for n in found)
+    assert [text[n[0]:n[0] + n[1]] for n in found] == [n.rstrip(".") for n in notices.values()]
+
+
+def test_later_versions_are_another_license():
+    text = "This work is licensed under the GNU General Public License, version 3 or later."
+    assert [n[2] for n in scan.find_notices(text, RANKER)] == ["GPL-3.0-or-later"]
+
+
 def test_differences_are_listed():
     text = "licensed  under the\tterms of the Apache License, version 2.0."
     (_, _, name, _, differences), = scan.find_notices(text, RANKER)

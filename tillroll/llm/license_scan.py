@@ -1,16 +1,18 @@
 """License notices in documents, found by conditional compression.
 
-A block of text that may be a notice is compressed once alone and once with
-each license template as a raw zstandard dictionary. The template that
-shrinks the block most is the likeliest source. The winner is confirmed by a
-word comparison that lists the exact differences in wording.
+Parts of a text that share most words with a license template are compared
+with it word by word, which lists the exact differences in wording. Each match
+is compressed once alone and once with the template as a raw zstandard
+dictionary; only a template that shrinks it well is its source.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from difflib import SequenceMatcher
+from itertools import accumulate
 
 import pandas as pd
 import zstandard
@@ -68,7 +70,11 @@ CUE = re.compile(r"licen[sc]e|permission|copyright|public domain|redistribut|fre
 SENTENCE_END = re.compile(r"(?<!\bv)[.!?](?=\s|$)|\n[^\w\n]*\n|$")
 TOKEN = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 #: Words that tell licenses apart, besides their version numbers.
-DECISIVE = {"lesser", "affero", "sharealike", "noncommercial", "noderivatives", "later", "sa", "nc", "nd"}
+DECISIVE = {
+    "lesser", "affero", "sharealike", "noncommercial", "noderivatives", "later", "sa", "nc", "nd", "apache", "mit", "mozilla", "bsd",
+}
+#: Follows a version number where later versions are allowed too.
+OR_LATER = re.compile(r"\W+(?:of the license\W+)?or\b[^.!?;]{0,40}\blater\b", re.I)
 #: Cues this close belong to one block.
 CUE_GAP = 200
 FIELDS = ("start", "size", "license", "reduction", "differences")
@@ -92,59 +98,79 @@ def candidate_blocks(text: str) -> Iterator[tuple[int, int]]:
 
 
 class TemplateRanker:
-    """Compressors primed with each template."""
+    """The words of each template and a compressor primed with it."""
 
     def __init__(self, templates: Mapping[str, tuple[str, ...]], level: int = 19):
         options = {"level": level, "write_content_size": False}
         self.plain = zstandard.ZstdCompressor(**options)
         self.primed = [
-            (name, wording, zstandard.ZstdCompressor(
+            (name, TOKEN.findall(wording.lower()), zstandard.ZstdCompressor(
                 dict_data=zstandard.ZstdCompressionDict(wording.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT), **options))
             for name, wordings in templates.items() for wording in wordings
         ]
 
-    def rank(self, block: str) -> list[tuple[float, str, str]]:
-        """Share of the block's compressed size saved by each template,
-        largest first; ties go by name and wording."""
-        data = block.lower().encode()
-        alone = len(self.plain.compress(data))
-        saved = [(1 - len(packer.compress(data)) / alone, name, wording) for name, wording, packer in self.primed]
-        return sorted(saved, key=lambda x: (-x[0], x[1], x[2]))
-
-
-def wording_differences(block: str, wording: str) -> tuple[float, list[str]]:
-    """Share of the template's words that the block has in the same order, and
-    the differences: ``-`` for template words missing, ``+`` for words put in
-    between. Text before and after the notice is no difference."""
-    ours, theirs = (TOKEN.findall(t.lower()) for t in (wording, block))
+    def reduction(self, part: str, primed: zstandard.ZstdCompressor) -> float:
+        """Share of the part's compressed size that a template saves."""
+        data = part.lower().encode()
+        return 1 - len(primed.compress(data)) / len(self.plain.compress(data))
+
+
+def similar_windows(words: list[str], ours: list[str], min_agreement: float) -> Iterator[tuple[int, int]]:
+    """Windows of ``words`` that have enough of a template's words in any order.
+    They are twice as long as the template and overlap, so that one of them
+    holds any notice with up to half as many words put in."""
+    known, needed = Counter(ours), min_agreement * len(ours)
+    held = [0, *accumulate(word in known for word in words)]
+    width, step = 2 * len(ours), max(len(ours) // 2, 1)
+    for at in range(0, len(words), step):
+        end = min(at + width, len(words))
+        if held[end] - held[at] >= needed and (Counter(words[at:end]) & known).total() >= needed:
+            yield at, end
+
+
+def wording_differences(theirs: list[str], ours: list[str]) -> tuple[float, list[str], int, int]:
+    """Share of the template's words that a text has in the same order, the
+    differences, and the first and last place of a word in common: ``-`` for
+    template words missing, ``+`` for words put in between. Text before and
+    after the notice is no difference."""
     steps = SequenceMatcher(None, ours, theirs, autojunk=False).get_opcodes()
     equal = [i for i, step in enumerate(steps) if step[0] == "equal"]
     if not equal:
-        return 0.0, [f"-{w}" for w in ours]
+        return 0.0, [f"-{w}" for w in ours], 0, 0
     differences = []
     for i, (kind, a, b, c, d) in enumerate(steps):
         if kind != "equal":
             differences += [f"-{w}" for w in ours[a:b]]
             differences += [f"+{w}" for w in theirs[c:d]] if equal[0] < i < equal[-1] else []
-    return sum(steps[i][2] - steps[i][1] for i in equal) / len(ours), differences
-
-
-def find_notices(text: str | None, ranker: TemplateRanker, min_reduction: float = 0.3, min_agreement: float = 0.8, rivals: int = 5) -> list[tuple]:
-    """Confirmed notices of one text as values of ``FIELDS``. Of the
-    ``rivals`` best-ranked templates the one with the fewest differences wins;
-    a notice that differs in a version number or a decisive word is not
-    confirmed."""
-    found = []
-    for start, end in candidate_blocks(text or ""):
-        block, best = text[start:end], None
-        for reduction, name, wording in ranker.rank(block)[:rivals]:
-            agreement, differences = wording_differences(block, wording)
-            other = any(d[1:2].isdigit() or d[1:] in DECISIVE for d in differences)
-            if reduction >= min_reduction and agreement >= min_agreement and not other:
-                best = min(best or (len(differences) + 1,), (len(differences), -reduction, name, differences))
-        if best:
-            found.append((start, end - start, best[2], -best[1], best[3]))
-    return found
+    share = sum(steps[i][2] - steps[i][1] for i in equal) / len(ours)
+    return share, differences, steps[equal[0]][3], steps[equal[-1]][4] - 1
+
+
+def find_notices(text: str | None, ranker: TemplateRanker, min_reduction: float = 0.3, min_agreement: float = 0.8) -> list[tuple]:
+    """Confirmed notices of one text as values of ``FIELDS``, in their order.
+    Where notices overlap, the one with the fewest differences wins, then the
+    longest; a notice that differs in a version number or a decisive word is
+    not confirmed."""
+    text, found = text or "", set()
+    for start, end in candidate_blocks(text):
+        tokens = list(TOKEN.finditer(text, start, end))
+        words = [t.group().lower() for t in tokens]
+        for name, ours, primed in ranker.primed:
+            for at, stop in similar_windows(words, ours, min_agreement):
+                agreement, differences, first, last = wording_differences(words[at:stop], ours)
+                if agreement < min_agreement or any(d[1:2].isdigit() or d[1:] in DECISIVE for d in differences):
+                    continue
+                begin, close = tokens[at + first].start(), tokens[at + last].end()
+                if "later" not in ours and OR_LATER.match(text, close):
+                    continue
+                found.add((len(differences), -agreement * len(ours), begin, close, name, tuple(differences), primed))
+    kept: list[tuple] = []
+    for _, _, begin, close, name, differences, primed in sorted(found, key=lambda x: x[:6]):
+        if all(close <= a or begin >= a + size for a, size, *_ in kept):
+            reduction = ranker.reduction(text[begin:close], primed)
+            if reduction >= min_reduction:
+                kept.append((begin, close - begin, name, reduction, list(differences)))
+    return sorted(kept)
 
 
 def scan_licenses(

@@ -1,6 +1,7 @@
 import random
 
 from tillroll.llm import substring_dedup as dedup
+from tillroll.llm.storage import join_measured
 
 rng = random.Random(4)
 
@@ -87,6 +88,14 @@ def test_passage_whose_sentences_stand_elsewhere_too(spark):
     assert len(kept.pop(30)) < len(texts.pop(30)) - 0.8 * len(passage) and kept == texts
 
 
+def test_many_spans_are_not_broadcast(spark):
+    spans = spark.createDataFrame([(1, list(range(50)))], "id long, spans array<int>")
+    plans = [
+        join_measured(spark.range(3), spans, "id", "left", most, "spans")._jdf.queryExecution().optimizedPlan().toString() for most in (50, 49)
+    ]
+    assert ["strategy=broadcast" in plan for plan in plans] == [True, False]
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert dedup.remove_repeats(empty).count() == 0

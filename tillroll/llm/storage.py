@@ -25,10 +25,14 @@ def written(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
-def join_measured(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner", max_rows: int = 500_000) -> DataFrame:
+def join_measured(
+    left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner", max_rows: int = 500_000, array_col: str | None = None,
+) -> DataFrame:
     """Join with a stored table of narrow rows. It is broadcast when its
-    measured size is within ``max_rows``; beyond that both sides are shuffled."""
-    return left.join(F.broadcast(right) if right.count() <= max_rows else right, on, how)
+    measured size is within ``max_rows``; beyond that both sides are shuffled.
+    With ``array_col`` the entries of that array count as rows."""
+    rows = right.agg(F.sum(F.size(array_col))).first()[0] or 0 if array_col else right.count()
+    return left.join(F.broadcast(right) if rows <= max_rows else right, on, how)
 
 
 def shared_files(folder: str) -> tuple[FileSystem, str]:

@@ -168,8 +168,22 @@ def repeated_passages(chunks: DataFrame, min_bytes: int = 100) -> DataFrame:
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 100) -> DataFrame:
     """``docs`` with every repeated passage cut out of all documents but the
     first that holds it. Columns, their order and the number of rows stay."""
-    spans = repeated_chunks(docs, id_col, text_col, min_bytes).groupBy("id") \
-        .agg(F.sort_array(F.collect_set(F.struct("start", "size"))).alias("spans"))
+
+    @F.pandas_udf("array<struct<start:int,end:int>>")
+    def joined(runs: pd.Series) -> pd.Series:
+        spans = []
+        for places in runs:
+            spans.append([])
+            for place in places:
+                start, end = place["start"], place["start"] + place["size"]
+                if spans[-1] and start <= spans[-1][-1]["end"]:
+                    spans[-1][-1]["end"] = max(end, spans[-1][-1]["end"])
+                else:
+                    spans[-1].append({"start": start, "end": end})
+        return pd.Series(spans, dtype=object)
+
+    runs = repeated_chunks(docs, id_col, text_col, min_bytes).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "size"))).alias("runs"))
+    spans = runs.select("id", joined("runs").alias("spans"))
     spans = written(spans.select(F.col("id").alias("_repeat_id"), F.col("spans").alias("_repeat_spans")), "repeat_spans")
 
     @F.pandas_udf("string")
@@ -182,11 +196,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             data, at, parts = text.encode(), 0, []
             for place in places:
                 parts.append(data[at:place["start"]])
-                at = max(at, place["start"] + place["size"])
+                at = place["end"]
             kept.append(b"".join([*parts, data[at:]]).decode())
         return pd.Series(kept, dtype=object)
 
-    marked = join_measured(docs, spans, docs[id_col] == F.col("_repeat_id"), "left")
+    marked = join_measured(docs, spans, docs[id_col] == F.col("_repeat_id"), "left", array_col="_repeat_spans")
     new_text = F.when(F.col("_repeat_spans").isNull(), F.col(text_col)).otherwise(cut(text_col, "_repeat_spans"))
     return marked.withColumn(text_col, new_text).select(*docs.columns)
 

@@ -15,11 +15,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbering import number_in_order
-from tillroll.session import checkpoint_root
+from tillroll.session import checkpoint_root, new_run_folder
 
 PRODUCT_COLUMNS = ("id", "name", "description", "price")
 MAX_NAME_LENGTH = 100
@@ -149,29 +149,10 @@ def delete_products(products: DataFrame, changes: DataFrame):
     return table.select(*PRODUCT_COLUMNS), unknown
 
 
-def apply_product_changes(products: DataFrame, changes: DataFrame, high_water: int | None = None) -> dict:
-    """Apply valid requests in (requested_at, change_id) order.
-
-    Returns a dict of DataFrames: ``table`` (next snapshot), ``changed``
-    (final state of every id the batch changed, with a ``deleted`` flag),
-    ``quarantine``
-    (invalid requests and reasons), ``not_found`` (updates and deletes whose
-    row did not exist at their moment) and ``high_water`` (one row, the
-    largest id assigned so far).
-
-    Per id: a catalog row exists from the start, an inserted row from its
-    insert; the first delete after that removes it for good (ids are never
-    reused); updates before that delete replace the payload, the latest one
-    winning. Each of these is a grouped aggregation keyed by id.
-
-    The validated requests feed several branches, so they are checkpointed
-    once (to the shared checkpoint folder) instead of being de-duplicated and
-    validated again in each branch.
-    """
-    checkpoint_root(changes.sparkSession)
-    valid = valid_changes(changes).checkpoint(eager=True)
+def judge_changes(products: DataFrame, valid: DataFrame, inserts: DataFrame) -> DataFrame:
+    """Every valid request with the ``id`` it is about, and ``_found``: whether
+    it took effect, that is, whether its row existed at its moment."""
     key = F.struct("requested_at", "change_id")
-    inserts = numbered_inserts(valid, products, high_water)
     events = (
         inserts.select(F.col("new_id").alias("id"), F.lit("insert").alias("kind"), "change_id", "op",
                        "requested_at", "name", "description", "price_d")
@@ -200,10 +181,35 @@ def apply_product_changes(products: DataFrame, changes: DataFrame, high_water: i
     first_delete = staged.where((F.col("kind") == "delete") & F.col("_effective")).groupBy("id").agg(
         F.min("_key").alias("_deleted_at")
     )
-    judged = staged.join(first_delete, "id", "left").withColumn(
+    return staged.join(first_delete, "id", "left").withColumn(
         "_found",
         F.col("_effective") & (F.col("_deleted_at").isNull() | (F.col("_key") <= F.col("_deleted_at"))),
     )
+
+
+def apply_product_changes(products: DataFrame, changes: DataFrame, high_water: int | None = None) -> dict:
+    """Apply valid requests in (requested_at, change_id) order.
+
+    Returns a dict of DataFrames: ``table`` (next snapshot), ``changed``
+    (final state of every id the batch changed, with a ``deleted`` flag),
+    ``quarantine``
+    (invalid requests and reasons), ``not_found`` (updates and deletes whose
+    row did not exist at their moment) and ``high_water`` (one row, the
+    largest id assigned so far).
+
+    Per id: a catalog row exists from the start, an inserted row from its
+    insert; the first delete after that removes it for good (ids are never
+    reused); updates before that delete replace the payload, the latest one
+    winning. Each of these is a grouped aggregation keyed by id.
+
+    The validated requests feed several branches, so they are checkpointed
+    once (to the shared checkpoint folder) instead of being de-duplicated and
+    validated again in each branch.
+    """
+    checkpoint_root(changes.sparkSession)
+    valid = valid_changes(changes).checkpoint(eager=True)
+    inserts = numbered_inserts(valid, products, high_water)
+    judged = judge_changes(products, valid, inserts)
     final = judged.groupBy("id").agg(
         F.max(F.col("_deleted_at").isNotNull()).alias("_deleted"),
         F.max(F.col("_created").isNotNull()).alias("_is_new"),
@@ -247,6 +253,38 @@ def apply_product_changes(products: DataFrame, changes: DataFrame, high_water: i
     }
 
 
+def product_history(products: DataFrame, changes: DataFrame, high_water: int | None = None) -> DataFrame:
+    """Every version of each product and when it was valid.
+
+    Catalog rows are version 1 of their id, applied inserts version 1 of a new
+    id, and each applied update starts the next version. ``valid_to`` is when
+    the next update or the delete came, NULL for current versions. Products
+    that no request changed pass without a shuffle.
+    """
+    spark = changes.sparkSession
+    checkpoint_root(spark)
+    valid = valid_changes(changes).checkpoint(eager=True)
+    applied = new_run_folder(spark, "applied_changes")
+    judge_changes(products, valid, numbered_inserts(valid, products, high_water)).where("_found").select(
+        "id", "name", "description", F.col("price_d").alias("price"), "change_id", F.col("requested_at").alias("valid_from"), "kind",
+    ).write.parquet(applied)
+    found = spark.read.parquet(applied)
+    start = {"change_id": F.lit(None).cast("bigint"), "valid_from": F.lit(None).cast("timestamp_ntz"), "kind": F.lit("catalog")}
+    changed = _catalog_hits(products.select(*PRODUCT_COLUMNS), found).withColumns(start)
+    steps = Window.partitionBy("id").orderBy(F.asc_nulls_first("valid_from"), F.asc_nulls_first("change_id"))
+    history = changed.unionByName(found).withColumn("version", F.row_number().over(steps)).withColumn("valid_to", F.lead("valid_from").over(steps))
+    same = products.select(*PRODUCT_COLUMNS).join(found.select("id").distinct(), "id", "left_anti").withColumns(start) \
+        .withColumns({"version": F.lit(1), "valid_to": F.lit(None).cast("timestamp_ntz")})
+    return history.where("kind <> 'delete'").unionByName(same).select("id", "version", "name", "description", "price", "change_id", "valid_from", "valid_to")
+
+
+def as_of(history: DataFrame, moment: str) -> DataFrame:
+    """The catalog as it was at ``moment`` (yyyy-MM-dd HH:mm:ss)."""
+    at = F.lit(moment).cast("timestamp_ntz")
+    begun = F.col("valid_from").isNull() | (F.col("valid_from") <= at)
+    return history.where(begun & (F.col("valid_to").isNull() | (F.col("valid_to") > at))).select(*PRODUCT_COLUMNS)
+
+
 def search_products(products: DataFrame, criteria: dict | None = None) -> DataFrame:
     """Rows equal to every (column, value) pair; all rows when there are none.
 

@@ -83,7 +83,12 @@ def customer_segments(summary: DataFrame, k: float = 3.0) -> DataFrame:
     histogram, so the plan has a single lineage and the purchase rows are
     scanned and shuffled once.
     """
-    hist = _count_histogram(summary)
+    return segments_of_counts(_count_histogram(summary), k)
+
+
+def segments_of_counts(hist: DataFrame, k: float = 3.0) -> DataFrame:
+    """``customer_segments`` from rows of ``transactions``, the customers that
+    have so many (``_c``), and the sum and number of their return rates."""
     whole = Window.partitionBy()
     t = F.col("transactions").cast("decimal(38,0)")
     c = F.col("_c").cast("decimal(38,0)")

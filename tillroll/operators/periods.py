@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import half_up_div
+from tillroll.operators.cleaning import clean_purchases
 from tillroll.session import checkpoint_root
 
 GRAINS = {
@@ -240,3 +241,46 @@ def category_growth(clean: DataFrame) -> DataFrame:
         "past_amount",
         growth_pct(F.col("current_amount").cast("decimal(38,0)"), F.col("past_amount").cast("decimal(38,0)"), True).alias("growth_pct"),
     )
+
+
+def sales_restatement(purchases: DataFrame) -> DataFrame:
+    """How each month's sales changed after the month closed.
+
+    A month closes at the first instant of the next one. Four rows per month:
+    ``closed`` (sales as known at the close), ``final`` (as known today),
+    ``late`` (purchases of which nothing was loaded at the close) and
+    ``corrected`` (the rest of the difference), so that closed + late +
+    corrected = final.
+
+    At any time a purchase id counts with its latest load before that time. A
+    row is therefore part of what was known at a close if it was loaded before
+    it and the next load of its id was not. The loads of an id are ranked in
+    one window, so the table is shuffled once and no view is built per month.
+    """
+    kept = ["purchase_id", "ingested_at", "ts", "price", "quantity", "amount", "returned", "churn"]
+    # The other columns only tell exact repeats from different rows.
+    rest = F.xxhash64(*[c for c in purchases.columns if c not in kept]).alias("_rest")
+    rows = purchases.where(F.col("purchase_id").isNotNull() & F.col("ingested_at").isNotNull()).select(*kept, rest).dropDuplicates()
+    loads = Window.partitionBy("purchase_id").orderBy("ingested_at")
+    ranked = rows.withColumn("_first", F.first("ingested_at").over(loads)).withColumn("_load", F.dense_rank().over(loads))
+    after = Window.partitionBy("purchase_id").orderBy("_load").rangeBetween(1, 1)
+    clean = clean_purchases(ranked.withColumn("_next", F.min("ingested_at").over(after)))
+
+    close = F.add_months(F.trunc("ts", "month"), 1).cast("timestamp_ntz")
+    views = {
+        "closed": (F.col("ingested_at") < close) & (F.col("_next").isNull() | (F.col("_next") >= close)),
+        "final": F.col("_next").isNull(),
+        "late": F.col("_next").isNull() & (F.col("_first") >= close),
+    }
+    sums = []
+    for part, counts in views.items():
+        sums += [
+            F.count_if(counts).alias(f"{part}_transactions"),
+            F.coalesce(F.sum(F.when(counts, F.col("amount"))), F.lit(0)).alias(f"{part}_sum_amount"),
+            F.coalesce(F.sum(F.when(counts, F.col("returned"))), F.lit(0.0)).alias(f"{part}_sum_returned"),
+        ]
+    months = clean.where(views["closed"] | views["final"]).groupBy(F.year("ts").alias("year"), F.month("ts").alias("month")).agg(*sums)
+    measures = ("transactions", "sum_amount", "sum_returned")
+    parts = [F.struct(F.lit(part).alias("part"), *[F.col(f"{part}_{m}").alias(m) for m in measures]) for part in views]
+    changed = [(F.col(f"final_{m}") - F.col(f"closed_{m}") - F.col(f"late_{m}")).alias(m) for m in measures]
+    return months.select("year", "month", F.inline(F.array(*parts, F.struct(F.lit("corrected").alias("part"), *changed))))

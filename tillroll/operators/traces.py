@@ -134,3 +134,45 @@ def position_stats(traces: DataFrame, stats=POSITION_STATS) -> DataFrame:
     found = exact_percentiles(readings, ["category", "coordinate"], "v", PERCENTILES).withColumnRenamed("stddev", "stdev")
     places = {f"p{int(p * 100)}": F.col("percentiles")[i] for i, p in enumerate(PERCENTILES)}
     return found.select("category", "coordinate", "n", *[places.get(s, F.col(s)).alias(s) for s in stats])
+
+
+EARTH_KM = 6371.0
+
+
+def great_circle_km(lon_a, lat_a, lon_b, lat_b):
+    """Distance of two points in degrees on a sphere of 6371 km radius."""
+    a, b = F.radians(lat_a), F.radians(lat_b)
+    h = F.pow(F.sin((b - a) / 2), 2) + F.cos(a) * F.cos(b) * F.pow(F.sin(F.radians(lon_b - lon_a) / 2), 2)
+    return F.lit(2 * EARTH_KM) * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+
+
+def _steps(values, change):
+    """Sum of ``change`` over neighbours in an array: 0 for one entry, NULL for none."""
+    later = F.slice(values, 2, F.greatest(F.size(values) - 1, F.lit(0)))
+    moves = F.zip_with(F.slice(values, 1, F.size(later)), later, change)
+    return F.when(F.size(values) > 0, F.aggregate(moves, F.lit(0.0), lambda total, x: total + x))
+
+
+def session_summary(traces: DataFrame) -> DataFrame:
+    """One row per trace: its readings, duration, distance, climb and mean
+    heart rate.
+
+    Positions are pairs of longitude and latitude at the same place of their
+    arrays; pairs that lack one or lie off the globe are skipped. Only rises
+    between successive altitudes count as climb. Everything is folded within
+    the row, so nothing is shuffled.
+    """
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    usable = traces.select(
+        "id", "cust_id", "category", F.size("date_time").alias("readings"),
+        (F.expr("timestampdiff(MICROSECOND, array_min(date_time), array_max(date_time))") / 60e6).alias("duration_minutes"),
+        F.filter(F.arrays_zip("longitude", "latitude"), lambda p: p["longitude"].between(-180, 180) & p["latitude"].between(-90, 90)).alias("_places"),
+        F.filter("altitude", finite).alias("_heights"), F.filter("heart_rate", finite).alias("_rates"),
+    )
+    beats = F.aggregate("_rates", F.lit(0.0), lambda total, x: total + x)
+    return usable.select(
+        "id", "cust_id", "category", "readings", "duration_minutes",
+        _steps(F.col("_places"), lambda a, b: great_circle_km(a["longitude"], a["latitude"], b["longitude"], b["latitude"])).alias("distance_km"),
+        _steps(F.col("_heights"), lambda a, b: F.greatest(b - a, F.lit(0.0))).alias("climb_m"),
+        F.when(F.size("_rates") > 0, beats / F.size("_rates")).alias("mean_heart_rate"),
+    )

@@ -128,22 +128,8 @@ SELECT * FROM products
 WHERE id NOT IN (SELECT item_id FROM valid WHERE op_n = 'delete')"""
 
 
-def apply_product_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Next catalog snapshot after every valid request in request order.
-
-    Writes the snapshot, the quarantined requests, the not-found report and
-    the id high-water mark to a new run folder.
-    """
-    products, changes = _inputs(spark, base_dir)
-    out = ops.apply_product_changes(products, changes)
-    return _write_snapshot(
-        spark, "apply_product_changes", out["table"],
-        {"quarantine": out["quarantine"], "not_found": out["not_found"], "high_water": out["high_water"]},
-    )
-
-
-APPLY_PRODUCT_CHANGES_SQL = f"""
-WITH {_NORMALIZED_CTE},
+# Requests by product id; found: the row existed at that moment.
+_JUDGED_CTE = """
 m AS (SELECT coalesce(max(id), 0) AS hwm FROM products),
 ev AS (
   SELECT hwm + row_number() OVER (ORDER BY requested_at, change_id) AS id, 'insert' AS kind,
@@ -170,7 +156,26 @@ d AS (
 ),
 f AS (
   SELECT *, effective AND (first_del IS NULL OR key <= first_del) AS found FROM d
-),
+)"""
+
+
+def apply_product_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next catalog snapshot after every valid request in request order.
+
+    Writes the snapshot, the quarantined requests, the not-found report and
+    the id high-water mark to a new run folder.
+    """
+    products, changes = _inputs(spark, base_dir)
+    out = ops.apply_product_changes(products, changes)
+    return _write_snapshot(
+        spark, "apply_product_changes", out["table"],
+        {"quarantine": out["quarantine"], "not_found": out["not_found"], "high_water": out["high_water"]},
+    )
+
+
+APPLY_PRODUCT_CHANGES_SQL = f"""
+WITH {_NORMALIZED_CTE},
+{_JUDGED_CTE},
 fin AS (
   SELECT id, bool_or(first_del IS NOT NULL) AS deleted, bool_or(created IS NOT NULL) AS is_new,
          arg_max(name, key) FILTER (WHERE found AND kind IN ('insert', 'update')) AS name,
@@ -189,6 +194,27 @@ UNION ALL
 SELECT id, name, description, price FROM fin WHERE is_new AND NOT deleted"""
 
 
+def product_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each catalog product with the time it was valid."""
+    return ops.product_history(*_inputs(spark, base_dir))
+
+
+PRODUCT_HISTORY_SQL = f"""
+WITH {_NORMALIZED_CTE},
+{_JUDGED_CTE},
+u AS (
+  SELECT id, name, description, price, NULL AS change_id, NULL AS valid_from, 0 AS key, 'catalog' AS kind FROM products
+  UNION ALL
+  SELECT id, name, description, price, change_id, requested_at, key, kind FROM f WHERE found
+),
+v AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY id ORDER BY key) AS INT) AS version,
+         lead(valid_from) OVER (PARTITION BY id ORDER BY key) AS valid_to
+  FROM u
+)
+SELECT id, version, name, description, price, change_id, valid_from, valid_to FROM v WHERE kind <> 'delete'"""
+
+
 def search_products(spark: SparkSession, base_dir: str, criteria: dict | None = None) -> DataFrame:
     """Catalog rows equal to every given (column, value) pair; all rows
     when no pair is given."""

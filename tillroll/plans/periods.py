@@ -174,3 +174,34 @@ SELECT category, current_amount, past_amount,
        CASE WHEN past_amount = 0 THEN NULL
             ELSE {half_up('100 * (current_amount - past_amount)', 'past_amount')} END AS growth_pct
 FROM s"""
+
+
+def sales_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly sales as known at month end and today, and what lies between."""
+    return ops.sales_restatement(read_table(spark, base_dir, "purchases"))
+
+
+def _restatement_sql() -> str:
+    sums = "count(*) FILTER (WHERE {0}) AS {1}_n, coalesce(sum(amount) FILTER (WHERE {0}), 0) AS {1}_a, coalesce(sum(returned) FILTER (WHERE {0}), 0) AS {1}_r"
+    views = {"closed": "ingested_at = at_close", "final": "ingested_at = last_load", "late": "ingested_at = last_load AND first_load >= close"}
+    columns = {part: [f"{part}_{m}" for m in "nar"] for part in views}
+    columns["corrected"] = [f"final_{m} - closed_{m} - late_{m}" for m in "nar"]
+    parts = [f"SELECT year, month, '{part}' AS part, CAST({n} AS BIGINT) AS transactions, CAST({a} AS BIGINT) AS sum_amount, CAST({r} AS DOUBLE) AS sum_returned FROM s"
+             for part, (n, a, r) in columns.items()]
+    return f"""
+WITH d AS (SELECT DISTINCT * FROM purchases),
+c AS (SELECT *, date_trunc('month', ts) + INTERVAL 1 MONTH AS close FROM d),
+known AS (
+  SELECT c.*, (SELECT max(x.ingested_at) FROM d x WHERE x.purchase_id = c.purchase_id AND x.ingested_at < c.close) AS at_close,
+         max(ingested_at) OVER (PARTITION BY purchase_id) AS last_load, min(ingested_at) OVER (PARTITION BY purchase_id) AS first_load
+  FROM c
+),
+{CLEAN_CTE.replace("FROM purchases", "FROM known")},
+s AS (
+  SELECT CAST(year(ts) AS INT) AS year, CAST(month(ts) AS INT) AS month, {", ".join(sums.format(test, part) for part, test in views.items())}
+  FROM clean WHERE ingested_at = at_close OR ingested_at = last_load GROUP BY ALL
+)
+{" UNION ALL ".join(parts)}"""
+
+
+SALES_RESTATEMENT_SQL = _restatement_sql()

@@ -125,3 +125,33 @@ SELECT category, coordinate, count(*) AS n, min(x) AS min, quantile_cont(x, 0.25
        quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, quantile_cont(x, 0.95) AS p95, max(x) AS max,
        stddev_samp(x) AS stdev
 FROM v WHERE x IS NOT NULL AND NOT isnan(x) GROUP BY ALL"""
+
+
+def trace_session_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings, duration, distance, climb and mean heart rate per session."""
+    return ops.session_summary(_traces(spark, base_dir))
+
+
+TRACE_SESSION_SUMMARY_SQL = """
+WITH r AS (
+  SELECT id, generate_subscripts(i, 1) AS pos, unnest(i), unnest(lon) AS lon, unnest(lat) AS lat, unnest(alt) AS alt FROM (
+    SELECT id, longitude AS lon, latitude AS lat, altitude AS alt,
+           generate_series(1, greatest(coalesce(len(longitude), 0), coalesce(len(latitude), 0), coalesce(len(altitude), 0))) AS i
+    FROM traces)
+),
+p AS (
+  SELECT id, lon, lat, lag(lon) OVER w AS lon0, lag(lat) OVER w AS lat0
+  FROM r WHERE lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90 WINDOW w AS (PARTITION BY id ORDER BY pos)
+),
+d AS (
+  SELECT id, coalesce(sum(2 * 6371 * asin(sqrt(pow(sin(radians(lat - lat0) / 2), 2)
+         + cos(radians(lat0)) * cos(radians(lat)) * pow(sin(radians(lon - lon0) / 2), 2)))), 0) AS distance_km
+  FROM p GROUP BY id
+),
+h AS (SELECT id, alt - lag(alt) OVER (PARTITION BY id ORDER BY pos) AS rise FROM r WHERE isfinite(alt)),
+c AS (SELECT id, coalesce(sum(rise) FILTER (WHERE rise > 0), 0) AS climb_m FROM h GROUP BY id),
+b AS (SELECT id, avg(x) AS mean_heart_rate FROM (SELECT id, unnest(heart_rate) AS x FROM traces) WHERE isfinite(x) GROUP BY id)
+SELECT id, cust_id, category, CAST(len(date_time) AS INT) AS readings,
+       (epoch_us(list_max(date_time)) - epoch_us(list_min(date_time))) / 60e6 AS duration_minutes,
+       distance_km, climb_m, mean_heart_rate
+FROM traces LEFT JOIN d USING (id) LEFT JOIN c USING (id) LEFT JOIN b USING (id)"""

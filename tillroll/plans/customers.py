@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators import accounts, recommendations
+from tillroll.operators import active_customers as sketches
 from tillroll.operators import customers as ops
 from tillroll.operators.cleaning import clean_purchases
 from tillroll.plans.sqltext import CLEAN_CTE, half_up
@@ -240,3 +242,21 @@ SELECT facts.cust_id, best.name,
        CASE WHEN f > m THEN 'Female' WHEN m > f THEN 'Male' ELSE 'unknown' END AS gender,
        age, churned, first_ts, last_ts, name_spellings
 FROM facts LEFT JOIN best ON facts.cust_id IS NOT DISTINCT FROM best.cust_id"""
+
+
+def recommend_categories(spark: SparkSession, base_dir: str, cutoff: str = "2024-01-01 00:00:00") -> DataFrame:
+    """Three categories per customer, the likeliest next purchase first,
+    learned from purchases before ``cutoff``."""
+    return recommendations.recommend_categories(clean_purchases(read_table(spark, base_dir, "purchases")), cutoff)
+
+
+def active_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct customers of the last 7, 30 and 365 days for every day, from
+    sketches that are stored and can answer any other range of days."""
+    clean = clean_purchases(read_table(spark, base_dir, "purchases"))
+    return sketches.active_customers(sketches.write_customer_sketches(clean, new_run_folder(spark, "customer_sketches")))
+
+
+def merge_customer_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The person behind each customer account, and how many accounts they have."""
+    return accounts.merge_accounts(read_table(spark, base_dir, "customer_accounts"))

@@ -205,3 +205,12 @@ s AS (
 
 
 SALES_RESTATEMENT_SQL = _restatement_sql()
+
+# Monthly sales of the current version of each purchase line.
+CORRECTED_SALES_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM purchases),
+latest AS (SELECT * FROM d QUALIFY ingested_at = max(ingested_at) OVER (PARTITION BY purchase_id)),
+{CLEAN_CTE.replace("FROM purchases", "FROM latest")}
+SELECT CAST(year(ts) AS INT) AS year, CAST(month(ts) AS INT) AS month, count(*) AS transactions,
+       CAST(sum(quantity) AS BIGINT) AS sum_quantity, CAST(sum(amount) AS BIGINT) AS sum_amount, sum(returned) AS sum_returned
+FROM clean GROUP BY ALL"""

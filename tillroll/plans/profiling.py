@@ -82,7 +82,7 @@ def _describe_sql() -> str:
         v = f"(CASE WHEN NOT isnan({n}) THEN {n} END)" if n == "returned" else f"CAST({n} AS DOUBLE)"
         parts.append(
             f"SELECT '{n}' AS column_name, count({v}) AS count, avg({v}) AS mean, "
-            f"stddev_samp({v}) AS stddev, CAST(min({v}) AS DOUBLE) AS min, "
+            f"stddev_samp({v} - (SELECT min({v}) FROM purchases)) AS stddev, CAST(min({v}) AS DOUBLE) AS min, "
             f"quantile_cont({v}, 0.25) AS q25, quantile_cont({v}, 0.5) AS median, "
             f"quantile_cont({v}, 0.75) AS q75, CAST(max({v}) AS DOUBLE) AS max FROM purchases"
         )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators import meetings
 from tillroll.operators import traces as ops
 from tillroll.sources.tables import read_table
 
@@ -155,3 +156,23 @@ SELECT id, cust_id, category, CAST(len(date_time) AS INT) AS readings,
        (epoch_us(list_max(date_time)) - epoch_us(list_min(date_time))) / 60e6 AS duration_minutes,
        distance_km, climb_m, mean_heart_rate
 FROM traces LEFT JOIN d USING (id) LEFT JOIN c USING (id) LEFT JOIN b USING (id)"""
+
+
+def sessions_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of sessions of different customers that passed close to each other."""
+    return meetings.sessions_together(read_table(spark, base_dir, "group_traces"))
+
+
+SESSIONS_TOGETHER_SQL = """
+WITH r AS (
+  SELECT id, cust_id, unnest(date_time) AS t, unnest(longitude) AS lon, unnest(latitude) AS lat FROM group_traces
+),
+u AS (SELECT * FROM r WHERE t IS NOT NULL AND lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90),
+m AS (
+  SELECT a.id AS session_a, b.id AS session_b, least(a.t, b.t) AS t,
+         12742000 * asin(sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
+         + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2))) AS d
+  FROM u a JOIN u b ON a.id < b.id AND a.cust_id <> b.cust_id
+   AND b.t BETWEEN a.t - INTERVAL 10 SECOND AND a.t + INTERVAL 10 SECOND
+)
+SELECT session_a, session_b, min(t) AS first_met, min(d) AS min_distance_m FROM m WHERE d <= 30 GROUP BY ALL"""

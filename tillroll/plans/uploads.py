@@ -74,8 +74,9 @@ def upload_and_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_workbooks_to_table(spark: SparkSession, path: str, folder: str | None = None) -> dict:
-    """Decode every workbook under ``path`` once, write the typed rows and
-    the quarantined rows under ``folder`` and return them read back."""
+    """Decode every workbook under ``path`` once, write the typed rows, the
+    quarantined rows and the metadata per file under ``folder`` and return them
+    read back."""
     from tillroll.sources import workbooks
 
     folder = folder or new_run_folder(spark, "load_purchase_workbooks")
@@ -83,15 +84,8 @@ def load_workbooks_to_table(spark: SparkSession, path: str, folder: str | None =
     parsed = spark.read.parquet(f"{folder}/parsed")
     workbooks.workbook_rows(parsed).write.parquet(f"{folder}/rows")
     workbooks.workbook_quarantine(parsed).write.parquet(f"{folder}/quarantine")
-    return {name: spark.read.parquet(f"{folder}/{name}") for name in ("rows", "quarantine")}
-
-
-def workbook_metadata(books: dict) -> DataFrame:
-    """Data rows per workbook and the columns read from it."""
-    names = F.array(*[F.lit(name) for name in up.UPLOAD_HEADER])
-    rows = books["rows"].select("source_file").union(books["quarantine"].where("row_no is not null").select("source_file"))
-    return rows.groupBy(F.col("source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("num_rows")) \
-        .select("file_name", "num_rows", F.size(names).alias("num_columns"), names.alias("column_names"))
+    workbooks.workbook_metadata(parsed).write.parquet(f"{folder}/metadata")
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in ("rows", "quarantine", "metadata")}
 
 
 def report_from_folder(spark: SparkSession, path: str, folder: str | None = None) -> dict:
@@ -113,5 +107,5 @@ def report_from_folder(spark: SparkSession, path: str, folder: str | None = None
         "rejected": spark.read.parquet(f"{folder}/rejected"),
         "lines": texts["quarantine"],
         "rows": books["quarantine"],
-        "metadata": texts["metadata"].unionByName(workbook_metadata(books)),
+        "metadata": texts["metadata"].unionByName(books["metadata"]),
     }

@@ -75,22 +75,17 @@ def upload_metadata(lines: DataFrame) -> DataFrame:
     """Per file: name, data rows, number of columns and column names.
 
     Data rows are all lines after the first that are neither blank nor a
-    repeat of the header; malformed lines still count. The per-file header
-    table is tiny and is joined to the lines (adaptive execution broadcasts it).
+    repeat of the header; malformed lines still count. Equal lines of a file are
+    counted first, so the header's count falls out of the same pass.
     """
     texted = _line_text(lines)
-    headers = _headers(texted)
-    body = texted.where((F.col("line_no") > 1) & (F.trim(F.col("text")) != ""))
-    counts = body.join(headers, "file_name").groupBy("file_name").agg(
-        F.count_if(F.col("text") != F.col("header")).alias("num_rows")
-    )
+    first = F.col("line_no") == 1
+    counted = texted.groupBy("file_name", F.xxhash64("text").alias("_line")).agg(
+        F.max(F.when(first, F.col("text"))).alias("header"), F.count_if(~first & (F.trim("text") != "")).alias("_n"))
+    files = counted.groupBy("file_name").agg(
+        F.max("header").alias("header"), F.sum(F.when(F.col("header").isNull(), F.col("_n")).otherwise(0)).alias("num_rows"))
     names = F.transform(F.split(F.col("header"), ",", -1), lambda s: F.trim(s))
-    return headers.join(counts, "file_name", "left").select(
-        "file_name",
-        F.coalesce(F.col("num_rows"), F.lit(0)).cast("bigint").alias("num_rows"),
-        F.size(names).cast("int").alias("num_columns"),
-        names.alias("column_names"),
-    )
+    return files.where(F.col("header").isNotNull()).select("file_name", "num_rows", F.size(names).alias("num_columns"), names.alias("column_names"))
 
 
 def _field_count(text: Column) -> Column:

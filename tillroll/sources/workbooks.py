@@ -28,9 +28,9 @@ _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _BATCH_ROWS = 10_000
-_RAW_COLUMNS = ["source_file", "row_no"] + [f"f_{c}" for c in UPLOAD_TARGETS] + ["header_ok"]
+_RAW_COLUMNS = ["source_file", "row_no"] + [f"f_{c}" for c in UPLOAD_TARGETS] + ["header_ok", "header"]
 RAW_SCHEMA = "source_file string, row_no bigint, " + ", ".join(
-    f"f_{c} string" for c in UPLOAD_TARGETS) + ", header_ok boolean"
+    f"f_{c} string" for c in UPLOAD_TARGETS) + ", header_ok boolean, header array<string>"
 
 
 def _column_index(ref: str) -> int:
@@ -98,8 +98,9 @@ def _decode(batches):
             name = path.rsplit("/", 1)[-1]
             try:
                 yield from _decode_file(name, bytes(content))
-            except (zipfile.BadZipFile, ET.ParseError, KeyError, ValueError, IndexError):
-                # One row without a header verdict stands for the damaged file.
+            except Exception:
+                # Damage shows in many ways (archive, compression, XML, missing parts), and none may stop
+                # the other files. One row without a header verdict stands for the damaged file.
                 yield pd.DataFrame([[name, None] + [None] * (len(_RAW_COLUMNS) - 2)], columns=_RAW_COLUMNS)
 
 
@@ -113,12 +114,14 @@ def _decode_file(name: str, content: bytes):
             names = {(v or "").strip(): i for i, v in cells.items()}
             header_pos = [names.get(h) for h in UPLOAD_HEADER]
             header_ok = all(p is not None for p in header_pos)
+            header = [(cells.get(i) or "").strip() for i in range(max(cells, default=-1) + 1)]
+            out.append([name, row_no] + [None] * len(UPLOAD_TARGETS) + [header_ok, header])
             continue
         values = [cells.get(p) if p is not None else None for p in header_pos]
         values = [None if v == "" else v for v in values]
         if shift and values[date] and re.fullmatch(r"[0-9]+([.][0-9]+)?", values[date]):
             values[date] = str(decimal.Decimal(values[date]) + shift)
-        out.append([name, row_no] + values + [header_ok])
+        out.append([name, row_no] + values + [header_ok, None])
         if len(out) >= _BATCH_ROWS:
             yield pd.DataFrame(out, columns=_RAW_COLUMNS)
             out = []
@@ -127,7 +130,8 @@ def _decode_file(name: str, content: bytes):
 
 
 def read_workbook_cells(spark: SparkSession, path: str, glob: str = "*.{xlsx,xltx}") -> DataFrame:
-    """Raw cell text of every data row of every workbook under ``path``."""
+    """Raw cell text of every row of every workbook under ``path``; header rows
+    have the column names in ``header`` and no cells."""
     ship_by_value(__name__)
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
     return files.select("path", "content").mapInPandas(_decode, RAW_SCHEMA)
@@ -146,6 +150,9 @@ def load_purchase_workbooks(spark: SparkSession, path: str, glob: str = "*.{xlsx
 
     Returns ``{"parsed": every row with its reason, "rows": source_file +
     purchase columns, "quarantine": source_file, row_no, reason}``. Empty cells are NULL in any column.
+    A file that cannot be decoded is quarantined without a row number; rows
+    that were read before the damage stay in the result. Spark's reader leaves
+    out files of 0 bytes.
     Numbers with a non-zero fractional part where an integer is expected,
     text in number columns and unreadable dates are quarantined.
     """
@@ -155,15 +162,23 @@ def load_purchase_workbooks(spark: SparkSession, path: str, glob: str = "*.{xlsx
     raw = raw.withColumns({f"f_{c}": e for c, e in integral.items()})
     typed = type_purchase_fields(raw, ts_parser=_serial_or_text, required=()).withColumn(
         "reason", F.when(F.col("header_ok").isNull(), F.lit("damaged_file"))
-        .when(~F.col("header_ok"), F.lit("bad_header")).otherwise(F.col("reason"))
+        .when(~F.col("header_ok") & F.col("header").isNull(), F.lit("bad_header")).otherwise(F.col("reason"))
     )
-    parsed = typed.select("source_file", "row_no", *UPLOAD_TARGETS, "reason")
+    parsed = typed.select("source_file", "row_no", *UPLOAD_TARGETS, "reason", "header")
     return {"parsed": parsed, "rows": workbook_rows(parsed), "quarantine": workbook_quarantine(parsed)}
 
 
 def workbook_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull()).select("source_file", *UPLOAD_TARGETS)
+    return parsed.where(F.col("reason").isNull() & F.col("header").isNull()).select("source_file", *UPLOAD_TARGETS)
 
 
 def workbook_quarantine(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("source_file", "row_no", "reason")
+
+
+def workbook_metadata(parsed: DataFrame) -> DataFrame:
+    """Per workbook with a readable header: its data rows, and the number and
+    names of the columns in its file."""
+    return parsed.where(F.col("row_no").isNotNull()).groupBy(F.col("source_file").alias("file_name")).agg(
+        F.count_if(F.col("header").isNull()).alias("num_rows"), F.max("header").alias("column_names"),
+    ).select("file_name", "num_rows", F.size("column_names").alias("num_columns"), "column_names")

@@ -104,28 +104,33 @@ def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                rows, starts, sizes, hashes = [], [], [], []
+                rows, starts, sizes, hashes, new = [], [], [], [], []
                 for row, text in enumerate(part.column(1).to_pylist()):
+                    seen = set()
                     for start, end in passage_runs(cut_points(text), min_bytes):
                         rows.append(row)
                         starts.append(start)
                         sizes.append(end - start)
                         hashes.append(xxhash.xxh3_64_intdigest(text[start:end]))
+                        new.append(hashes[-1] not in seen)
+                        seen.add(hashes[-1])
                 yield pa.RecordBatch.from_arrays([
                     part.column(0).take(pa.array(rows, pa.int64())), pa.array(starts, pa.int32()), pa.array(sizes, pa.int32()),
-                    pa.array(np.array(hashes, np.uint64).view(np.int64)),
-                ], ["id", "start", "size", "digest"])
+                    pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(new, pa.bool_()),
+                ], ["id", "start", "size", "digest", "new"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()) \
         .select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    runs = written(texts.mapInArrow(digests, f"id {kind}, start int, size int, digest long"), "runs")
-    # Ids alone tell which runs repeat; places are only compared for those.
-    shared = written(runs.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-                     .where("first_id <> last_id").select("digest", "first_id"), "shared_runs")
-    again = written(join_measured(runs, shared, "digest"), "repeated_runs")
-    firsts = again.where("id = first_id").groupBy("digest").agg(F.min("start").alias("first_start"))
-    return again.where("id <> first_id").join(firsts, "digest").select("id", "start", "size", "first_id", "first_start")
+    runs = written(texts.mapInArrow(digests, f"id {kind}, start int, size int, digest long, new boolean"), "runs")
+    # The first place comes out of the grouping, where each task sums up its own
+    # rows; of a run that a document holds twice only the first counts. The
+    # groups are stored, so that the join reads two plain shuffles, of which
+    # Spark can split the partition of a very common passage.
+    places = runs.groupBy("digest").agg(
+        F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.min_by("start", F.when(F.col("new"), F.col("id"))).alias("first_start"))
+    shared = written(places.where("first_id <> last_id").drop("last_id"), "shared_runs")
+    return runs.join(shared, "digest").where("id <> first_id").select("id", "start", "size", "first_id", "first_start")
 
 
 def main_passages(runs: list[dict], min_bytes: int) -> list[dict]:

@@ -8,7 +8,7 @@ import uuid
 
 import numpy as np
 from pyarrow.fs import FileSystem, FileType, LocalFileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.session import new_run_folder
@@ -25,6 +25,12 @@ def written(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def use_small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand texts to Python in batches of ``rows`` from now on. Python workers
+    live as long as the session and keep the memory of their largest batch."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
 def join_measured(
     left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner", max_rows: int = 500_000, array_col: str | None = None,
 ) -> DataFrame:

@@ -22,7 +22,7 @@ UNUSUAL = re.compile("[^\t\n\r -~À-ÖØ-öø-įı-ſ]")
 _printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _printable)}
 #: Words and pieces kept by one process, about 200 bytes each.
-MAX_WORDS, MAX_PIECES = 300_000, 1_000_000
+MAX_WORDS, MAX_PIECES = 250_000, 400_000
 BATCH_BYTES = 1 << 21
 
 

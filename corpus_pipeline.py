@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.decontamination import find_leaks
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.simhash import near_duplicates
-from tillroll.llm.storage import join_measured, written
+from tillroll.llm.storage import join_measured, use_small_batches, written
 from tillroll.llm.substring_dedup import remove_repeats
 from tillroll.llm.tokens import default_tokenizer_file
 from tillroll.llm.toxicity import lexicon_from_labels, toxicity
@@ -26,6 +26,7 @@ from tillroll.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents with a toxicity score of 0.3 or more. The lexicon is
     learned from the labelled documents among ``docs``."""
+    use_small_batches(spark)
     lexicon = lexicon_from_labels(docs, read_table(spark, base_dir, "labels"))
     return docs.where(toxicity(F.col("text"), lexicon)["score"] < 0.3)
 
@@ -34,6 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     """Keep one document of each group of near duplicates: the one with the
     smallest id. Rows that share an id are one document, of which one row
     stays; rows without an id stay."""
+    use_small_batches(spark)
     groups = written(near_duplicates(docs), "near_duplicates")
     others = written(groups.where("doc_id <> component_id").select("doc_id").distinct(), "duplicate_ids")
     repeated = written(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated_ids")
@@ -46,6 +48,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds too; ``n_chars`` follows the text."""
+    use_small_batches(spark)
     return remove_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
@@ -57,6 +60,7 @@ def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Tokenize the documents that are left and pack them into sequences."""
+    use_small_batches(spark)
     return pack_documents(docs, default_tokenizer_file())
 
 

@@ -40,23 +40,26 @@ def replace_pairs(
     every other one from the left is replaced.
     """
     first = int(ids.max(initial=0)) + 1
-    symbols, rules = ids.astype(np.uint64), []
+    # Pairs of symbols under 2**16 fit 32 bits, which sort twice as fast.
+    kind, half = (np.uint32, 16) if first + rounds * per_round < 0xFFFF else (np.uint64, 32)
+    none = kind(np.iinfo(kind).max)
+    symbols, rules = ids.astype(kind), []
     for _ in range(rounds):
         if len(symbols) < 2:
             break
-        pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
+        pairs = symbols[:-1] << kind(half) | symbols[1:]
         borders = ends[(ends > 0) & (ends < len(symbols))] - 1
-        pairs[borders] = np.uint64(0xFFFFFFFFFFFFFFFF)
+        pairs[borders] = none
         ordered = np.sort(pairs)
         edges = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]]))
         counts, kinds = np.diff(edges), ordered[edges[:-1]]
-        usable = (counts >= min_count) & (kinds != np.uint64(0xFFFFFFFFFFFFFFFF))
+        usable = (counts >= min_count) & (kinds != none)
         counts, kinds = counts[usable], kinds[usable]
         chosen = np.sort(kinds[np.argsort(-counts, kind="stable")[:per_round]])
         if not len(chosen):
             break
         # A small table of hashes rules out most pairs before the exact search.
-        short = lambda x: x * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)
+        short = lambda x: x * kind(0x9E3779B1 if half == 16 else 0x9E3779B97F4A7C15) >> kind(2 * half - 18)
         listed = np.zeros(1 << 18, bool)
         listed[short(chosen)] = True
         at = np.flatnonzero(listed[short(pairs)])
@@ -66,13 +69,13 @@ def replace_pairs(
         run_start = np.concatenate([[True], np.diff(at) > 1])
         offset = at - at[run_start][np.cumsum(run_start) - 1]
         at, rule = at[offset % 2 == 0], rule[offset % 2 == 0]
-        symbols[at] = np.uint64(first + sum(map(len, rules))) + rule.astype(np.uint64)
+        symbols[at] = kind(first + sum(map(len, rules))) + rule.astype(kind)
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
         ends = np.concatenate([[0], np.cumsum(keep)])[ends]
         symbols = symbols[keep]
-        rules.append(np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], axis=1))
-    return symbols, ends, np.concatenate(rules or [np.empty((0, 2), np.uint64)]), first
+        rules.append(np.stack([chosen >> kind(half), chosen & kind((1 << half) - 1)], axis=1))
+    return symbols, ends, np.concatenate(rules or [np.empty((0, 2), kind)]), first
 
 
 def encode_shard(doc_ids: np.ndarray, texts: list[np.ndarray], start: int) -> list[bytes]:

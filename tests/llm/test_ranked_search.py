@@ -62,8 +62,8 @@ def test_bounds_exclude_most_documents(spark):
     index = search.index_documents(frame)
     queries = search.weigh_queries(frame, index, items)
     best = {q: s for q, rank, _, s in plain_search(docs, items, 10) if rank == 10}
-    kept = index.mapInArrow(search._not_excluded(queries, np.array([best[0], best[1]])), "id long, query int")
-    assert kept.count() < 0.2 * 2 * len(docs)
+    kept = index.mapInArrow(search._not_excluded(queries, np.array([best[0], best[1]])), "id long, wanted binary")
+    assert 20 <= kept.count() < 0.2 * len(docs)
 
 
 def test_empty_tables(spark):

@@ -33,7 +33,7 @@ from tillroll.sources.tables import read_table
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 #: Occurrences from which on a term has another mark in the signature.
 LEVELS = (1, 2, 4, 8, 16)
-MARKS, BITS_PER_MARK = 3, 8
+MARKS, BITS_PER_MARK = 4, 12
 BLOCK_DOCS, BLOCK_BITS = 512, 1 << 25
 BATCH_BYTES = 1 << 21
 QUERIES_AT_ONCE = 1000
@@ -65,9 +65,9 @@ def _text_groups(texts: list[str]) -> Iterator[tuple[int, list[str]]]:
             first, size = i + 1, 0
 
 
-def _slice_rows(hashes: np.ndarray, level: int | np.ndarray, bits: int) -> np.ndarray:
+def _slice_rows(hashes: np.ndarray, level: int, bits: int) -> np.ndarray:
     """The slices that mark each hash at a level, one column per mark."""
-    keys = mixed(hashes + np.uint64(0x632BE59BD9B4E019) * (np.asarray(level).astype(np.uint64) + np.uint64(1)))
+    keys = mixed(hashes + np.uint64(0x632BE59BD9B4E019 * (level + 1) % (1 << 64)))
     step = mixed(keys) | np.uint64(1)
     return np.stack([((keys + np.uint64(m) * step) % np.uint64(bits)).astype(np.int64) for m in range(MARKS)], axis=-1)
 
@@ -209,19 +209,23 @@ def _likely_best(queries: Queries, k: int):
 
 
 def _not_excluded(queries: Queries, least: np.ndarray):
-    """All documents whose bound reaches the query's least useful score."""
+    """The documents whose bound reaches the least useful score of any query,
+    with a bitmap of these queries."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, sizes, bits, slices in zip(*(c.to_pylist() for c in batch.columns)):
-                q, column = np.nonzero(queries.bounds(ids, np.array(sizes), bits, slices) >= least[:, None])
-                yield pa.RecordBatch.from_arrays([pa.array(np.array(ids, np.int64)[column]), pa.array(q.astype(np.int32))], ["id", "query"])
+                reached = queries.bounds(ids, np.array(sizes), bits, slices) >= least[:, None]
+                kept = np.flatnonzero(reached.any(0))
+                bitmaps = np.packbits(reached[:, kept], axis=0).T
+                yield pa.RecordBatch.from_arrays([pa.array(np.array(ids, np.int64)[kept]), pa.array([b.tobytes() for b in bitmaps], pa.binary())], ["id", "wanted"])
 
     return run
 
 
-def _exact_scores(docs: DataFrame, pairs: DataFrame, queries: Queries, id_col: str, text_col: str) -> DataFrame:
-    """Scores above 0 of the pairs (id, query), from the whole texts."""
+def _exact_scores(docs: DataFrame, candidates: DataFrame, queries: Queries, id_col: str, text_col: str) -> DataFrame:
+    """Scores above 0 from the whole texts. ``candidates`` are ids with a bitmap
+    of the queries they may answer; an id can have several."""
 
     @F.pandas_udf("array<struct<query:int,score:long>>")
     def scored(texts: pd.Series, wanted: pd.Series) -> pd.Series:
@@ -229,25 +233,31 @@ def _exact_scores(docs: DataFrame, pairs: DataFrame, queries: Queries, id_col: s
         for text, own in zip(texts, wanted):
             terms = terms_of(text)
             counts = Counter(terms)
-            scores = [(int(q), queries.score(q, counts, len(terms))) for q in own]
+            asked = np.concatenate([np.flatnonzero(np.unpackbits(np.frombuffer(b, np.uint8))) for b in own])
+            scores = [(q, queries.score(q, counts, len(terms))) for q in set(asked.tolist())]
             found.append([{"query": q, "score": s} for q, s in scores if s > 0])
         return pd.Series(found, dtype=object)
 
-    wanted = written(pairs.groupBy("id").agg(F.collect_set("query").alias("wanted")), "search_candidates")
+    wanted = written(candidates.groupBy("id").agg(F.collect_list("wanted").alias("wanted")), "search_candidates")
     texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return written(join_measured(texts, wanted, "id").select("id", F.explode(scored("text", "wanted")).alias("_s")).select("id", "_s.query", "_s.score"), "search_scores")
 
 
 def _search(docs: DataFrame, index: DataFrame, queries: Queries, k: int, id_col: str, text_col: str) -> DataFrame:
+    @F.pandas_udf("binary")
+    def query_bitmap(numbers: pd.Series) -> pd.Series:
+        return pd.Series([np.packbits(np.bincount(n).astype(bool)).tobytes() for n in numbers], dtype=object)
+
     first = Window.partitionBy("query").orderBy(F.desc("bound"), "id")
     likely = index.mapInArrow(_likely_best(queries, k), "id long, query int, bound long") \
-        .withColumn("place", F.row_number().over(first)).where(F.col("place") <= k)
+        .withColumn("place", F.row_number().over(first)).where(F.col("place") <= k) \
+        .groupBy("id").agg(F.collect_set("query").alias("queries")).select("id", query_bitmap("queries").alias("wanted"))
     best = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     seeds = _exact_scores(docs, likely, queries, id_col, text_col).withColumn("rank", F.row_number().over(best))
     least = np.ones(len(queries.ids), np.int64)
     for row in seeds.where(F.col("rank") == k).collect():
         least[row.query] = row.score
-    found = _exact_scores(docs, index.mapInArrow(_not_excluded(queries, least), "id long, query int"), queries, id_col, text_col)
+    found = _exact_scores(docs, index.mapInArrow(_not_excluded(queries, least), "id long, wanted binary"), queries, id_col, text_col)
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 
 

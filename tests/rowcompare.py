@@ -10,7 +10,7 @@ import os
 
 import duckdb
 
-TABLES = ("purchases", "purchase_uploads", "products", "product_changes", "traces", "group_traces", "customer_accounts")
+TABLES = ("purchases", "purchase_uploads", "products", "product_changes", "traces", "group_traces", "customer_accounts", "purchase_products")
 
 
 def data_dir(name: str) -> str:

@@ -13,6 +13,7 @@ from tillroll.plans import catalog, periods, traces
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,name", [
     (periods, "sales_restatement"), (catalog, "product_history"), (traces, "trace_session_summary"), (catalog, "apply_product_changes"),
+    (catalog, "product_sales"),
 ])
 def test_jobs_match_sql(spark, tables, module, name):
     base = data_dir(tables)

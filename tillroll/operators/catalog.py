@@ -311,3 +311,18 @@ def duplicate_products(products: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("min_id"), F.max("id").alias("max_id"))
         .where(F.col("copies") > 1)
     )
+
+
+def product_sales(products: DataFrame, clean: DataFrame, sold: DataFrame) -> DataFrame:
+    """Sales per product: every catalog product, products that are no longer in
+    the catalog, and one row without an id for lines of unknown product.
+
+    ``sold`` names the ``product_id`` of a ``purchase_id``. Sales are summed per
+    product before they meet the catalog.
+    """
+    lines = clean.select("purchase_id", "quantity", "amount").join(sold.select("purchase_id", "product_id"), "purchase_id", "left")
+    sums = lines.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("quantity").alias("sum_quantity"), F.sum("amount").alias("sum_amount"))
+    listed = products.select("id", "name").join(sums, F.col("id") == F.col("product_id"), "full_outer")
+    measures = [F.coalesce(c, F.lit(0)).alias(c) for c in ("transactions", "sum_quantity", "sum_amount")]
+    return listed.select(F.coalesce("id", "product_id").alias("product_id"), "name", F.col("id").isNotNull().alias("in_catalog"), *measures)

@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import catalog as ops
+from tillroll.operators.cleaning import clean_purchases
+from tillroll.plans.sqltext import CLEAN_CTE
 from tillroll.session import new_run_folder
 from tillroll.sources.tables import read_table
 
@@ -234,3 +236,20 @@ def duplicate_products(spark: SparkSession, base_dir: str) -> DataFrame:
 DUPLICATE_PRODUCTS_SQL = """
 SELECT name, description, price, count(*) AS copies, min(id) AS min_id, max(id) AS max_id
 FROM products GROUP BY name, description, price HAVING count(*) > 1"""
+
+
+def product_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales per product, unsold and discontinued products included."""
+    clean = clean_purchases(read_table(spark, base_dir, "purchases"))
+    return ops.product_sales(read_table(spark, base_dir, "products"), clean, read_table(spark, base_dir, "purchase_products"))
+
+
+PRODUCT_SALES_SQL = f"""
+WITH {CLEAN_CTE},
+s AS (
+  SELECT product_id, count(*) AS n, sum(quantity) AS q, sum(amount) AS a
+  FROM clean LEFT JOIN purchase_products USING (purchase_id) GROUP BY product_id
+)
+SELECT coalesce(id, product_id) AS product_id, name, id IS NOT NULL AS in_catalog, coalesce(n, 0) AS transactions,
+       CAST(coalesce(q, 0) AS BIGINT) AS sum_quantity, CAST(coalesce(a, 0) AS BIGINT) AS sum_amount
+FROM products FULL JOIN s ON id = product_id"""

@@ -4,6 +4,7 @@ import io
 import zipfile
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from rowcompare import assert_same_rows, data_dir
 from test_added_jobs import _workbook
@@ -20,7 +21,7 @@ from tillroll.streaming.purchases import purchase_stream
 ], ids=["sales", "segments"])
 def test_totals_after_every_load_equal_a_recomputation(spark, tmp_path, start, read, sql):
     """Made-up loads: the odd table in three parts, the stream restarted for each."""
-    rows = spark.read.parquet(f"{data_dir('odd')}/purchases.parquet").withColumn("_part", F.ntile(3).over(__import__("pyspark").sql.Window.orderBy("ingested_at"))).cache()
+    rows = spark.read.parquet(f"{data_dir('odd')}/purchases.parquet").withColumn("_part", F.ntile(3).over(Window.orderBy("ingested_at"))).cache()
     for part in (1, 2, 3):
         rows.where(F.col("_part") == part).drop("_part").coalesce(2).write.mode("append").parquet(str(tmp_path / "source"))
         start(purchase_stream(spark, str(tmp_path / "source")), str(tmp_path / "totals"), str(tmp_path / "checkpoint")).awaitTermination()

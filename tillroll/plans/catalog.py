@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators import baskets
 from tillroll.operators import catalog as ops
 from tillroll.operators.cleaning import clean_purchases
 from tillroll.plans.sqltext import CLEAN_CTE
@@ -253,3 +254,30 @@ s AS (
 SELECT coalesce(id, product_id) AS product_id, name, id IS NOT NULL AS in_catalog, coalesce(n, 0) AS transactions,
        CAST(coalesce(q, 0) AS BIGINT) AS sum_quantity, CAST(coalesce(a, 0) AS BIGINT) AS sum_amount
 FROM products FULL JOIN s ON id = product_id"""
+
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five products that each product's buyers favour most."""
+    clean = clean_purchases(read_table(spark, base_dir, "purchases"))
+    return baskets.products_bought_together(clean, read_table(spark, base_dir, "purchase_products"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH {CLEAN_CTE},
+bought AS (
+  SELECT DISTINCT cust_id, product_id FROM clean JOIN purchase_products USING (purchase_id)
+  WHERE product_id IS NOT NULL AND cust_id <> 1000
+),
+buyers AS (SELECT product_id, count(*) AS n FROM bought GROUP BY ALL),
+shared AS (
+  SELECT a.product_id, b.product_id AS companion_id, count(*) AS shared
+  FROM bought a JOIN bought b ON a.cust_id = b.cust_id AND a.product_id <> b.product_id
+  GROUP BY ALL HAVING count(*) >= 5
+)
+SELECT s.product_id,
+       CAST(row_number() OVER (PARTITION BY s.product_id ORDER BY s.shared / c.n DESC, s.shared DESC, companion_id) AS INT) AS rank,
+       companion_id, s.shared,
+       CAST(s.shared AS DOUBLE) * (SELECT count(DISTINCT cust_id) FROM bought) / (p.n * c.n) AS lift
+FROM shared s JOIN buyers p ON p.product_id = s.product_id JOIN buyers c ON c.product_id = companion_id
+QUALIFY rank <= 5"""

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll.operators import forecasts
 from tillroll.operators import periods as ops
 from tillroll.operators.cleaning import clean_purchases
 from tillroll.plans.sqltext import CLEAN_CTE, half_up
+from tillroll.session import new_run_folder
 from tillroll.sources.tables import read_table
 
 
@@ -214,3 +217,17 @@ latest AS (SELECT * FROM d QUALIFY ingested_at = max(ingested_at) OVER (PARTITIO
 SELECT CAST(year(ts) AS INT) AS year, CAST(month(ts) AS INT) AS month, count(*) AS transactions,
        CAST(sum(quantity) AS BIGINT) AS sum_quantity, CAST(sum(amount) AS BIGINT) AS sum_amount, sum(returned) AS sum_returned
 FROM clean GROUP BY ALL"""
+
+
+
+def sales_forecast(spark: SparkSession, base_dir: str, cutoff: str = "2024-06-01") -> DataFrame:
+    """Expected income of every category for the four weeks from ``cutoff``,
+    learned from the sales before it. The model is saved to a new run folder."""
+    clean = _clean(spark, base_dir)
+    income = forecasts.weekly_income(clean, cutoff).cache()
+    model = None
+    if not income.isEmpty():
+        model = forecasts.train_income_model(income)
+        model.write().save(f"{new_run_folder(spark, 'sales_forecast')}/model")
+    sold = clean.where((F.col("ts") < F.lit(cutoff).cast("timestamp_ntz")) & F.col("category").isNotNull())
+    return forecasts.forecast_income(model, sold.select("category").distinct(), cutoff)

@@ -1,4 +1,7 @@
 import os
+import random
+import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,3 +56,28 @@ def test_held_out_accuracy(spark):
     right, wrong = (held.where(F.col("predicted") == 1).where(F.col("toxic") == x).count() for x in (1, 0))
     missed = held.where("predicted = 0 and toxic = 1").count()
     assert right / (right + missed) > 0.9 and right / (right + wrong) > 0.9
+
+
+def test_terms_match_a_plain_search():
+    # A term counts unless an exception phrase that covers it stands at the same place.
+    rng = random.Random(4)
+    automaton = toxicity.build_automaton(toxicity.BASE_LEXICON)
+    words = ["trash", "can", "clown", "fish", "clownfish", "pond", "scum", "idiot", "trashy", "bin", "word", "retardant", "fire"]
+    for _ in range(200):
+        text = toxicity.folded(" ".join(rng.choice(words) for _ in range(rng.randint(0, 25))))
+        places = lambda terms: [(m.start(), m.start() + len(t) + 1, t) for t in terms for m in re.finditer(f"(?= {t})", text)]
+        excused = places(toxicity.EXCEPTIONS)
+        want = [t for a, b, t in places(toxicity.BASE_LEXICON) if not any(x <= a and b <= y for x, y, _ in excused)]
+        assert sorted(toxicity.text_score(text, automaton)[1]) == sorted(want)
+
+
+def test_many_exceptions_take_little_time():
+    begin = time.perf_counter()
+    assert score("trash can trash bin " * 50_000 + "idiot")[1] == ["idiot"]
+    assert time.perf_counter() - begin < 20
+
+
+def test_documents_with_two_labels_count_as_toxic(spark):
+    docs = spark.createDataFrame([(i, f"zorgling number{i} word{i} zorgling") for i in range(60)] + [(i, "a fine day") for i in range(60, 300)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, x) for i in range(60) for x in (0, 1)] + [(i, 0) for i in range(60, 300)], "doc_id long, toxic int")
+    assert "zorgling" in toxicity.lexicon_from_labels(docs, labels)

@@ -13,8 +13,10 @@ that mark the toxic documents of a labelled sample.
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import accumulate
 
 import ahocorasick
 import pandas as pd
@@ -108,7 +110,7 @@ def _surprise(hits: int, total: int, others: int, all_others: int) -> float:
 
 
 def learn_lexicon(
-    labelled: DataFrame, text_col: str = "text", toxic_col: str = "toxic", min_docs: int = 3, max_terms: int = 2000,
+    labelled: DataFrame, text_col: str = "text", toxic_col: str = "toxic", min_docs: int = 3,
 ) -> dict[str, float]:
     """Word stems that mark toxic documents, with their log odds as weights.
 
@@ -116,9 +118,9 @@ def learn_lexicon(
     out. A stem counts when at least ``min_docs`` toxic documents hold it,
     chance does not explain its share among them and no longer stem is as
     common. Documents count only as often as the stem follows different words,
-    so copies of one toxic text do not turn its other words into terms. The
-    ``max_terms`` strongest are looked at, the strongest first;
-    stems that begin or continue one already kept are left out. Without toxic
+    so copies of one toxic text do not turn its other words into terms. They are
+    taken from the strongest on; stems that begin or continue one already kept
+    are left out. Without toxic
     documents the result is empty.
     """
     sample = written(labelled.select(
@@ -150,7 +152,7 @@ def learn_lexicon(
             ranked.append((-surprise, stem, weights[stem]))
     lexicon: dict[str, float] = {}
     parts: set[str] = set()
-    for _, stem, weight in sorted(ranked)[:max_terms]:
+    for _, stem, weight in sorted(ranked):
         shorter = {stem[:k] for k in range(STEM_LENGTHS[0], len(stem) + 1)}
         if stem not in parts and not shorter & lexicon.keys():
             lexicon[stem] = weight
@@ -175,10 +177,11 @@ def text_score(text: str | None, automaton: ahocorasick.Automaton) -> tuple[floa
     and set against the length; empty and NULL texts score 0."""
     plain = folded(text)
     found = [(end - len(term) + 1, end, term, weight) for end, (term, weight) in automaton.iter(plain)]
-    excused = [(start, end) for start, end, _, weight in found if weight is None]
+    excused = sorted((start, end) for start, end, _, weight in found if weight is None)
+    starts, reach = [start for start, _ in excused], [-1, *accumulate((end for _, end in excused), max)]
     counted = [
         (term, weight) for start, end, term, weight in found
-        if weight is not None and not any(a <= start and end <= b for a, b in excused)
+        if weight is not None and end > reach[bisect_right(starts, start)]
     ]
     pressure = sum(weight for _, weight in counted) / (1 + len(plain) / 400) if counted else 0.0
     return pressure / (1 + pressure), [term.strip() for term, _ in counted]
@@ -208,10 +211,11 @@ def score_toxicity(docs: DataFrame, lexicon: Mapping[str, float], id_col: str =
 
 def lexicon_from_labels(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> dict[str, float]:
     """Built-in lexicon extended from the labelled documents that are not held
-    out; about ``sample_rows`` of them at most are read for it."""
-    usable = labels.where(F.col("toxic").isNotNull() & (id_remainder("doc_id", 4) != 2)).select("doc_id", "toxic")
+    out; about ``sample_rows`` of them at most are read for it. A document with
+    different labels counts as toxic."""
+    usable = labels.where(F.col("toxic").isNotNull() & (id_remainder("doc_id", 4) != 2)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     fraction = min(1.0, sample_rows / max(1, usable.count()))
-    chosen = usable.where(share_of("doc_id", fraction)).dropDuplicates(["doc_id"])
+    chosen = usable.where(share_of("doc_id", fraction))
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return BASE_LEXICON | learn_lexicon(sample)
 

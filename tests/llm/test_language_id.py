@@ -62,3 +62,10 @@ def test_held_out_accuracy(spark):
     truth = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "lang").where("lang is not null")
     held = language_id.document_languages(spark, base).where("held_out").join(truth, "doc_id")
     assert held.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
+
+
+def test_texts_without_a_letter_and_ties():
+    counts = {name: np.unique(language_id.byte_windows("same words", 2), return_counts=True) for name in ("b", "a")}
+    trees = language_id.build_trees(counts, 2)
+    assert language_id.predict_text("½ ² 12", trees) == ("und", 0.0)
+    assert language_id.predict_text("words " * 50_000, trees) == ("a", 0.5)

@@ -13,7 +13,6 @@ look-ups.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +25,6 @@ from pyspark.sql import functions as F
 from tillroll.llm.folds import id_remainder, share_of
 from tillroll.sources.tables import read_table
 
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
@@ -148,8 +146,9 @@ def learn_trees(
 def predict_text(text: str | None, trees: ContextTrees | None) -> tuple[str, float]:
     """Language and confidence. The confidence compares the code lengths after
     dividing them by the square root of the text's size, so it grows with the
-    margin and the length; texts without a letter are ``und`` with 0."""
-    if trees is None or not text or not LETTER.search(text):
+    margin and the length; texts without a letter are ``und`` with 0. Of equally
+    short languages the first by name wins."""
+    if trees is None or not text or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0
     bits = trees.code_lengths(text)
     best = int(bits.argmin())

@@ -68,3 +68,14 @@ def test_rows(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, license string")
     assert sorted((r.doc_id or 0, r.license) for r in scan.scan_licenses(docs).collect()) == [(i, "MIT") for i in (0, 1, 1, 2, 2)]
     assert scan.scan_licenses(docs.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("name,wording", [(n, w) for n, ws in scan.TEMPLATES.items() for w in ws if len(w.split()) > 9])
+def test_altered_notices_match_a_search_by_wording(name, wording):
+    """A word put in and one left out: the license is that of the closest wording."""
+    words = wording.split()
+    at = next(i for i, w in enumerate(words) if w in ("is", "the", "this", "a", "in", "that", "are"))
+    text = " ".join([*words[:at], *words[at + 1:-3], "kindly", *words[-3:]])
+    closest = max(RANKER.primed, key=lambda t: scan.wording_differences(scan.TOKEN.findall(text.lower()), t[1])[0] * len(t[1]))[0]
+    (_, _, found, _, differences), = scan.find_notices(text, RANKER)
+    assert found == closest == name and len(differences) <= 2

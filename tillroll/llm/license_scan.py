@@ -1,9 +1,10 @@
 """License notices in documents, found by conditional compression.
 
-Parts of a text that share most words with a license template are compared
-with it word by word, which lists the exact differences in wording. Each match
-is compressed once alone and once with the template as a raw zstandard
-dictionary; only a template that shrinks it well is its source.
+Parts of a text that share most words with a license template are compressed
+once alone and once with the template as a raw zstandard dictionary. The
+templates are ranked by the bytes that they save. From the first on, each is
+then compared with the text word by word; the exact differences in wording
+confirm or refuse it.
 """
 
 from __future__ import annotations
@@ -109,10 +110,10 @@ class TemplateRanker:
             for name, wordings in templates.items() for wording in wordings
         ]
 
-    def reduction(self, part: str, primed: zstandard.ZstdCompressor) -> float:
-        """Share of the part's compressed size that a template saves."""
+    def sizes(self, part: str, primed: zstandard.ZstdCompressor) -> tuple[int, int]:
+        """Compressed size of a part alone and with a template."""
         data = part.lower().encode()
-        return 1 - len(primed.compress(data)) / len(self.plain.compress(data))
+        return len(self.plain.compress(data)), len(primed.compress(data))
 
 
 def similar_windows(words: list[str], ours: list[str], min_agreement: float) -> Iterator[tuple[int, int]]:
@@ -148,28 +149,32 @@ def wording_differences(theirs: list[str], ours: list[str]) -> tuple[float, list
 
 def find_notices(text: str | None, ranker: TemplateRanker, min_reduction: float = 0.3, min_agreement: float = 0.8) -> list[tuple]:
     """Confirmed notices of one text as values of ``FIELDS``, in their order.
-    Where notices overlap, the one with the fewest differences wins, then the
-    longest; a notice that differs in a version number or a decisive word is
-    not confirmed."""
-    text, found = text or "", set()
+
+    Windows of a block that may hold a template are ranked by the bytes that
+    the template saves on them. The wording of each is then looked at in this
+    order: a notice that differs in a version number or a decisive word is
+    refused, and so is one that overlaps a notice confirmed before. At least
+    ``min_reduction`` of a notice's compressed size must be saved."""
+    text, kept = text or "", []
     for start, end in candidate_blocks(text):
         tokens = list(TOKEN.finditer(text, start, end))
         words = [t.group().lower() for t in tokens]
-        for name, ours, primed in ranker.primed:
+        ranked = []
+        for place, (_, ours, primed) in enumerate(ranker.primed):
             for at, stop in similar_windows(words, ours, min_agreement):
-                agreement, differences, first, last = wording_differences(words[at:stop], ours)
-                if agreement < min_agreement or any(d[1:2].isdigit() or d[1:] in DECISIVE for d in differences):
-                    continue
-                begin, close = tokens[at + first].start(), tokens[at + last].end()
-                if "later" not in ours and OR_LATER.match(text, close):
-                    continue
-                found.add((len(differences), -agreement * len(ours), begin, close, name, tuple(differences), primed))
-    kept: list[tuple] = []
-    for _, _, begin, close, name, differences, primed in sorted(found, key=lambda x: x[:6]):
-        if all(close <= a or begin >= a + size for a, size, *_ in kept):
-            reduction = ranker.reduction(text[begin:close], primed)
-            if reduction >= min_reduction:
-                kept.append((begin, close - begin, name, reduction, list(differences)))
+                alone, helped = ranker.sizes(text[tokens[at].start():tokens[stop - 1].end()], primed)
+                ranked.append((helped - alone, at, stop, place))
+        for _, at, stop, place in sorted(ranked):
+            name, ours, primed = ranker.primed[place]
+            agreement, differences, first, last = wording_differences(words[at:stop], ours)
+            if agreement < min_agreement or any(d[1:2].isdigit() or d[1:] in DECISIVE for d in differences):
+                continue
+            begin, close = tokens[at + first].start(), tokens[at + last].end()
+            if "later" not in ours and OR_LATER.match(text, close) or any(begin < a + size and a < close for a, size, *_ in kept):
+                continue
+            alone, helped = ranker.sizes(text[begin:close], primed)
+            if 1 - helped / alone >= min_reduction:
+                kept.append((begin, close - begin, name, 1 - helped / alone, differences))
     return sorted(kept)
 
 

@@ -2,6 +2,7 @@ import os
 import random
 from collections import Counter
 
+import pytest
 import zstandard
 from pyspark.sql import functions as F
 
@@ -48,3 +49,16 @@ def test_verdicts_agree_with_labels(spark):
 
 def test_no_documents(spark):
     assert quality.profile_quality(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize("text", [
+    "भारत एक विशाल देश है जहाँ अनेक भाषाएँ बोली जाती हैं। गाँव के लोग सुबह जल्दी उठकर खेतों में काम करने जाते हैं। बच्चे पाठशाला में पढ़ते हैं और शाम को मैदान "
+    "में खेलते हैं। बाजार में ताजी सब्जियाँ, फल और मसाले मिलते हैं। वर्षा ऋतु में नदियाँ भर जाती हैं और चारों ओर हरियाली छा जाती है। दादी रात को पुरानी कहानियाँ सुनाती हैं।",
+    "清晨的市场已经十分热闹，卖菜的老人把新鲜的萝卜和白菜摆在路边。孩子们背着书包走过石桥，谈论昨天晚上看到的星星。河水很清，可以看见小鱼在水草之间游来游去。",
+    "Ранним утром рыбаки вышли на берег реки и долго смотрели на туман. Старая лодка скрипела, вода была холодной и тёмной, но ветер уже разгонял облака.",
+])
+def test_prose_of_other_scripts_is_in_the_band(text):
+    packer = zstandard.ZstdCompressor(level=3)
+    assert quality.text_profile(text, packer)[-1]
+    assert not quality.text_profile(text[:60] * 40, packer)[-1]
+    assert not quality.text_profile(text[:60] * 40_000, packer)[-1]

@@ -32,6 +32,8 @@ BANDS = (
     (65536, 0.36, 0.56),
     (1048576, 0.30, 0.56),
 )
+#: By how much each further byte in a character lowers the lowest share and raises the highest.
+WIDE_DROP, WIDE_RISE = 0.2, 0.1
 CHUNK_BYTES = 4096
 COLUMNS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -39,14 +41,20 @@ COLUMNS = (
 )
 
 
-def limits(size: int, bands=BANDS) -> tuple[float, float]:
-    """Lowest and highest compressed share for a text of ``size`` bytes."""
+def limits(size: int, char_bytes: float = 1.0, bands=BANDS) -> tuple[float, float]:
+    """Lowest and highest compressed share for a text of ``size`` bytes.
+
+    Where characters take several bytes, alphabets such as Devanagari or Thai
+    compress further, while each Chinese character says more. Both limits give
+    way with the mean number of bytes in a character.
+    """
     lengths, low, high = (np.array(x, float) for x in zip(*bands))
     at = np.log(max(size, 1))
-    return float(np.interp(at, np.log(lengths), low)), float(np.interp(at, np.log(lengths), high))
+    extra = char_bytes - 1
+    return float(np.interp(at, np.log(lengths), low)) * (1 - WIDE_DROP * extra), float(np.interp(at, np.log(lengths), high)) * (1 + WIDE_RISE * extra)
 
 
-def compression_bands(data: bytes, packer: zstandard.ZstdCompressor, bands=BANDS) -> tuple[float, float]:
+def compression_bands(data: bytes, packer: zstandard.ZstdCompressor, char_bytes: float = 1.0, bands=BANDS) -> tuple[float, float]:
     """Compressed share of the whole text, and the share of its fixed chunks
     that lie outside the limits. A last chunk under half size is left out
     unless it is the only one."""
@@ -58,7 +66,7 @@ def compression_bands(data: bytes, packer: zstandard.ZstdCompressor, bands=BANDS
         chunks.pop()
     odd = 0
     for chunk in chunks:
-        low, high = limits(len(chunk), bands)
+        low, high = limits(len(chunk), char_bytes, bands)
         odd += not low <= len(packer.compress(chunk)) / len(chunk) <= high
     return ratio, odd / len(chunks)
 
@@ -85,8 +93,9 @@ def text_profile(text: str | None, packer: zstandard.ZstdCompressor) -> tuple:
     data = text.encode()
     words = data.split()
     lines = [line for line in data.split(b"\n") if line.strip()]
-    ratio, odd = compression_bands(data, packer)
-    low, high = limits(len(data))
+    char_bytes = len(data) / len(text) if text else 1.0
+    ratio, odd = compression_bands(data, packer, char_bytes)
+    low, high = limits(len(data), char_bytes)
     return (
         len(words), len(text) - sum(map(text.count, " \t\n\v\f\r")), sum(map(text.count, "#*$%&|<>")),
         len(lines) - len(set(lines)), repeated_words(words), ratio, odd, low <= ratio <= high and odd <= 0.5,

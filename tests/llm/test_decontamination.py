@@ -55,3 +55,34 @@ def test_plan_has_no_python(spark):
     plan = leaks.find_leaks(docs, bench)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
     assert leaks.find_leaks(docs.where("false"), bench).count() == leaks.find_leaks(docs, bench.where("false")).count() == 0
+
+
+def test_number_tables_and_very_long_texts(spark):
+    series = "3 1 4 1 5 9 2 6"
+    table = " ".join(str(i % 10) for i in range(60_000))
+    texts = {1: table, 2: f"{table} {ITEMS[1][1]} {table}", 3: filler(40_000) + " " + ITEMS[0][1]}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    bench = spark.createDataFrame([*ITEMS[:2], (9, f"count the apples {series} in the green basket near the door today")], "item_id long, text string")
+    assert {tuple(r)[:2] for r in leaks.find_leaks(docs, bench).collect()} == {(2, 2), (3, 1)}
+
+
+def test_coverage_matches_a_plain_search(spark):
+    """Items without placeholders: the best run of windows at one shift."""
+    words = "sun moon tree lake bird stone".split()
+    items = {i: [rng.choice(words) for _ in range(9)] for i in range(12)}
+    texts = {}
+    for i in range(40):
+        own = items[i % 12]
+        texts[i] = [rng.choice(words) for _ in range(6)] + own[rng.randint(0, 3):rng.randint(6, 9)] + [rng.choice(words) for _ in range(6)]
+    windows = lambda ws: {i: tuple(ws[i:i + 5]) for i in range(len(ws) - 4)}
+    want = {}
+    for d, text in texts.items():
+        for i, item in items.items():
+            shifts = [a - b for a, x in windows(text).items() for b, y in windows(item).items() if x == y]
+            if shifts and max(map(shifts.count, shifts)) / 5 >= 0.5:
+                want[d, i] = max(map(shifts.count, shifts)) / 5
+    docs = spark.createDataFrame([(d, " ".join(t)) for d, t in texts.items()], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.coverage for r in leaks.find_leaks(docs, bench).collect()}
+    assert len(want) > 10 and want.keys() <= found.keys()
+    assert all(found[pair] >= share for pair, share in want.items())

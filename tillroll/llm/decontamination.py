@@ -73,7 +73,16 @@ def find_leaks(
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     held = texts.select("id", template_words(F.col("text")).alias("template")) \
         .select("id", F.posexplode(_windows(F.col("template"), window)).alias("at", "window"))
-    hits = written(join_measured(held, asked, "window").drop("window"), "benchmark_hits")
+    found = written(join_measured(held, written(asked.select("window").distinct(), "benchmark_vocabulary"), "window"), "benchmark_found")
+
+    # Tables of numbers hold the same window very often. Whether a document has
+    # enough of an item's windows is told from distinct ones, before places are paired.
+    total = F.greatest(F.first("item_words") - window + 1, F.lit(1))
+    shares = asked.groupBy("item", "window").agg(F.count(F.lit(1)).alias("places"), F.first("item_words").alias("item_words"))
+    likely = written(
+        found.select("id", "window").distinct().join(shares, "window").groupBy("id", "item")
+        .agg((F.sum("places") / total).alias("held")).where(F.col("held") >= min_coverage).select("id", "item"), "benchmark_likely")
+    hits = written(found.join(likely.join(asked, "item"), ["id", "window"]).drop("window"), "benchmark_hits")
 
     # Stretches of shifts overlap by half, so that one of them holds any
     # alignment; each shift also counts alone.
@@ -82,7 +91,6 @@ def find_leaks(
     kinds = F.array(*[F.struct(F.lit(wide).alias("wide"), place.cast("long").alias("place")) for wide, place in (
         (False, shift), (True, stretch), (True, stretch - 1))])
     aligned = hits.select("id", "item", "item_words", "item_at", "at", shift.alias("shift"), F.explode(kinds).alias("alignment"))
-    total = F.greatest(F.first("item_words") - window + 1, F.lit(1))
     covered = aligned.groupBy("id", "item", "alignment", "item_at").agg(F.first("item_words").alias("item_words")) \
         .groupBy("id", "item", "alignment").agg((F.count(F.lit(1)) / total).alias("coverage")).where(F.col("coverage") >= min_coverage)
     covered = written(covered, "benchmark_candidates")

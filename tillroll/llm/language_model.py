@@ -104,9 +104,10 @@ def _merged(parts: list[dict]) -> tuple[np.ndarray, np.ndarray]:
     return summed(np.concatenate([unpacked(p["keys"]) for p in parts]), np.concatenate([unpacked(p["counts"]) for p in parts]))
 
 
-def _by_split(parts: DataFrame, merge: Callable, schema: str) -> DataFrame:
-    """Bring the parts of each split together and hand them to ``merge``."""
-    together = parts.groupBy("split").agg(F.collect_list(F.struct("keys", "counts")).alias("parts"))
+def _by_split(parts: DataFrame, splits: int, merge: Callable, schema: str) -> DataFrame:
+    """Bring the parts of each split together and hand them to ``merge``, with
+    as many tasks as there are splits."""
+    together = parts.repartition(splits, "split").groupBy("split").agg(F.collect_list(F.struct("keys", "counts")).alias("parts"))
     return written(together.mapInArrow(merge, schema), "language_model_parts")
 
 
@@ -149,12 +150,12 @@ class BigramModel:
         """Number of each ascending word hash (-1 if unknown), its count, and its
         successor and predecessor figures."""
         ids, counts = np.full(len(hashes), -1), np.zeros(len(hashes), np.int64)
-        kinds = np.zeros((len(hashes), 4), np.uint32)
+        kinds = np.zeros((len(hashes), 4), np.uint64)
         for s, own, at in self._look_up("words", hashes, spread(hashes, self.splits)):
             ids[own] = self.offsets[s] + at
             counts[own] = self.array("counts", s, "<u8")[at]
             if figures:
-                kinds[own] = self.array("figures", s, "<u4").reshape(-1, 4)[at]
+                kinds[own] = self.array("figures", s, "<u8").reshape(-1, 4)[at]
         return ids, counts, kinds
 
     def pair_splits(self, keys: np.ndarray, left: np.ndarray, left_counts: np.ndarray) -> np.ndarray:
@@ -184,7 +185,7 @@ class BigramModel:
         first_counts = counts[by_id[np.searchsorted(ids, first, sorter=by_id)]] if len(keys) else np.empty(0, np.int64)
         found = np.zeros(len(keys), np.int64)
         for s, own, at in self._look_up("pairs", keys, self.pair_splits(keys, first, first_counts)):
-            found[own] = self.array("pair_counts", s, "<u4")[at]
+            found[own] = self.array("pair_counts", s, "<u8")[at]
         pairs[known] = found[back]
 
         discounts = np.array(self.discounts)
@@ -233,7 +234,7 @@ def train_bigram_model(texts: DataFrame, folder: str, text_col: str = "text") ->
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([x], pa.int64()) for x in (split, len(keys), int(counts.sum()) - begins, begins)], ["split", "n", "tokens", "texts"])
 
-    stored = _by_split(texts.mapInArrow(count_words, PART), store_words, "split long, n long, tokens long, texts long").collect()
+    stored = _by_split(texts.mapInArrow(count_words, PART), splits, store_words, "split long, n long, tokens long, texts long").collect()
     sizes = {r.split: r.n for r in stored}
     for split in range(splits):
         ensure_file(folder, f"words-{split:06d}")
@@ -269,7 +270,7 @@ def train_bigram_model(texts: DataFrame, folder: str, text_col: str = "text") ->
             for split, parts in zip(*(c.to_pylist() for c in batch.columns)):
                 keys, counts = _merged(parts)
                 put_file(folder, f"pairs-{split:06d}", [keys.astype("<u8").tobytes()])
-                put_file(folder, f"pair_counts-{split:06d}", [np.minimum(counts, 0xFFFFFFFF).astype("<u4").tobytes()])
+                put_file(folder, f"pair_counts-{split:06d}", [counts.astype("<u8").tobytes()])
                 left, right = keys // np.uint64(model.offsets[-1]), keys % np.uint64(model.offsets[-1])
                 figure, n = summed(np.concatenate([left * np.uint64(4) + np.minimum(counts, 3) - np.uint64(1), right * np.uint64(4) + np.uint64(3)]))
                 word = (figure // np.uint64(4)).astype(np.int64)
@@ -278,21 +279,21 @@ def train_bigram_model(texts: DataFrame, folder: str, text_col: str = "text") ->
                 for i in range(part.num_rows):
                     yield part.slice(i, 1).append_column("times", pa.array([times if i == 0 else [0] * 4], pa.list_(pa.int64())))
 
-    figures = _by_split(texts.mapInArrow(count_pairs, PART), store_pairs, f"{PART}, times array<long>")
+    figures = _by_split(texts.mapInArrow(count_pairs, PART), splits, store_pairs, f"{PART}, times array<long>")
     times = figures.agg(*[F.sum(F.col("times")[k]).alias(f"n{k}") for k in range(4)]).first()
 
     def store_figures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for split, parts in zip(*(c.to_pylist() for c in batch.columns)):
                 keys, counts = _merged(parts)
-                table = np.zeros(4 * (model.offsets[split + 1] - model.offsets[split]), "<u4")
-                table[keys.astype(np.int64) - 4 * model.offsets[split]] = np.minimum(counts, 0xFFFFFFFF)
+                table = np.zeros(4 * (model.offsets[split + 1] - model.offsets[split]), "<u8")
+                table[keys.astype(np.int64) - 4 * model.offsets[split]] = counts
                 put_file(folder, f"figures-{split:06d}", [table.tobytes()])
                 before = table.reshape(-1, 4)[:, 3].astype(np.int64)
                 values = [*np.bincount(np.minimum(before, 5), minlength=6)[1:].tolist(), int(before.sum())]
                 yield pa.RecordBatch.from_arrays([pa.array([values], pa.list_(pa.int64()))], ["before"])
 
-    rows = _by_split(figures.select("split", "keys", "counts"), store_figures, "before array<long>").collect()
+    rows = _by_split(figures.select("split", "keys", "counts"), splits, store_figures, "before array<long>").collect()
     before = np.sum([r.before for r in rows] or [[0] * 6], axis=0).tolist()
     for s in range(splits):
         for name in ("pairs", "pair_counts", "figures"):

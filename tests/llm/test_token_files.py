@@ -1,7 +1,9 @@
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -24,6 +26,22 @@ def test_round_trip_and_random_access():
     assert len(whole.symbols) == 0
 
 
+@pytest.mark.parametrize("highest", [40, 65_500, 4_000_000])
+def test_no_frequent_pair_is_left(highest):
+    rng = np.random.default_rng(highest)
+    phrases = [rng.integers(0, highest, n) for n in (1, 2, 3, 7, 40)]
+    texts = [np.concatenate([phrases[i] for i in rng.integers(0, 5, 12)]) for _ in range(300)] + [np.full(5000, highest), np.array([highest])]
+    ends = np.cumsum([len(t) for t in texts])
+    symbols, symbol_ends, rules, first = token_files.replace_pairs(np.concatenate(texts), ends, min_count=16)
+    documents = np.split(symbols, symbol_ends[:-1])
+    assert max(Counter(p for d in documents for p in zip(d.tolist(), d[1:].tolist())).values()) < 16
+
+    def ids(symbol):
+        return [symbol] if symbol < first else ids(rules[symbol - first][0]) + ids(rules[symbol - first][1])
+
+    assert all([i for s in d for i in ids(int(s))] == t.tolist() for d, t in zip(documents, texts, strict=True))
+
+
 def test_files_hold_every_document_in_order(spark, tmp_path):
     texts = [None, "", "a b c " * 200, "É ß", "one more", "日本 <|x"] + [f"text {i} again and again" * (i % 7) for i in range(60)]
     rows = [(1000 - 3 * i, t, 5) for i, t in enumerate(texts)] + [(1000, "twin", 5), (None, "no id", 5)]

@@ -29,33 +29,31 @@ SHARD_TOKENS = 1_000_000
 NO_ID = -(1 << 63)
 
 
-def replace_pairs(
-    ids: np.ndarray, ends: np.ndarray, rounds: int = 4, per_round: int = 4000, min_count: int = 16,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+def replace_pairs(ids: np.ndarray, ends: np.ndarray, min_count: int = 16) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """Re-Pair over one shard: symbols, document ends in symbols, rules, and the
     number of the first new symbol.
 
     Each round counts the pairs of neighbours within documents and replaces
-    the ``per_round`` most frequent ones at once. Where marked pairs overlap,
-    every other one from the left is replaced.
+    all that occur ``min_count`` times or more, until there are none. Where
+    such pairs overlap, every other one from the left is replaced. None of
+    them is left then, so later rounds only count pairs with a symbol made in
+    the round before.
     """
-    first = int(ids.max(initial=0)) + 1
-    # Pairs of symbols under 2**16 fit 32 bits, which sort twice as fast.
-    kind, half = (np.uint32, 16) if first + rounds * per_round < 0xFFFF else (np.uint64, 32)
-    none = kind(np.iinfo(kind).max)
-    symbols, rules = ids.astype(kind), []
-    for _ in range(rounds):
-        if len(symbols) < 2:
-            break
-        pairs = symbols[:-1] << kind(half) | symbols[1:]
-        borders = ends[(ends > 0) & (ends < len(symbols))] - 1
-        pairs[borders] = none
+    first = newest = total = int(ids.max(initial=0)) + 1
+    symbols, rules = ids.astype(np.uint32), []
+    while len(symbols) > 1:
+        # Pairs of symbols under 2**16 fit 32 bits, which sort twice as fast.
+        kind, half = (np.uint32, 16) if total < 0xFFFF else (np.uint64, 32)
+        countable = np.ones(len(symbols) - 1, bool)
+        if rules:
+            new = symbols >= newest
+            countable = new[:-1] | new[1:]
+        countable[ends[(ends > 0) & (ends < len(symbols))] - 1] = False
+        places = np.flatnonzero(countable)
+        pairs = symbols[places].astype(kind) << kind(half) | symbols[places + 1]
         ordered = np.sort(pairs)
-        edges = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]]))
-        counts, kinds = np.diff(edges), ordered[edges[:-1]]
-        usable = (counts >= min_count) & (kinds != none)
-        counts, kinds = counts[usable], kinds[usable]
-        chosen = np.sort(kinds[np.argsort(-counts, kind="stable")[:per_round]])
+        edges = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]])) if len(ordered) else np.zeros(1, np.int64)
+        chosen = ordered[edges[:-1][np.diff(edges) >= min_count]]
         if not len(chosen):
             break
         # A small table of hashes rules out most pairs before the exact search.
@@ -65,17 +63,18 @@ def replace_pairs(
         at = np.flatnonzero(listed[short(pairs)])
         rule = np.minimum(np.searchsorted(chosen, pairs[at]), len(chosen) - 1)
         exact = chosen[rule] == pairs[at]
-        at, rule = at[exact], rule[exact]
+        at, rule = places[at[exact]], rule[exact]
         run_start = np.concatenate([[True], np.diff(at) > 1])
         offset = at - at[run_start][np.cumsum(run_start) - 1]
         at, rule = at[offset % 2 == 0], rule[offset % 2 == 0]
-        symbols[at] = kind(first + sum(map(len, rules))) + rule.astype(kind)
+        symbols[at] = total + rule
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
         ends = np.concatenate([[0], np.cumsum(keep)])[ends]
         symbols = symbols[keep]
-        rules.append(np.stack([chosen >> kind(half), chosen & kind((1 << half) - 1)], axis=1))
-    return symbols, ends, np.concatenate(rules or [np.empty((0, 2), kind)]), first
+        rules.append(np.stack([chosen >> kind(half), chosen & kind((1 << half) - 1)], axis=1).astype(np.uint32))
+        newest, total = total, total + len(chosen)
+    return symbols, ends, np.concatenate(rules or [np.empty((0, 2), np.uint32)]), first
 
 
 def encode_shard(doc_ids: np.ndarray, texts: list[np.ndarray], start: int) -> list[bytes]:

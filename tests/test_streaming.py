@@ -35,6 +35,18 @@ def test_catalog_stream_with_restart(spark, tmp_path):
           apply_product_changes(products, changes)["table"])
 
 
+def test_current_catalog_is_partitioned_after_its_parts_are_united(spark, tmp_path):
+    """Otherwise joins on id fail once one of the parts is joined by broadcast."""
+    changed = spark.sql("SELECT 1L AS id, 'new' AS name, 'changed' AS description, CAST(2 AS DECIMAL(10,2)) AS price, false AS deleted")
+    changed.write.parquet(str(tmp_path / "deltas" / "batch_id=0"))
+    spark.sql("SELECT 3L AS high_water, -1L AS base_batch").write.parquet(str(tmp_path / "marks" / "batch_id=0"))
+    products = spark.range(1, 4).selectExpr("id", "'old' AS name", "'kept' AS description", "CAST(1 AS DECIMAL(10,2)) AS price")
+    current = cat_stream.read_current_catalog(spark, str(tmp_path), products)
+    plan = current._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("RepartitionByExpression [id") and "Union" in plan
+    assert sorted((r.id, r.name) for r in current.collect()) == [(1, "new"), (2, "old"), (3, "old")]
+
+
 def test_monthly_stream_with_restart(spark, tmp_path):
     base = data_dir("odd")
     purchases = spark.read.parquet(f"{base}/purchases.parquet")

@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.catalog import PRODUCT_COLUMNS, apply_product_changes
 from tillroll.schemas import PRODUCT_CHANGES, PRODUCTS
+from tillroll.session import new_run_folder
 from tillroll.streaming.sinks import read_batches, write_batch
 
 DELTA_SCHEMA = "id bigint, name string, description string, price decimal(10,2), deleted boolean"
@@ -57,14 +58,20 @@ def _state(spark: SparkSession, root: str, initial: DataFrame, before: int | Non
     if deltas is None:
         return base, mark.high_water, base_batch, last
     live = deltas.where((F.col("batch_id") > base_batch) & (F.col("batch_id") <= last))
-    latest = live.groupBy("id").agg(
+    # Stored once, since every branch of a batch reads the catalog.
+    changed = new_run_folder(spark, "changed_products")
+    live.groupBy("id").agg(
         F.max_by(F.struct("name", "description", "price", "deleted"), F.col("batch_id")).alias("_r")
-    )
+    ).write.parquet(changed)
+    latest = spark.read.parquet(changed)
+    # Spark moves later joins on id into both parts of the union and then takes the
+    # parts as partitioned alike, which ends once one becomes a broadcast join at
+    # run time. Partitioning the union itself keeps such joins valid.
     current = base.join(latest.select("id"), "id", "left_anti").unionByName(
         latest.where(~F.col("_r.deleted")).select(
             "id", F.col("_r.name").alias("name"), F.col("_r.description").alias("description"),
             F.col("_r.price").alias("price"))
-    )
+    ).repartition("id")
     return current, mark.high_water, base_batch, last
 
 

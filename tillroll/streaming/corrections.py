@@ -1,89 +1,63 @@
 """Sales and customer segments kept current while purchases are loaded.
 
-Both keep state of their own per key (purchase line or customer) and turn new
-rows into signed changes: what the key counted for before is taken back, what
-it counts for now is added. Totals follow by adding up the changes of each
-load, so a load costs in proportion to its own rows.
+Each load is reduced to what later loads need to know of it (the versions of
+its purchase lines, or the sums of its customers) and stored under its own
+number. The figures after a load follow from what was stored up to it, so a
+load that is repeated after a stop gives the same figures.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillroll.functions import half_up_div
 from tillroll.operators.cleaning import amount_consistent, clean_purchases, fill_missing_returns, measures_valid
 from tillroll.operators.customers import CUSTOMER_KEYS, segments_of_counts
-from tillroll.session import ship_by_value
 from tillroll.streaming.sinks import read_batches, write_batch
 
 MONTHS = "year int, month int, transactions long, sum_quantity long, sum_amount long, sum_returned double"
-COUNTS = "transactions long, sum_returned double, customers long"
+COUNTS = "transactions long, _c long, _rate_sum decimal(38,2), _rate_n long"
 MONTH_FIELDS = ["year", "month", "transactions", "sum_quantity", "sum_amount", "sum_returned"]
 
 
-def _line_changes(key: tuple, loads: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Signed changes of one purchase line. The state is its latest load and the
-    different rows of it: a hash and, for clean rows, what they count for."""
-    latest, hashes, counted = state.get if state.exists else (None, [], [])
-    before = [tuple(c) for c in counted]
-    now, seen = list(before), set(hashes)
-    for rows in loads:
-        for load, digest, clean, *figures in rows.drop_duplicates(["load", "digest"]).sort_values("load")[
-                ["load", "digest", "clean", "year", "month", "quantity", "amount", "returned"]].itertuples(index=False, name=None):
-            if latest is None or load > latest:
-                latest, seen, now = int(load), set(), []
-            if load == latest and digest not in seen:
-                seen.add(int(digest))
-                if clean:
-                    now.append((*map(int, figures[:4]), float(figures[4])))
-    state.update((latest, sorted(seen), now))
-    if sorted(now) != sorted(before):
-        signed = [(y, m, s, s * q, s * a, s * r) for s, rows in ((-1, before), (1, now)) for y, m, q, a, r in rows]
-        yield pd.DataFrame(signed, columns=MONTH_FIELDS)
-
-
-def _customer_changes(key: tuple, loads: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Moves one customer from its old number of purchases and returns to the new one."""
-    before = state.get if state.exists else (0, 0.0)
-    n, returned = before
-    for rows in loads:
-        n, returned = n + len(rows), returned + float(rows["returned"].sum())
-    state.update((n, returned))
-    changes = [(n, returned, 1)] + ([(*before, -1)] if before[0] else [])
-    yield pd.DataFrame(changes, columns=["transactions", "sum_returned", "customers"])
-
-
-def _start_totals(changes: DataFrame, keys: list[str], present: str, target: str, checkpoint: str) -> StreamingQuery:
-    """Add up signed changes by ``keys``. Each load writes the new totals under
-    its own number, made from those of the load before, so a load that is
-    repeated after a stop gives the same totals. Keys whose ``present`` is 0 go."""
-    sums = [c for c in changes.columns if c not in keys]
-
-    def each_load(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_totals(batch.sparkSession, target, batch_id)
-        moved = batch if earlier is None else batch.unionByName(earlier)
-        write_batch(moved.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums]).where(F.col(present) != 0), target, batch_id)
-
-    return changes.writeStream.outputMode("update").foreachBatch(each_load).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _start_loads(rows: DataFrame, each_load, checkpoint: str) -> StreamingQuery:
+    return rows.writeStream.foreachBatch(each_load).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def read_totals(spark: SparkSession, target: str, before: int | None = None) -> DataFrame | None:
     """Totals after the latest load, or after the last one before load ``before``."""
-    found = read_batches(spark, target)
+    found = read_batches(spark, f"{target}/totals")
     if found is None:
         return None
+    # The marks name the loads, also those after which no total is left.
+    loads = read_batches(spark, f"{target}/loads")
     if before is not None:
-        found = found.where(F.col("batch_id") < before)
-    latest = found.agg(F.max("batch_id")).first()[0]
+        loads = loads.where(F.col("batch_id") < before)
+    latest = loads.agg(F.max("batch_id")).first()[0]
     return None if latest is None else found.where(F.col("batch_id") == latest).drop("batch_id")
 
 
+def _write_totals(totals: DataFrame, target: str, batch_id: int) -> None:
+    write_batch(totals, f"{target}/totals", batch_id)
+    write_batch(totals.sparkSession.range(1), f"{target}/loads", batch_id)
+
+
+def _month_changes(lines: DataFrame, batch_id: int) -> DataFrame:
+    """Signed changes of monthly sales by load ``batch_id``. ``lines`` are the
+    versions of the purchase lines in it, from this load and all before."""
+    earlier = F.col("batch_id") < batch_id
+    versions = lines.groupBy("purchase_id", "load", "digest").agg(
+        F.min("batch_id").alias("batch_id"), *[F.first(c).alias(c) for c in ("clean", "year", "month", "quantity", "amount", "returned")])
+    line = Window.partitionBy("purchase_id")
+    counts_now = F.col("load") == F.max("load").over(line)
+    counted_before = earlier & (F.col("load") == F.max(F.when(earlier, F.col("load"))).over(line))
+    sign = counts_now.cast("int") - F.coalesce(counted_before, F.lit(False)).cast("int")
+    return versions.withColumn("sign", sign).where(F.col("clean") & (F.col("sign") != 0)).groupBy("year", "month").agg(
+        F.sum("sign").alias("transactions"), *[F.sum(F.col("sign") * F.col(c)).alias(f"sum_{c}") for c in ("quantity", "amount", "returned")])
+
+
 def start_corrected_sales(purchases: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
     """Keep monthly sales current from a stream of purchase rows, corrections
     replacing the version of their purchase line that was loaded before.
@@ -91,16 +65,24 @@ def start_corrected_sales(purchases: DataFrame, target: str, checkpoint: str) ->
     Of each purchase id the rows of its latest load count, exact copies once,
     and only if they are clean. Nothing is dropped for lateness.
     """
-    ship_by_value(__name__)
     digest = F.xxhash64(*purchases.columns)
     filled = fill_missing_returns(purchases.where(F.col("purchase_id").isNotNull() & F.col("ingested_at").isNotNull()).withColumn("digest", digest))
     rows = filled.select(
-        "purchase_id", F.expr("timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01 00:00:00', ingested_at)").alias("load"), "digest",
-        (measures_valid(filled) & amount_consistent()).alias("clean"), F.year("ts").alias("year"), F.month("ts").alias("month"), "quantity", "amount", "returned",
+        "purchase_id", F.col("ingested_at").alias("load"), "digest", F.coalesce(measures_valid(filled) & amount_consistent(), F.lit(False)).alias("clean"),
+        F.year("ts").alias("year"), F.month("ts").alias("month"), "quantity", "amount", "returned",
     )
-    state = "latest long, hashes array<long>, counted array<struct<year:int,month:int,quantity:long,amount:long,returned:double>>"
-    changes = rows.groupBy("purchase_id").applyInPandasWithState(_line_changes, MONTHS, state, "update", GroupStateTimeout.NoTimeout)
-    return _start_totals(changes, ["year", "month"], "transactions", target, checkpoint)
+
+    def each_load(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        write_batch(batch, f"{target}/lines", batch_id)
+        lines = read_batches(spark, f"{target}/lines").where(F.col("batch_id") <= batch_id)
+        touched = lines.where(F.col("batch_id") == batch_id).select("purchase_id")
+        changes = _month_changes(lines.join(touched, "purchase_id", "left_semi"), batch_id)
+        known = read_totals(spark, target, batch_id)
+        moved = changes if known is None else changes.unionByName(known)
+        _write_totals(moved.groupBy("year", "month").agg(*[F.sum(c).alias(c) for c in MONTH_FIELDS[2:]]).where("transactions <> 0"), target, batch_id)
+
+    return _start_loads(rows, each_load, checkpoint)
 
 
 def read_corrected_sales(spark: SparkSession, target: str) -> DataFrame:
@@ -110,19 +92,24 @@ def read_corrected_sales(spark: SparkSession, target: str) -> DataFrame:
 
 
 def start_customer_segments(purchases: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
-    """Keep the number of customers per count of purchases and returns current
-    from a stream of purchase rows. A customer is a distinct combination of id,
-    name and age; every clean row counts."""
-    ship_by_value(__name__)
+    """Keep the number of customers per count of purchases, and their return
+    rates, current from a stream of purchase rows. A customer is a distinct
+    combination of id, name and age; every clean row counts."""
     rows = clean_purchases(purchases).select(*CUSTOMER_KEYS, "returned")
-    changes = rows.groupBy(*CUSTOMER_KEYS).applyInPandasWithState(_customer_changes, COUNTS, "n long, returned double", "update", GroupStateTimeout.NoTimeout)
-    return _start_totals(changes, ["transactions", "sum_returned"], "customers", target, checkpoint)
+
+    def each_load(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.groupBy(*CUSTOMER_KEYS).agg(F.count(F.lit(1)).alias("transactions"), F.sum("returned").alias("sum_returned")),
+                    f"{target}/customers", batch_id)
+        customers = read_batches(batch.sparkSession, f"{target}/customers").where(F.col("batch_id") <= batch_id) \
+            .groupBy(*CUSTOMER_KEYS).agg(F.sum("transactions").alias("transactions"), F.sum("sum_returned").alias("sum_returned"))
+        rate = half_up_div(F.col("sum_returned") * 100, F.col("transactions")).cast("decimal(38,2)")
+        _write_totals(customers.groupBy("transactions").agg(
+            F.count(F.lit(1)).alias("_c"), F.sum(rate).alias("_rate_sum"), F.count(rate).alias("_rate_n")), target, batch_id)
+
+    return _start_loads(rows, each_load, checkpoint)
 
 
 def read_customer_segments(spark: SparkSession, target: str) -> DataFrame:
     """Segment counts and mean return rate after the latest load, in one row."""
     found = read_totals(spark, target)
-    counts = spark.createDataFrame([], COUNTS) if found is None else found
-    rate = half_up_div(F.col("sum_returned") * 100, F.col("transactions")).cast("decimal(38,2)")
-    return segments_of_counts(counts.groupBy("transactions").agg(
-        F.sum("customers").alias("_c"), F.sum(rate * F.col("customers")).alias("_rate_sum"), F.sum("customers").alias("_rate_n")))
+    return segments_of_counts(spark.createDataFrame([], COUNTS) if found is None else found)

@@ -31,6 +31,14 @@ def test_totals_after_every_load_equal_a_recomputation(spark, tmp_path, start, r
         assert_same_rows(read(spark, str(tmp_path / "totals")), str(tmp_path / f"known{part}"), sql)
 
 
+@pytest.mark.parametrize("start", [corrections.start_corrected_sales, corrections.start_customer_segments], ids=["sales", "segments"])
+def test_loads_are_summed_without_a_state_entry_per_line_or_customer(spark, tmp_path, start):
+    spark.read.parquet(f"{data_dir('odd')}/purchases.parquet").limit(20).write.parquet(str(tmp_path / "source"))
+    query = start(purchase_stream(spark, str(tmp_path / "source")), str(tmp_path / "totals"), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert len(query.lastProgress["stateOperators"]) == 0
+
+
 def _changed(content, change):
     """A copy of a workbook with every part passed through ``change``."""
     out = io.BytesIO()

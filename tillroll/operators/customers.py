@@ -207,16 +207,17 @@ def single_purchase_flag(clean: DataFrame) -> DataFrame:
     one clean row.
 
     Counts come from a grouped aggregation (skew-safe); only the customers
-    with one row are joined back. Adaptive execution broadcasts that side
-    when it is small and splits skewed partitions of the fact side.
+    with one row are joined back. Their row is known by its purchase id, so the
+    join is on both ids, which spreads the rows of a busy customer.
     """
     singles = (
         clean.groupBy("cust_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("purchase_id").alias("_purchase"))
         .where(F.col("_n") == 1)
-        .select("cust_id", F.lit(1).alias("_single"))
+        .select(F.col("cust_id").alias("_cust"), "_purchase", F.lit(1).alias("_single"))
     )
-    return clean.join(singles, "cust_id", "left").select(
+    only_row = (F.col("cust_id") == F.col("_cust")) & F.col("purchase_id").eqNullSafe(F.col("_purchase"))
+    return clean.join(singles, only_row, "left").select(
         *clean.columns,
         F.coalesce(F.col("_single"), F.lit(0)).cast("int").alias("single_purchase"),
     )

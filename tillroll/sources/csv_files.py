@@ -4,8 +4,8 @@ NULL is written as ``\\N`` so it stays distinct from an empty string; text
 that reads ``\\N`` itself gets one more backslash, taken off on reading;
 quotes are doubled, surrounding spaces are kept, NaN is written as ``NaN``
 and timestamps keep their microseconds. Values may hold commas, quotes and
-line breaks, so files are read with ``multiLine``; parallelism comes from
-the many part files a distributed write produces.
+line breaks, so files are read with ``multiLine``, each whole by one task; a
+file therefore holds at most ``MAX_FILE_ROWS`` rows.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 
 from tillroll.schemas import PURCHASES
 
+MAX_FILE_ROWS = 250_000
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -39,7 +41,7 @@ def _texts(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
 
 def write_csv(df: DataFrame, folder: str) -> str:
     """Write ``df`` as headered CSV part files into a new ``folder``."""
-    _texts(df, r"^(\\+N)$", r"\\$1").write.options(**CSV_OPTIONS).mode("errorifexists").csv(folder)
+    _texts(df, r"^(\\+N)$", r"\\$1").write.options(**CSV_OPTIONS).option("maxRecordsPerFile", MAX_FILE_ROWS).mode("errorifexists").csv(folder)
     return folder
 
 

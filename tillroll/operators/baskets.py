@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillroll.session import new_run_folder
 
+PAIRS_PER_TASK = 1_000_000
+
 
 def products_bought_together(
     clean: DataFrame, sold: DataFrame, n: int = 5, min_shared: int = 5, shared_accounts: tuple[int, ...] = (1000,),
@@ -20,7 +22,9 @@ def products_bought_together(
     many people use say nothing about one person's taste and are left out.
 
     A product with fewer than ``min_shared`` buyers can't have a companion, so
-    it is dropped before products are paired. Each pair is counted once.
+    it is dropped before products are paired. Each pair is counted once, where
+    its product with fewer buyers is: a basket is sent there as one list of the
+    products to pair it with, so pairs are made and counted without being moved.
     """
     spark = clean.sparkSession
     folder = new_run_folder(spark, "baskets")
@@ -30,8 +34,14 @@ def products_bought_together(
     bought = spark.read.parquet(folder)
 
     buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers")).where(F.col("buyers") >= min_shared)
-    baskets = bought.join(buyers.select("product_id"), "product_id")
-    pairs = baskets.withColumnRenamed("product_id", "a").join(baskets.withColumnRenamed("product_id", "b"), "cust_id").where("a < b") \
+    baskets = bought.join(buyers, "product_id").groupBy("cust_id").agg(F.sort_array(F.collect_list(F.struct("buyers", "product_id"))).alias("basket")) \
+        .select(F.col("basket.product_id").alias("basket"))
+    sent = baskets.select("basket", F.posexplode("basket").alias("at", "a")).where(F.col("at") + 1 < F.size("basket")) \
+        .select("a", F.slice("basket", F.col("at") + 2, F.size("basket")).alias("others"))
+    # A list is short for the pairs it makes, so the tasks are set by the pairs.
+    size = F.col("count").cast("double")
+    most = bought.groupBy("cust_id").count().agg(F.sum(size * (size - 1) / 2)).first()[0] or 0
+    pairs = sent.repartition(1 + int(most // PAIRS_PER_TASK), "a").select("a", F.explode("others").alias("b")) \
         .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")).where(F.col("shared") >= min_shared)
     both_ways = pairs.select(F.explode(F.array(
         F.struct(F.col("a").alias("product_id"), F.col("b").alias("companion_id"), "shared"),

@@ -1,6 +1,7 @@
 """Streams whose totals follow corrections, and damaged workbooks."""
 
 import io
+import re
 import zipfile
 
 import pytest
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from rowcompare import assert_same_rows, data_dir
 from test_added_jobs import _workbook
 
+from tillroll.functions import half_up_div
+from tillroll.operators import customers as customer_operators
 from tillroll.plans import customers, periods
 from tillroll.plans.uploads import load_workbooks_to_table
 from tillroll.streaming import corrections
@@ -39,6 +42,16 @@ def test_loads_are_summed_without_a_state_entry_per_line_or_customer(spark, tmp_
     assert len(query.lastProgress["stateOperators"]) == 0
 
 
+def test_return_rates_are_worked_out_once_for_customers_with_equal_sums(spark):
+    sums = spark.range(1000).selectExpr("id % 3 + 1 AS transactions", "CASE WHEN id % 5 > 0 THEN double(id % 2) END AS sum_returned")
+    found = corrections._count_histogram(sums)
+    rated = sums.withColumn("return_rate", half_up_div(F.col("sum_returned") * 100, F.col("transactions")))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, customer_operators._count_histogram(rated).collect()))
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    first = [line for line in plan if "Aggregate [transactions" in line][-1]
+    assert re.search(r"Aggregate \[transactions#\w+, sum_returned#\w+\]", first)
+
+
 def _changed(content, change):
     """A copy of a workbook with every part passed through ``change``."""
     out = io.BytesIO()

@@ -91,6 +91,17 @@ def read_corrected_sales(spark: SparkSession, target: str) -> DataFrame:
     return spark.createDataFrame([], MONTHS) if found is None else found.select(*MONTH_FIELDS)
 
 
+def _count_histogram(customers: DataFrame) -> DataFrame:
+    """Customers per number of purchases, with the sum and number of their
+    return rates. Customers with equal sums have equal rates, so a rate is
+    worked out once for all of them."""
+    alike = customers.groupBy("transactions", "sum_returned").agg(F.count(F.lit(1)).alias("_c"))
+    rate = half_up_div(F.col("sum_returned") * 100, F.col("transactions")).cast("decimal(38,2)")
+    return alike.withColumn("_rate", rate).groupBy("transactions").agg(
+        F.sum("_c").alias("_c"), F.sum(F.col("_rate") * F.col("_c")).cast("decimal(38,2)").alias("_rate_sum"),
+        F.coalesce(F.sum(F.when(F.col("_rate").isNotNull(), F.col("_c"))), F.lit(0)).alias("_rate_n"))
+
+
 def start_customer_segments(purchases: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
     """Keep the number of customers per count of purchases, and their return
     rates, current from a stream of purchase rows. A customer is a distinct
@@ -102,9 +113,7 @@ def start_customer_segments(purchases: DataFrame, target: str, checkpoint: str)
                     f"{target}/customers", batch_id)
         customers = read_batches(batch.sparkSession, f"{target}/customers").where(F.col("batch_id") <= batch_id) \
             .groupBy(*CUSTOMER_KEYS).agg(F.sum("transactions").alias("transactions"), F.sum("sum_returned").alias("sum_returned"))
-        rate = half_up_div(F.col("sum_returned") * 100, F.col("transactions")).cast("decimal(38,2)")
-        _write_totals(customers.groupBy("transactions").agg(
-            F.count(F.lit(1)).alias("_c"), F.sum(rate).alias("_rate_sum"), F.count(rate).alias("_rate_n")), target, batch_id)
+        _write_totals(_count_histogram(customers), target, batch_id)
 
     return _start_loads(rows, each_load, checkpoint)
 

@@ -133,12 +133,14 @@ def type_purchase_fields(raw: DataFrame, prefix: str = "f_", ts_parser=None,
         "returned": F.when(f("returned").rlike(_NUMBER), f("returned")).try_cast("double"),
         "churn": integer("churn"),
     }
-    checks = [(name, typed[name].isNull() & (f(name).isNotNull() | F.lit(name in required)))
+    # The reason is a step of its own, so that each field is typed once.
+    fields = raw.select("*", *[typed[n].alias(n) for n in UPLOAD_TARGETS])
+    checks = [(name, F.col(name).isNull() & (f(name).isNotNull() | F.lit(name in required)))
               for name in ("cust_id", "age", "ts", "price", "quantity", "amount", "returned", "churn")]
     reason = F.lit(None).cast("string")
     for name, bad in reversed(checks):
         reason = F.when(bad, F.lit(f"bad_{name}")).otherwise(reason)
-    return raw.select("*", *[typed[n].alias(n) for n in UPLOAD_TARGETS], reason.alias("reason"))
+    return fields.withColumn("reason", reason)
 
 
 def parse_upload_lines(lines: DataFrame) -> dict:
